@@ -12,8 +12,28 @@ from dataclasses import dataclass, field
 from pyspark.sql import types as T
 
 
-def _schema(spec: str) -> T.StructType:
-    return T.StructType.fromDDL(spec)
+_TYPES = {
+    "STRING": T.StringType(),
+    "BIGINT": T.LongType(),
+    "INT": T.IntegerType(),
+    "DOUBLE": T.DoubleType(),
+    "FLOAT": T.FloatType(),
+    "BOOLEAN": T.BooleanType(),
+    "DATE": T.DateType(),
+    "TIMESTAMP": T.TimestampType(),
+}
+
+
+def ddl(spec: str) -> T.StructType:
+    """A flat schema from ``"name TYPE, name TYPE"`` text (no session needed)."""
+    fields = []
+    for part in spec.split(","):
+        name, type_name = part.split()
+        fields.append(T.StructField(name, _TYPES[type_name.upper()]))
+    return T.StructType(fields)
+
+
+_schema = ddl
 
 
 #: Song metadata records, one JSON object per song file (``song_data``).

@@ -35,22 +35,16 @@ def duckdb_rows(sql: str, folder: str) -> tuple[list[str], list[tuple]]:
     return cols, cur.fetchall()
 
 
-#: Significant digits compared for numbers; sums may differ in the last bits
-#: depending on the order rows are added in.
-DIGITS = 8
-
-
 def _norm(v):
+    """A comparable, hashable form of a value; floats stay floats."""
     if v is None:
         return (0, "")
     if isinstance(v, bool):
         return (1, str(v))
-    if isinstance(v, float):
-        if math.isnan(v):
+    if isinstance(v, (int, float)):
+        if isinstance(v, float) and math.isnan(v):
             return (2, "nan")
-        return (2, f"{v:.{DIGITS}g}")
-    if isinstance(v, int):
-        return (2, f"{float(v):.{DIGITS}g}") if abs(v) < 2**53 else (3, str(v))
+        return (2, float(v)) if abs(v) < 2**53 else (3, str(v))
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -62,18 +56,40 @@ def _norm(v):
     return (7, str(v))
 
 
+def _coarse(t: tuple) -> tuple:
+    return tuple((k, f"{x:.6g}") if isinstance(x, float) else (k, x) for k, x in t)
+
+
 def canon(rows, cols=None) -> list[tuple]:
     out = []
     for r in rows:
         vals = [r[c] for c in cols] if cols is not None else list(r)
         out.append(tuple(_norm(v) for v in vals))
-    return sorted(out)
+    return sorted(out, key=_coarse)
+
+
+def same_rows(expected: list[tuple], actual: list[tuple], rel: float = 1e-9) -> bool:
+    """Row multisets equal, numbers compared with a relative tolerance."""
+    if len(expected) != len(actual):
+        return False
+    for e, a in zip(expected, actual):
+        if len(e) != len(a):
+            return False
+        for (ke, ve), (ka, va) in zip(e, a):
+            if ke != ka:
+                return False
+            if isinstance(ve, float) and isinstance(va, float):
+                if not math.isclose(ve, va, rel_tol=rel, abs_tol=1e-9):
+                    return False
+            elif ve != va:
+                return False
+    return True
 
 
 def diff(expected: list[tuple], actual: list[tuple], limit: int = 5) -> str:
     from collections import Counter
 
-    e, a = Counter(expected), Counter(actual)
+    e, a = Counter(map(_coarse, expected)), Counter(map(_coarse, actual))
     missing = list((e - a).elements())[:limit]
     extra = list((a - e).elements())[:limit]
     return f"expected {len(expected)} rows, got {len(actual)}; missing {missing}; extra {extra}"
