@@ -65,3 +65,18 @@ def distinct_events(log: DataFrame, keep_first_delivery: bool = False) -> DataFr
 def nonempty_user(col: str = "userId"):
     """Condition: a logged-in listener (user id set and not empty)."""
     return F.col(col).isNotNull() & (F.col(col) != F.lit(""))
+
+
+def concat_batches(*dfs: DataFrame) -> DataFrame:
+    """Concatenate batches by column position, keeping duplicates (UNION ALL)."""
+    if not dfs:
+        raise ValueError("at least one batch is required")
+    out = dfs[0]
+    for df in dfs[1:]:
+        out = out.union(df)
+    return out
+
+
+def preview(df: DataFrame, n: int = 5, order: Sequence[str] | None = None) -> DataFrame:
+    """Up to ``n`` rows for a look by eye; pass ``order`` for a reproducible pick."""
+    return (df.orderBy(*order) if order else df).limit(n)

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from playmart.session import ensure_checkpoint_dir
+
 
 def top_k_with_ties(df: DataFrame, k: int, value: str, rank_col: str = "rank") -> DataFrame:
     """Rows whose rank is at most ``k``, where rank = 1 + the number of rows
@@ -15,10 +17,14 @@ def top_k_with_ties(df: DataFrame, k: int, value: str, rank_col: str = "rank") -
     The k-th largest value is found with a bounded top-k (each task keeps k
     rows), rows at or above it are kept, and ranks come from a running count
     over the distinct values above the cut -- at most k of them, so the rank
-    table is small by construction and is broadcast.
+    table is small by construction and is broadcast.  The input is
+    checkpointed first, so its upstream plan runs once.
     """
     if k <= 0:
         return df.limit(0).withColumn(rank_col, F.lit(None).cast("int"))
+    # The input (one row per ranked item) is read twice: fix it once.
+    ensure_checkpoint_dir(df.sparkSession)
+    df = df.checkpoint(eager=True)
     cut = df.select(value).where(F.col(value).isNotNull()).orderBy(F.col(value).desc()).limit(k)
     row = cut.agg(F.min(value).alias("m")).first()
     if row is None or row["m"] is None:

@@ -105,6 +105,20 @@ def store_lookup(df: DataFrame, name: str, base: str, database: str | None = Non
     return table
 
 
+def clustered_read(spark: SparkSession, table: str, key: dict) -> DataFrame:
+    """Rows of a lookup table whose key columns equal ``key``, in clustering order.
+
+    The equality on the bucketing column lets Spark read a single bucket.
+    """
+    df = spark.table(table)
+    name = next(n for n, (_, k, _) in LOOKUPS.items() if table.rstrip("`").endswith(n))
+    _, partition_key, clustering = LOOKUPS[name]
+    cond = F.lit(True)
+    for col, value in key.items():
+        cond = cond & (F.col(col) == F.lit(value))
+    return df.where(cond).orderBy(*[c for c in partition_key + clustering if c not in key])
+
+
 def song_at_from(table: DataFrame, session_id: int, item_in_session: int) -> DataFrame:
     return table.where(
         (F.col("session_id") == F.lit(session_id)) & (F.col("item_in_session") == F.lit(item_in_session))
