@@ -286,7 +286,7 @@ def csv_type_errors(spark: SparkSession, root: str, target: str | None = None) -
     """
     base = target or fresh_path(spark, "keyed-quarantine")
     rows = inputs.csv_rows(spark, root)
-    csv_type_errors_from(rows).write.mode("overwrite").parquet(f"{base}/quarantine")
+    csv_type_errors_from(rows).write.mode("errorifexists").parquet(f"{base}/quarantine")
     good = good_rows_from(rows).select(*EXTRACT_COLUMNS, "_order")
     store_lookup(keyed_session_items_from(good), "music_app_history", base)
     return spark.read.parquet(f"{base}/quarantine")

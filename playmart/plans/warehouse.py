@@ -9,6 +9,8 @@ whole seconds.  Re-running without a reset appends everything again.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -273,9 +275,9 @@ def load_warehouse(spark: SparkSession, root: str, folder: WarehouseFolder) -> D
     star = warehouse_star_from(events, songs, first_id)
     for name in STAR_ORDER:
         star[name].write.mode("append").parquet(folder.path(name))
-    key_report_from({n: folder.read(n) for n in STAR_ORDER}).write.mode("overwrite").parquet(
-        folder.path("key_report")
-    )
+    key_report_from({n: folder.read(n) for n in STAR_ORDER}).withColumn(
+        "run", F.lit(uuid.uuid4().hex)
+    ).write.mode("append").parquet(folder.path("key_report"))
     return folder.counts()
 
 

@@ -47,22 +47,31 @@ class TableSet:
     def exists(self) -> bool:
         return self.current() is not None
 
+    def begin(self) -> tuple[str, str]:
+        """A new, uncommitted version: (version id, its folder)."""
+        stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")
+        version = f"{stamp}-{uuid.uuid4().hex[:8]}"
+        return version, f"{self.root}/v={version}"
+
+    def commit(self, version: str) -> None:
+        """Make a version written below :meth:`begin`'s folder the current one."""
+        commit = self.spark.createDataFrame(
+            [(version, _dt.datetime.now(_dt.timezone.utc))], "version string, committed_at timestamp"
+        )
+        commit.coalesce(1).write.mode("append").parquet(self._commits)
+
     def publish(
         self,
         tables: Mapping[str, DataFrame],
         partition_by: Mapping[str, Sequence[str]] | None = None,
     ) -> str:
         """Write every table to a new version folder, then commit it."""
-        stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")
-        version = f"{stamp}-{uuid.uuid4().hex[:8]}"
+        version, folder = self.begin()
         for name, df in tables.items():
             writer = df.write.mode("errorifexists")
             by = (partition_by or {}).get(name)
             if by:
                 writer = writer.partitionBy(*by)
-            writer.parquet(f"{self.root}/v={version}/{name}")
-        commit = self.spark.createDataFrame(
-            [(version, _dt.datetime.now(_dt.timezone.utc))], "version string, committed_at timestamp"
-        )
-        commit.coalesce(1).write.mode("append").parquet(self._commits)
+            writer.parquet(f"{folder}/{name}")
+        self.commit(version)
         return version

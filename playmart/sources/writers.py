@@ -1,11 +1,14 @@
 """Writers: Parquet (plain and partitioned), quoted CSV, appends, keyed tables.
 
-Writers never read and overwrite the same path in one job: a merge result is
-written to a new folder and the caller repoints to it.
+Writers create new folders and refuse to write over an existing one, so no
+job deletes data it did not create; replacing a table means publishing a new
+version (see :mod:`playmart.sources.store`).  A merge result is never written
+over the folder it was read from.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,8 +18,8 @@ from playmart.schemas import TableSpec
 
 
 def write_parquet(df: DataFrame, path: str) -> str:
-    """Replace an unpartitioned Parquet table."""
-    df.write.mode("overwrite").parquet(path)
+    """Write an unpartitioned Parquet table to a new folder."""
+    df.write.mode("errorifexists").parquet(path)
     return path
 
 
@@ -27,7 +30,7 @@ def write_partitioned(
     spread: Sequence[str] = (),
     files: int | None = None,
 ) -> str:
-    """Replace a Parquet table partitioned by ``by``.
+    """Write a Parquet table partitioned by ``by`` to a new folder.
 
     Rows are range-partitioned on ``by`` plus ``spread`` first, so a hot
     partition value (a busy month) is split across several tasks instead of
@@ -37,19 +40,19 @@ def write_partitioned(
     n = files or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(c) for c in list(by) + list(spread)]
     laid_out = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
-    laid_out.write.mode("overwrite").partitionBy(*by).parquet(path)
+    laid_out.write.mode("errorifexists").partitionBy(*by).parquet(path)
     return path
 
 
 def write_quoted_csv(df: DataFrame, path: str, max_records_per_file: int = 1_000_000) -> str:
-    """Write a CSV folder with a header and every field quoted.
+    """Write a new CSV folder with a header and every field quoted.
 
     Quotes are escaped by doubling and surrounding spaces are kept, so commas,
     quotes, line breaks and edge spaces survive a round trip.  Part files are
     capped in size so each stays a bounded unit of work when read back.
     """
     (
-        df.write.mode("overwrite")
+        df.write.mode("errorifexists")
         .option("header", "true")
         .option("quoteAll", "true")
         .option("escape", '"')
@@ -88,7 +91,7 @@ def write_keyed(
     sort_cols = keys + list(clustering)
     (
         df.repartition(n, *keys)
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .option("path", path)
         .bucketBy(n, *keys)
         .sortBy(*sort_cols)
@@ -97,17 +100,20 @@ def write_keyed(
     return table
 
 
-def reset_tables(spark: SparkSession, namespace: str, specs: dict[str, TableSpec], root: str) -> None:
-    """Create ``namespace`` if needed and recreate each table empty at ``root``.
+def reset_tables(spark: SparkSession, namespace: str, specs: dict[str, TableSpec], root: str) -> str:
+    """Create ``namespace`` if needed and recreate each table empty.
 
-    Dropping an external table leaves its files, so every table gets a new,
-    empty folder below ``root``; running this twice gives the same empty star.
+    Dropping an external table leaves its files, so every reset gives each
+    table a new, empty folder below ``root`` (returned); earlier folders are
+    left as they are.  Running this twice gives the same empty star.
     """
+    base = f"{root.rstrip('/')}/reset-{uuid.uuid4().hex[:12]}"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`")
     for name, spec in specs.items():
         spark.sql(f"DROP TABLE IF EXISTS `{namespace}`.`{name}`")
         empty = spark.createDataFrame([], spec.schema)
-        writer = empty.write.mode("overwrite").format("parquet").option("path", f"{root}/{name}")
+        writer = empty.write.mode("errorifexists").format("parquet").option("path", f"{base}/{name}")
         if spec.partition_by:
             writer = writer.partitionBy(*spec.partition_by)
         writer.saveAsTable(f"`{namespace}`.`{name}`")
+    return base

@@ -80,6 +80,16 @@ def test_lake_star(spark, root):
     assert lake.lake_songplays_dedup(spark, root).count() == 8
 
 
+def test_lake_rebuild_replaces_visible_tables(spark, root, scratch):
+    from playmart.plans.lake import build_lake, read_lake
+
+    build_lake(spark, root, scratch)
+    first = {n: df.count() for n, df in read_lake(spark, scratch).items()}
+    build_lake(spark, root, scratch)
+    second = {n: df.count() for n, df in read_lake(spark, scratch).items()}
+    assert first == second == {"songs": 5, "artists": 5, "users": 4, "time": 6, "songplays": 24}
+
+
 def test_lake_time_day_names(spark, root):
     names = {r.weekday for r in lake.lake_time(spark, root).collect()}
     assert names == {"Sunday", "Monday"}

@@ -58,12 +58,17 @@ def test_keyed_lookup_prunes_buckets(spark):
 
 
 def test_reset_tables_is_idempotent(spark, scratch):
+    base = None
     for _ in range(2):
-        reset_tables(spark, "star_reset_test", INCREMENTAL_STAR, scratch + "/v1")
+        row = spark.createDataFrame([("S1", "T", "A1", 2000, 1.0)], INCREMENTAL_STAR["songs"].schema)
+        if base:
+            append_rows(row, base + "/songs")
+        base = reset_tables(spark, "star_reset_test", INCREMENTAL_STAR, scratch)
         for name in INCREMENTAL_STAR:
             assert spark.table(f"star_reset_test.{name}").count() == 0
-    append_rows(spark.createDataFrame([("S1", "T", "A1", 2000, 1.0)], INCREMENTAL_STAR["songs"].schema), scratch + "/v1/songs")
-    append_rows(spark.createDataFrame([("S1", "T", "A1", 2000, 1.0)], INCREMENTAL_STAR["songs"].schema), scratch + "/v1/songs")
+    song = spark.createDataFrame([("S1", "T", "A1", 2000, 1.0)], INCREMENTAL_STAR["songs"].schema)
+    append_rows(song, base + "/songs")
+    append_rows(song, base + "/songs")
     spark.catalog.refreshTable("star_reset_test.songs")
     assert spark.table("star_reset_test.songs").count() == 2
 
