@@ -26,6 +26,7 @@ from playmart.operators.filters import distinct_events, filter_plays, nonempty_u
 from playmart.operators.ranking import top_k_per_group, top_k_with_ties
 from playmart.operators.runs import run_starts
 from playmart.plans import inputs
+from playmart.schemas import LOG_EVENT_COLUMNS
 
 
 def _listeners(col: str = "userId"):
@@ -114,7 +115,8 @@ def session_summary_from(log: DataFrame) -> DataFrame:
 
 
 def user_summary_from(log: DataFrame) -> DataFrame:
-    rows = distinct_events(log, keep_first_delivery=True).where(nonempty_user())
+    # One row per event; a tie on ts is broken by the event's latest delivery.
+    rows = log.where(nonempty_user()).groupBy(*LOG_EVENT_COLUMNS).agg(F.max("ingest_seq").alias("ingest_seq"))
     play = F.col("page") == F.lit("NextSong")
     return rows.groupBy("userId").agg(
         F.count_if(play).alias("plays"),

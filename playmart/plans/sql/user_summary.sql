@@ -1,6 +1,6 @@
 -- Per listener totals over the log, replays counted once.
 WITH rows AS (
-  SELECT * EXCLUDE (ingest_seq, source_file), min(ingest_seq) AS ingest_seq
+  SELECT * EXCLUDE (ingest_seq, source_file), max(ingest_seq) AS ingest_seq
   FROM listen_log WHERE userId <> '' GROUP BY ALL
 )
 SELECT CAST(userId AS BIGINT) AS user_id,

@@ -164,3 +164,91 @@ def test_sample_keeps_whole_sessions(spark):
     sessions = log.select("sessionId").distinct().count()
     k = chosen.count()
     assert abs(k - 0.01 * sessions) <= 5 * (sessions * 0.01 * 0.99) ** 0.5
+
+
+def test_artist_groups_equal_union_find(spark):
+    from collections import defaultdict
+
+    from playmart.plans import quality
+
+    folder = tables_dir("sf0.01")
+    rows = duckdb.connect().execute(
+        f"SELECT artist_id, artist_name, song_id FROM '{folder}/song_records.parquet' WHERE artist_id IS NOT NULL"
+    ).fetchall()
+    parent = {}
+
+    def find(x):
+        parent.setdefault(x, x)
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    by_link = defaultdict(set)
+    for aid, name, sid in rows:
+        find(aid)
+        if name is not None:
+            by_link[("n", name)].add(aid)
+        if sid is not None:
+            by_link[("s", sid)].add(aid)
+    for ids in by_link.values():
+        ids = sorted(ids)
+        for other in ids[1:]:
+            a, b = find(ids[0]), find(other)
+            if a != b:
+                parent[max(a, b)] = min(a, b)
+    members = defaultdict(list)
+    for aid in parent:
+        members[find(aid)].append(aid)
+    expect = {a: (min(m), len(m)) for m in members.values() for a in m}
+    got = {r.artist_id: (r.group_id, r.group_size) for r in quality.artist_identity_groups(spark, folder).collect()}
+    assert got == expect
+    assert any(size > 1 for _, size in got.values())
+
+
+def _fact_rows(df, cols):
+    return Counter(tuple(r[c] for c in cols) for r in df.select(*cols).collect())
+
+
+def test_lake_fact_equals_joins_without_ids(spark):
+    from playmart.plans import lake
+
+    folder = tables_dir("sf0.001")
+    cols = ["start_time", "user_id", "level", "song_id", "artist_id", "session_id", "location", "user_agent",
+            "year", "month"]
+
+    def expected(distinct: str) -> Counter:
+        sql = f"""
+          WITH p AS (SELECT *, make_timestamp(ts * 1000) AS st FROM '{folder}/listen_log.parquet'
+                     WHERE page = 'NextSong'),
+          s AS (SELECT {distinct} title, duration, song_id FROM '{folder}/song_records.parquet'),
+          a AS (SELECT {distinct} artist_name, artist_id FROM '{folder}/song_records.parquet'),
+          t AS (SELECT {distinct} st, year(st) AS year, month(st) AS month FROM p)
+          SELECT t.st, p.userId, p.level, s.song_id, a.artist_id, p.sessionId, p.location, p.userAgent,
+                 t.year, t.month
+          FROM p JOIN s ON p.song = s.title AND p.length = s.duration
+                 JOIN a ON p.artist = a.artist_name
+                 JOIN t ON t.st = p.st"""
+        return Counter(duckdb.connect().execute("SET TimeZone='UTC'; " + sql).fetchall())
+
+    assert _fact_rows(lake.lake_songplays(spark, folder), cols) == expected("")
+    assert _fact_rows(lake.lake_songplays_dedup(spark, folder), cols) == expected("DISTINCT")
+
+
+def test_warehouse_fact_equals_distinct_matches(spark):
+    folder = tables_dir("sf0.01")
+    cols = ["start_time", "user_id", "level", "song_id", "artist_id", "session_id", "location", "user_agent"]
+    sql = f"""
+      SELECT DISTINCT make_timestamp((p.ts // 1000) * 1000000), CAST(nullif(p.userId, '') AS BIGINT), p.level,
+             s.song_id, s.artist_id, p.sessionId, p.location, p.userAgent
+      FROM '{folder}/listen_log.parquet' p JOIN '{folder}/song_records.parquet' s
+        ON p.artist = s.artist_name AND p.song = s.title AND p.length = s.duration
+      WHERE p.page = 'NextSong' AND s.song_id IS NOT NULL AND s.artist_id IS NOT NULL
+        -- staged song text is cut to 256 bytes, so longer values cannot match a play
+        AND octet_length(encode(s.title)) <= 256 AND octet_length(encode(s.artist_name)) <= 256
+        AND octet_length(encode(s.song_id)) <= 256 AND octet_length(encode(s.artist_id)) <= 256"""
+    expect = Counter(duckdb.connect().execute("SET TimeZone='UTC'; " + sql).fetchall())
+    fact = warehouse.warehouse_songplays(spark, folder)
+    assert _fact_rows(fact, cols) == expect
+    ids = [r.songplay_id for r in fact.select("songplay_id").collect()]
+    assert len(set(ids)) == len(ids) and min(ids) >= 0
