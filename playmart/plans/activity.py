@@ -25,6 +25,7 @@ from playmart.functions.time import (
 from playmart.operators.filters import distinct_events, filter_plays, nonempty_user
 from playmart.operators.ranking import top_k_per_group, top_k_with_ties
 from playmart.operators.runs import run_starts
+from playmart.operators.sequence import with_next
 from playmart.plans import inputs
 from playmart.schemas import LOG_EVENT_COLUMNS
 
@@ -275,6 +276,36 @@ def co_played_songs_from(log: DataFrame, k: int = 100) -> DataFrame:
     return top.select("song_a", "song_b", "sessions", "rank")
 
 
+def skipped_plays_from(log: DataFrame, fraction: float = 0.5, min_plays: int = 1) -> DataFrame:
+    """Skip rate per song: a play is skipped when the next play of the same
+    session starts before ``fraction`` of the song's length has passed.
+
+    Replays are removed first (a replay would look like an instant skip).
+    Plays of a session are ordered by time, then item, song, artist and length.
+    Plays without a following play in their session are not judged.
+    Returns song, artist, plays, judged, skips and skip_rate (skips / judged,
+    NULL when nothing was judged) for songs with at least ``min_plays``.
+    """
+    plays = _plays(log).where(
+        F.col("ts").isNotNull() & F.col("song").isNotNull() & F.col("artist").isNotNull()
+    ).select(
+        "sessionId", "ts", "song", "artist", "length",
+        F.struct("itemInSession", "song", "artist", "length").alias("_order"),
+    )
+    ordered = with_next(plays, "sessionId", "ts", "_order")
+    gap = F.col("next_ts") - F.col("ts")
+    judged = F.col("next_ts").isNotNull() & F.col("length").isNotNull()
+    skipped = judged & (gap < F.col("length") * F.lit(1000.0 * fraction))
+    per_song = ordered.groupBy("song", "artist").agg(
+        F.count(F.lit(1)).alias("plays"),
+        F.count_if(judged).alias("judged"),
+        F.count_if(skipped).alias("skips"),
+    )
+    return per_song.where(F.col("plays") >= min_plays).withColumn(
+        "skip_rate", F.when(F.col("judged") > 0, F.col("skips") / F.col("judged"))
+    )
+
+
 # ---- jobs -------------------------------------------------------------------
 
 def _log(spark, root):
@@ -347,3 +378,7 @@ def plays_by_state(spark: SparkSession, root: str) -> DataFrame:
 
 def co_played_songs(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
     return co_played_songs_from(_log(spark, root), k)
+
+
+def skipped_plays(spark: SparkSession, root: str, fraction: float = 0.5) -> DataFrame:
+    return skipped_plays_from(_log(spark, root), fraction)

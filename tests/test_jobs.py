@@ -252,3 +252,31 @@ def test_warehouse_fact_equals_distinct_matches(spark):
     assert _fact_rows(fact, cols) == expect
     ids = [r.songplay_id for r in fact.select("songplay_id").collect()]
     assert len(set(ids)) == len(ids) and min(ids) >= 0
+
+
+def test_skipped_plays_equal_per_session_scan(spark):
+    from collections import defaultdict
+
+    from playmart.plans import activity
+
+    folder = tables_dir("sf0.01")
+    rows = duckdb.connect().execute(
+        f"SELECT DISTINCT * EXCLUDE (ingest_seq, source_file) FROM '{folder}/listen_log.parquet' "
+        "WHERE page = 'NextSong' AND ts IS NOT NULL AND song IS NOT NULL AND artist IS NOT NULL"
+    ).fetchdf()
+    per_session = defaultdict(list)
+    for r in rows.itertuples():
+        per_session[r.sessionId].append((r.ts, r.itemInSession, r.song, r.artist, r.length))
+    stats = defaultdict(lambda: [0, 0, 0])
+    for plays in per_session.values():
+        plays.sort(key=lambda p: (p[0], p[1], p[2], p[3], -1e300 if p[4] != p[4] else p[4]))
+        for i, (ts, _, song, artist, length) in enumerate(plays):
+            s = stats[(song, artist)]
+            s[0] += 1
+            if i + 1 < len(plays) and length == length:
+                s[1] += 1
+                if plays[i + 1][0] - ts < length * 500.0:
+                    s[2] += 1
+    got = {(r.song, r.artist): [r.plays, r.judged, r.skips] for r in activity.skipped_plays(spark, folder).collect()}
+    assert got == {k: v for k, v in stats.items()}
+    assert sum(v[2] for v in got.values()) > 0

@@ -187,3 +187,24 @@ def test_sampling_depends_only_on_key(spark):
     assert abs(len(a) - 500) < 5 * (5000 * 0.1 * 0.9) ** 0.5
     rows = sample_by_key(df, "k", 0.1, 9).groupBy("k").count().collect()
     assert all(r["count"] == 4 for r in rows)
+
+
+def test_with_next_matches_sorted_successor(spark):
+    from playmart.operators.sequence import with_next
+
+    rng = random.Random(13)
+    rows, seq = [], 0
+    for key in range(5):
+        ts = 0
+        for _ in range(rng.randint(1, 80)):
+            ts += rng.choice([0, 1, 500, 3_600_000, 7_300_000])
+            seq += 1
+            rows.append((key, ts, seq, f"v{seq}"))
+    df = spark.createDataFrame(rows, "k int, ts long, seq long, v string")
+    got = {r.seq: (r.next_ts, r.next_seq, r.next_v) for r in with_next(df, "k", "ts", "seq", ["v"], bucket_ms=3_600_000).collect()}
+    expect = {}
+    for key in range(5):
+        mine = sorted((ts, s, v) for k, ts, s, v in rows if k == key)
+        for i, (ts, s, v) in enumerate(mine):
+            expect[s] = mine[i + 1] if i + 1 < len(mine) else (None, None, None)
+    assert got == expect
