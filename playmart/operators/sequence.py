@@ -47,3 +47,61 @@ def with_next(
             f"{prefix}{c}", F.when(last_in_bucket, F.col(f"_follow.{c}")).otherwise(F.col(f"_l_{c}"))
         )
     return out.drop("_bucket", "_follow", *[f"_l_{c}" for c in cols])
+
+
+def with_previous(
+    df: DataFrame,
+    key: str,
+    time_ms: str,
+    tiebreak: str,
+    carry: Sequence[str] = (),
+    bucket_ms: int = 3_600_000,
+    prefix: str = "prev_",
+) -> DataFrame:
+    """Add ``prev_<c>`` for each ``carry`` column: the values of the preceding
+    row of the same key in (time, tiebreak) order.  ``time_ms`` and
+    ``tiebreak`` must be numeric; the scan runs forward over their negation."""
+    flipped = df.withColumn("_rt", -F.col(time_ms)).withColumn("_rk", -F.col(tiebreak))
+    out = with_next(flipped, key, "_rt", "_rk", carry, bucket_ms, prefix="_p_")
+    for c in carry:
+        out = out.withColumnRenamed(f"_p_{c}", f"{prefix}{c}")
+    return out.drop("_rt", "_rk", "_p__rt", "_p__rk")
+
+
+def carry_forward_start(
+    df: DataFrame,
+    key: str,
+    time_ms: str,
+    tiebreak: str,
+    is_start: str,
+    bucket_ms: int = 3_600_000,
+    out: str = "segment_start",
+) -> DataFrame:
+    """For each row, the time of the latest row at or before it (same key, in
+    (time, tiebreak) order) whose ``is_start`` flag is set.
+
+    A segmented scan in two levels: a running maximum inside each (key,
+    bucket), and for rows before a bucket's first start, the latest start
+    of earlier buckets from a per-key window over one row per bucket.
+    """
+    bucketed = df.withColumn("_bucket", F.floor(F.col(time_ms) / F.lit(bucket_ms)))
+    start_time = F.when(F.col(is_start), F.col(time_ms))
+    w = (
+        Window.partitionBy(key, "_bucket")
+        .orderBy(time_ms, tiebreak)
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    local = bucketed.withColumn("_local", F.max(start_time).over(w))
+    per_bucket = bucketed.groupBy(key, "_bucket").agg(F.max(start_time).alias("_last"))
+    carried = per_bucket.select(
+        key,
+        "_bucket",
+        F.max("_last")
+        .over(Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1))
+        .alias("_before"),
+    )
+    return (
+        local.join(carried, [key, "_bucket"])
+        .withColumn(out, F.coalesce(F.col("_local"), F.col("_before")))
+        .drop("_bucket", "_local", "_before")
+    )

@@ -25,7 +25,7 @@ from playmart.functions.time import (
 from playmart.operators.filters import distinct_events, filter_plays, nonempty_user
 from playmart.operators.ranking import top_k_per_group, top_k_with_ties
 from playmart.operators.runs import run_starts
-from playmart.operators.sequence import with_next
+from playmart.operators.sequence import carry_forward_start, with_next, with_previous
 from playmart.plans import inputs
 from playmart.schemas import LOG_EVENT_COLUMNS
 
@@ -306,6 +306,34 @@ def skipped_plays_from(log: DataFrame, fraction: float = 0.5, min_plays: int = 1
     )
 
 
+def session_gaps_from(log: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Listening sessions rebuilt from event time: a listener's new session
+    starts when more than ``gap_minutes`` pass without an event.
+
+    Replays are removed first.  Returns per rebuilt session: user_id,
+    session_start, session_end, events, plays and service_sessions (distinct
+    sessionId values inside it), for comparison with the service's own
+    session numbering.
+    """
+    rows = distinct_events(log, keep_first_delivery=True).where(nonempty_user() & F.col("ts").isNotNull()).select(
+        inputs.user_number().alias("user_id"), "ts", "ingest_seq", "page", "sessionId"
+    )
+    with_gap = with_previous(rows, "user_id", "ts", "ingest_seq", ["ts"])
+    flagged = with_gap.withColumn(
+        "_start", F.col("prev_ts").isNull() | ((F.col("ts") - F.col("prev_ts")) > F.lit(gap_minutes * 60_000))
+    )
+    assigned = carry_forward_start(flagged, "user_id", "ts", "ingest_seq", "_start")
+    return assigned.groupBy("user_id", "segment_start").agg(
+        epoch_ms_to_timestamp(F.max("ts")).alias("session_end"),
+        F.count(F.lit(1)).alias("events"),
+        F.count_if(F.col("page") == F.lit("NextSong")).alias("plays"),
+        F.count_distinct("sessionId").alias("service_sessions"),
+    ).select(
+        "user_id", epoch_ms_to_timestamp("segment_start").alias("session_start"),
+        "session_end", "events", "plays", "service_sessions",
+    )
+
+
 # ---- jobs -------------------------------------------------------------------
 
 def _log(spark, root):
@@ -382,3 +410,7 @@ def co_played_songs(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
 
 def skipped_plays(spark: SparkSession, root: str, fraction: float = 0.5) -> DataFrame:
     return skipped_plays_from(_log(spark, root), fraction)
+
+
+def session_gaps(spark: SparkSession, root: str, gap_minutes: int = 30) -> DataFrame:
+    return session_gaps_from(_log(spark, root), gap_minutes)

@@ -208,3 +208,30 @@ def test_with_next_matches_sorted_successor(spark):
         for i, (ts, s, v) in enumerate(mine):
             expect[s] = mine[i + 1] if i + 1 < len(mine) else (None, None, None)
     assert got == expect
+
+
+def test_previous_and_segment_starts_match_scan(spark):
+    from playmart.operators.sequence import carry_forward_start, with_previous
+
+    rng = random.Random(17)
+    rows, seq = [], 0
+    for key in range(4):
+        ts = 0
+        for _ in range(rng.randint(1, 90)):
+            ts += rng.choice([0, 10, 1_000_000, 2_000_000, 9_000_000])
+            seq += 1
+            rows.append((key, ts, seq))
+    df = spark.createDataFrame(rows, "k int, ts long, seq long")
+    prev = with_previous(df, "k", "ts", "seq", ["ts", "seq"], bucket_ms=3_600_000)
+    flagged = prev.withColumn("start", F.col("prev_ts").isNull() | (F.col("ts") - F.col("prev_ts") > 1_800_000))
+    got = {r.seq: (r.prev_seq, r.segment_start)
+           for r in carry_forward_start(flagged, "k", "ts", "seq", "start", bucket_ms=3_600_000).collect()}
+    expect = {}
+    for key in range(4):
+        mine = sorted((ts, s) for k, ts, s in rows if k == key)
+        start = None
+        for i, (ts, s) in enumerate(mine):
+            if i == 0 or ts - mine[i - 1][0] > 1_800_000:
+                start = ts
+            expect[s] = (mine[i - 1][1] if i else None, start)
+    assert got == expect
