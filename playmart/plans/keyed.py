@@ -141,18 +141,40 @@ def song_listeners_from(table: DataFrame, song_title: str) -> DataFrame:
     )
 
 
-def csv_type_errors_from(csv_rows: DataFrame) -> DataFrame:
-    """One row per bad numeric field of rows with an artist.
-
-    ``row_no`` is the row's position in its file, counted over all rows of
-    that file in stored order (a window per file: one file is a bounded unit).
+def row_numbers(rows: DataFrame, csv_rows: DataFrame) -> DataFrame:
+    """Add ``row_no``, each row's 1-based position within its source file in
+    stored order, to ``rows`` (a subset of ``csv_rows`` carrying ``_order``).
+
+    Rows of one source file are stored together, in order, inside each
+    Parquet file.  So a position is the number of the file's rows in earlier
+    Parquet files plus the row's offset from the file's first row in its own
+    Parquet file.  Both come from one aggregate per (source file, Parquet
+    file) -- no window over a whole, possibly huge, source file.
     """
     from pyspark.sql import Window
 
-    numbered = csv_rows.withColumn(
-        "row_no", F.row_number().over(Window.partitionBy("source_file").orderBy("_order")).cast("long")
+    spans = csv_rows.groupBy("source_file", F.col("_order.pos.file").alias("_pf")).agg(
+        F.min(F.col("_order.pos.row")).alias("_first"), F.count(F.lit(1)).alias("_n")
     )
-    rows = filter_nonempty(numbered, "artist")
+    offsets = spans.select(
+        "source_file", "_pf", "_first",
+        F.coalesce(
+            F.sum("_n").over(
+                Window.partitionBy("source_file").orderBy("_pf").rowsBetween(Window.unboundedPreceding, -1)
+            ),
+            F.lit(0),
+        ).alias("_before"),
+    )
+    keyed = rows.withColumn("_pf", F.col("_order.pos.file"))
+    return keyed.join(offsets, ["source_file", "_pf"]).withColumn(
+        "row_no", (F.col("_before") + F.col("_order.pos.row") - F.col("_first") + 1).cast("long")
+    ).drop("_pf", "_first", "_before")
+
+
+def csv_type_errors_from(csv_rows: DataFrame) -> DataFrame:
+    """One row per bad numeric field of rows with an artist, with the row's
+    position in its file (see :func:`row_numbers`)."""
+    rows = filter_nonempty(csv_rows, "artist")
     checks = [
         ("itemInSession", is_whole_number(F.col("itemInSession"))),
         ("length", is_decimal_number(F.col("length"))),
@@ -162,10 +184,8 @@ def csv_type_errors_from(csv_rows: DataFrame) -> DataFrame:
     bad = F.array(
         *[F.when(~ok, F.struct(F.lit(name).alias("field"), F.col(name).alias("value"))) for name, ok in checks]
     )
-    return (
-        rows.select("source_file", "row_no", F.explode(F.array_compact(bad)).alias("_bad"))
-        .select("source_file", "row_no", "_bad.field", "_bad.value")
-    )
+    flagged = rows.select("source_file", "_order", F.explode(F.array_compact(bad)).alias("_bad"))
+    return row_numbers(flagged, csv_rows).select("source_file", "row_no", "_bad.field", "_bad.value")
 
 
 def good_rows_from(csv_rows: DataFrame) -> DataFrame:

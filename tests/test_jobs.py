@@ -280,3 +280,13 @@ def test_skipped_plays_equal_per_session_scan(spark):
     got = {(r.song, r.artist): [r.plays, r.judged, r.skips] for r in activity.skipped_plays(spark, folder).collect()}
     assert got == {k: v for k, v in stats.items()}
     assert sum(v[2] for v in got.values()) > 0
+
+
+def test_row_numbers_follow_stored_order(spark):
+    from pyspark.sql import Window
+
+    folder = tables_dir("sf0.01")
+    rows = keyed.inputs.csv_rows(spark, folder)
+    got = keyed.row_numbers(rows, rows).select("_order", "row_no")
+    expect = rows.select("_order", F.row_number().over(Window.partitionBy("source_file").orderBy("_order")).alias("row_no"))
+    assert got.exceptAll(expect).count() == 0 and expect.exceptAll(got).count() == 0
