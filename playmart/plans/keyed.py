@@ -19,7 +19,7 @@ from playmart.operators.filters import filter_nonempty
 from playmart.operators.merge import last_per_key, upsert_rows
 from playmart.plans import inputs
 from playmart.schemas import EVENT_EXTRACT, EXTRACT_COLUMNS
-from playmart.session import fresh_path
+from playmart.session import fresh_path, run_concurrently
 from playmart.sources.files import scan_csv_dir
 from playmart.sources.writers import write_keyed, write_quoted_csv
 
@@ -237,8 +237,11 @@ def keyed_load(spark: SparkSession, root: str, target: str | None = None) -> Dat
     counts = [
         extract.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit("event_extract").alias("table_name"), "row_count")
     ]
-    for name in LOOKUPS:
-        table = store_lookup(lookup_table_from(extract, name), name, base, db)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}`")
+    tables = run_concurrently([
+        (lambda n: lambda: store_lookup(lookup_table_from(extract, n), n, base, db))(name) for name in LOOKUPS
+    ])
+    for name, table in zip(LOOKUPS, tables):
         counts.append(
             spark.table(table).agg(F.count(F.lit(1)).alias("row_count")).select(
                 F.lit(name).alias("table_name"), "row_count"

@@ -28,7 +28,7 @@ from playmart.operators.ids import offset_ids
 from playmart.operators.matching import match_plays_strict
 from playmart.plans import inputs
 from playmart.schemas import STAGING_SONGS, WAREHOUSE_STAR
-from playmart.session import fresh_path
+from playmart.session import fresh_path, run_concurrently
 from pyspark.sql import types as T
 
 STAR_ORDER = ["users", "songs", "artists", "time", "songplays"]
@@ -264,8 +264,12 @@ def load_warehouse(spark: SparkSession, root: str, folder: WarehouseFolder) -> D
     from all of staging.  A NULL staged session_id fails the staging write,
     before any star table is touched.  Repeated declared keys are written to
     ``key_report`` and do not fail the load."""
-    staged_events_from(inputs.listen_log(spark, root)).write.mode("append").parquet(folder.path("staging_events"))
-    staged_songs_from(inputs.song_records(spark, root)).write.mode("append").parquet(folder.path("staging_songs"))
+    run_concurrently([
+        lambda: staged_events_from(inputs.listen_log(spark, root)).write.mode("append").parquet(
+            folder.path("staging_events")),
+        lambda: staged_songs_from(inputs.song_records(spark, root)).write.mode("append").parquet(
+            folder.path("staging_songs")),
+    ])
     events = folder.read("staging_events")
     songs = folder.read("staging_songs")
     first_id = 0
@@ -273,8 +277,10 @@ def load_warehouse(spark: SparkSession, root: str, folder: WarehouseFolder) -> D
         top = folder.read("songplays").agg(F.max("songplay_id").alias("m")).first()["m"]
         first_id = 0 if top is None else top + 1
     star = warehouse_star_from(events, songs, first_id)
-    for name in STAR_ORDER:
-        star[name].write.mode("append").parquet(folder.path(name))
+    # The five inserts read staging only, so they run as concurrent jobs.
+    run_concurrently([
+        (lambda n: lambda: star[n].write.mode("append").parquet(folder.path(n)))(name) for name in STAR_ORDER
+    ])
     key_report_from({n: folder.read(n) for n in STAR_ORDER}).withColumn(
         "run", F.lit(uuid.uuid4().hex)
     ).write.mode("append").parquet(folder.path("key_report"))

@@ -75,3 +75,24 @@ def session_conf(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[N
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def run_concurrently(actions, max_workers: int = 8) -> list:
+    """Run independent Spark actions (callables) as concurrent jobs.
+
+    Independent writes -- the tables of one star, for example -- then share
+    the executors instead of queueing behind each other.  Every action runs
+    to the end; the first error is raised afterwards.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    actions = list(actions)
+    if len(actions) <= 1:
+        return [a() for a in actions]
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(actions))) as pool:
+        futures = [pool.submit(a) for a in actions]
+        errors = [f.exception() for f in futures]
+    for e in errors:
+        if e is not None:
+            raise e
+    return [f.result() for f in futures]

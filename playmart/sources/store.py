@@ -16,6 +16,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playmart.session import run_concurrently
+
 
 class TableSet:
     def __init__(self, spark: SparkSession, root: str):
@@ -65,13 +67,17 @@ class TableSet:
         tables: Mapping[str, DataFrame],
         partition_by: Mapping[str, Sequence[str]] | None = None,
     ) -> str:
-        """Write every table to a new version folder, then commit it."""
+        """Write every table to a new version folder (as concurrent jobs),
+        then commit it."""
         version, folder = self.begin()
-        for name, df in tables.items():
+
+        def write(name: str, df: DataFrame):
             writer = df.write.mode("errorifexists")
             by = (partition_by or {}).get(name)
             if by:
                 writer = writer.partitionBy(*by)
-            writer.parquet(f"{folder}/{name}")
+            return lambda: writer.parquet(f"{folder}/{name}")
+
+        run_concurrently([write(n, df) for n, df in tables.items()])
         self.commit(version)
         return version
