@@ -290,3 +290,18 @@ def test_row_numbers_follow_stored_order(spark):
     got = keyed.row_numbers(rows, rows).select("_order", "row_no")
     expect = rows.select("_order", F.row_number().over(Window.partitionBy("source_file").orderBy("_order")).alias("row_no"))
     assert got.exceptAll(expect).count() == 0 and expect.exceptAll(got).count() == 0
+
+
+@pytest.mark.parametrize("job", ["top_songs", "user_level_history", "keyed_session_items", "incremental_songplays"])
+def test_results_do_not_depend_on_partition_count(spark, job):
+    from jobs import JOBS
+
+    folder = tables_dir("sf0.01")
+    results = []
+    for parts in ("3", "17"):
+        spark.conf.set("spark.sql.shuffle.partitions", parts)
+        try:
+            results.append(sorted(tuple(r) for r in JOBS[job](spark, folder).collect()))
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert results[0] == results[1]
