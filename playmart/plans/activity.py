@@ -334,6 +334,22 @@ def session_gaps_from(log: DataFrame, gap_minutes: int = 30) -> DataFrame:
     )
 
 
+def artist_retention_from(log: DataFrame) -> DataFrame:
+    """Per artist: listeners, and how many of them came back to the artist in
+    a later Monday-starting UTC week than their first.
+
+    One row per (artist, listener, week) is kept first, so a heavy listener
+    or a hot artist is combined map-side before any shuffle.
+    """
+    plays = filter_plays(log).where(nonempty_user() & F.col("artist").isNotNull() & F.col("ts").isNotNull())
+    weeks = plays.select("artist", "userId", week_start(utc_date("ts")).alias("week")).distinct()
+    per_listener = weeks.groupBy("artist", "userId").agg(F.count(F.lit(1)).alias("_weeks"))
+    return per_listener.groupBy("artist").agg(
+        F.count(F.lit(1)).alias("listeners"),
+        F.count_if(F.col("_weeks") >= 2).alias("returning"),
+    ).withColumn("retention", F.col("returning") / F.col("listeners"))
+
+
 # ---- jobs -------------------------------------------------------------------
 
 def _log(spark, root):
@@ -414,3 +430,7 @@ def skipped_plays(spark: SparkSession, root: str, fraction: float = 0.5) -> Data
 
 def session_gaps(spark: SparkSession, root: str, gap_minutes: int = 30) -> DataFrame:
     return session_gaps_from(_log(spark, root), gap_minutes)
+
+
+def artist_retention(spark: SparkSession, root: str) -> DataFrame:
+    return artist_retention_from(_log(spark, root))

@@ -2,7 +2,6 @@
 pushed into scans, bucket pruning on keyed lookups, and table resets."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from playmart.operators.filters import concat_batches, preview
 from playmart.plans import activity, incremental, keyed, warehouse

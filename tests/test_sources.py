@@ -5,7 +5,6 @@ import os
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
 from playmart.schemas import EVENT_EXTRACT, SONG_JSON, ddl
 from playmart.sources.files import (
