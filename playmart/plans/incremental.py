@@ -124,8 +124,10 @@ def build_star(
     next_songplay_id: int = 1,
 ) -> dict[str, DataFrame]:
     """Merge song records, then log records, into stored star tables."""
-    songs = incremental_songs_from(records, stored["songs"])
-    artists = incremental_artists_from(records, stored["artists"])
+    # Written as dimensions and used again as the catalogue the plays match
+    # against: cached once (publish_star releases them after the write).
+    songs = incremental_songs_from(records, stored["songs"]).persist(StorageLevel.MEMORY_AND_DISK)
+    artists = incremental_artists_from(records, stored["artists"]).persist(StorageLevel.MEMORY_AND_DISK)
     users = incremental_users_from(log, stored["users"])
     time = stored["time"].select(*TIME_COLUMNS).unionByName(incremental_time_from(log))
     new_plays = incremental_songplays_from(log, songs, artists, next_songplay_id)
