@@ -1,6 +1,7 @@
 """Run one job from the command line.
 
-    spark-submit -m playmart JOB TABLES_FOLDER [--out PATH] [--show N]
+    python -m playmart JOB TABLES_FOLDER [--out PATH] [--show N]
+    spark-submit --py-files playmart.zip playmart/__main__.py JOB TABLES_FOLDER ...
 
 ``JOB`` is any public job of :mod:`playmart.plans` (for example ``top_songs``
 or ``lake_load``); ``TABLES_FOLDER`` holds the input tables.  With ``--out``
