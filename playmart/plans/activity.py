@@ -357,80 +357,100 @@ def _log(spark, root):
 
 
 def top_songs(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
+    """The k most played (song, artist) pairs with distinct listeners, ties at the cut kept."""
     return top_songs_from(_log(spark, root), k)
 
 
 def top_artists(spark: SparkSession, root: str, k: int = 50) -> DataFrame:
+    """The k most played artists with distinct listeners and songs, ties at the cut kept."""
     return top_artists_from(_log(spark, root), k)
 
 
 def plays_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Plays and listeners per UTC hour of day and subscription level."""
     return plays_by_hour_from(_log(spark, root))
 
 
 def daily_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Per UTC day: events, plays, active listeners, sessions and paid plays."""
     return daily_activity_from(_log(spark, root))
 
 
 def user_level_history(spark: SparkSession, root: str) -> DataFrame:
+    """Periods during which each listener's level stayed the same (slowly changing history)."""
     return user_level_history_from(_log(spark, root))
 
 
 def level_transitions(spark: SparkSession, root: str) -> DataFrame:
+    """Upgrades and downgrades per Monday-starting week, from the level history."""
     return level_transitions_from(_log(spark, root))
 
 
 def session_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per service session: listener, first and last event, events, plays and distinct songs."""
     return session_summary_from(_log(spark, root))
 
 
 def user_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per listener: plays, sessions, listening time, distinct songs, first and last activity, latest level."""
     return user_summary_from(_log(spark, root))
 
 
 def top_songs_per_location(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
+    """The k most played songs in each listener location, ties kept."""
     return top_songs_per_location_from(_log(spark, root), k)
 
 
 def unmatched_songs(spark: SparkSession, root: str) -> DataFrame:
+    """Played (song, artist, length) values that no song record matches exactly, with counts."""
     return unmatched_songs_from(_log(spark, root), inputs.song_records(spark, root))
 
 
 def page_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Events, listeners and guests per UTC day and page."""
     return page_funnel_from(_log(spark, root))
 
 
 def plays_by_weekday(spark: SparkSession, root: str) -> DataFrame:
+    """Plays and listeners per ISO week-year, week and weekday."""
     return plays_by_weekday_from(_log(spark, root))
 
 
 def rolling_active_listeners(spark: SparkSession, root: str) -> DataFrame:
+    """Daily, seven-day and paid seven-day distinct listeners for every day of the span."""
     return rolling_active_listeners_from(_log(spark, root))
 
 
 def registration_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly active listeners per registration-month cohort, with cohort sizes."""
     return registration_cohorts_from(_log(spark, root))
 
 
 def agent_share(spark: SparkSession, root: str) -> DataFrame:
+    """Plays and listeners per browser family and platform parsed from the user agent."""
     return agent_share_from(_log(spark, root))
 
 
 def plays_by_state(spark: SparkSession, root: str) -> DataFrame:
+    """Plays, listeners and paid share per region code of the listener location."""
     return plays_by_state_from(_log(spark, root))
 
 
 def co_played_songs(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
+    """The k song pairs found together in the most sessions, ties kept."""
     return co_played_songs_from(_log(spark, root), k)
 
 
 def skipped_plays(spark: SparkSession, root: str, fraction: float = 0.5) -> DataFrame:
+    """Per song: plays, plays followed by another in the session, and how many were skipped."""
     return skipped_plays_from(_log(spark, root), fraction)
 
 
 def session_gaps(spark: SparkSession, root: str, gap_minutes: int = 30) -> DataFrame:
+    """Sessions rebuilt per listener from inactivity gaps, compared with the service's session ids."""
     return session_gaps_from(_log(spark, root), gap_minutes)
 
 
 def artist_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Per artist: listeners and how many came back to the artist in a later week."""
     return artist_retention_from(_log(spark, root))

@@ -39,16 +39,20 @@ def sample_sessions_from(log: DataFrame, fraction: float = 0.01, seed: int = 42)
 
 
 def approx_daily_listeners(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct listeners per UTC day and over the whole span (HyperLogLog)."""
     return approx_daily_listeners_from(inputs.listen_log(spark, root))
 
 
 def approx_length_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated median, 90th and 99th percentile of played length per level."""
     return approx_length_quantiles_from(inputs.listen_log(spark, root))
 
 
 def approx_heavy_songs(spark: SparkSession, root: str) -> DataFrame:
+    """Songs with at least 0.1% of all plays, found with bounded-memory summaries."""
     return approx_heavy_songs_from(inputs.listen_log(spark, root))
 
 
 def sample_sessions(spark: SparkSession, root: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
+    """Every log row of a reproducible hash-chosen sample of sessions."""
     return sample_sessions_from(inputs.listen_log(spark, root), fraction, seed)

@@ -182,18 +182,22 @@ def first_record_per_file(spark: SparkSession, root: str) -> DataFrame:
 
 
 def incremental_songs(spark: SparkSession, root: str) -> DataFrame:
+    """Songs dimension after merging the first record of each song file into the stored songs."""
     return incremental_songs_from(inputs.song_records(spark, root), inputs.prior(spark, root, "songs"))
 
 
 def incremental_artists(spark: SparkSession, root: str) -> DataFrame:
+    """Artists dimension after merging the first record of each song file into the stored artists."""
     return incremental_artists_from(inputs.song_records(spark, root), inputs.prior(spark, root, "artists"))
 
 
 def incremental_users(spark: SparkSession, root: str) -> DataFrame:
+    """Users dimension after merging plays: names as first seen, level as last loaded."""
     return incremental_users_from(inputs.listen_log(spark, root), inputs.prior(spark, root, "users"))
 
 
 def incremental_time(spark: SparkSession, root: str) -> DataFrame:
+    """One calendar row per play, time of day as text, Monday as weekday 0."""
     return incremental_time_from(inputs.listen_log(spark, root))
 
 
@@ -203,6 +207,7 @@ def song_catalogue(spark: SparkSession, root: str) -> DataFrame:
 
 
 def incremental_songplays(spark: SparkSession, root: str, start: int = 1) -> DataFrame:
+    """Every listener play numbered in load order, matched to the catalogue where possible."""
     return incremental_songplays_from(
         inputs.listen_log(spark, root), incremental_songs(spark, root), incremental_artists(spark, root), start
     )

@@ -218,14 +218,17 @@ def _lookup_job(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def keyed_session_items(spark: SparkSession, root: str) -> DataFrame:
+    """The session-items lookup table, laid out by session."""
     return _lookup_job(spark, root, "music_app_history")
 
 
 def keyed_user_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """The user-sessions lookup table, laid out by user."""
     return _lookup_job(spark, root, "user_session")
 
 
 def keyed_song_listeners(spark: SparkSession, root: str) -> DataFrame:
+    """The song-listeners lookup table, laid out by song title."""
     return _lookup_job(spark, root, "user_song")
 
 
@@ -282,6 +285,7 @@ def session_playlist(spark: SparkSession, root: str, user_id: int = 7, session_i
 
 
 def song_listeners(spark: SparkSession, root: str, song_title: str = "Velvet Lantern (Radio Edit)") -> DataFrame:
+    """Names of every listener of one song title, one row per user id, in id order."""
     return song_listeners_from(keyed_song_listeners(spark, root), song_title)
 
 

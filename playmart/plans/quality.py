@@ -162,34 +162,42 @@ def repair_song_matches_from(log: DataFrame, records: DataFrame, tolerance: floa
 # ---- jobs -------------------------------------------------------------------
 
 def log_profile(spark: SparkSession, root: str) -> DataFrame:
+    """NULLs, empty strings and distinct values of each log column."""
     return log_profile_from(inputs.listen_log(spark, root))
 
 
 def replayed_events(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of log records delivered more than once."""
     return replayed_events_from(inputs.listen_log(spark, root))
 
 
 def late_events(spark: SparkSession, root: str) -> DataFrame:
+    """Log records filed after their event date, per file and days late."""
     return late_events_from(inputs.listen_log(spark, root))
 
 
 def song_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Song and artist ids whose records disagree."""
     return song_conflicts_from(inputs.song_records(spark, root))
 
 
 def namesake_artists(spark: SparkSession, root: str) -> DataFrame:
+    """Artist names carried by more than one artist id."""
     return namesake_artists_from(inputs.song_records(spark, root))
 
 
 def duplicate_recordings(spark: SparkSession, root: str) -> DataFrame:
+    """Song ids sharing one recording (title, artist id, duration)."""
     return duplicate_recordings_from(inputs.song_records(spark, root))
 
 
 def artist_identity_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Artist ids grouped transitively through shared names or song ids."""
     return artist_identity_groups_from(inputs.song_records(spark, root))
 
 
 def repair_song_matches(spark: SparkSession, root: str) -> DataFrame:
+    """A tolerant second match for plays that miss the song records exactly."""
     return repair_song_matches_from(inputs.listen_log(spark, root), inputs.song_records(spark, root))
 
 

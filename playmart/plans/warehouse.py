@@ -150,10 +150,12 @@ def required_null_counts_from(star: dict[str, DataFrame], staged_events: DataFra
 # ---- jobs -------------------------------------------------------------------
 
 def staged_events(spark: SparkSession, root: str) -> DataFrame:
+    """Every log record typed into the staging columns; a NULL session id fails."""
     return staged_events_from(inputs.listen_log(spark, root))
 
 
 def staged_songs(spark: SparkSession, root: str) -> DataFrame:
+    """Every song record typed into the staging columns, text cut to 256 bytes."""
     return staged_songs_from(inputs.song_records(spark, root))
 
 
@@ -162,22 +164,27 @@ def _star(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 
 def warehouse_users(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct listener rows of staged plays."""
     return warehouse_users_from(staged_events(spark, root))
 
 
 def warehouse_songs(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct song rows of the staged records."""
     return warehouse_songs_from(staged_songs(spark, root))
 
 
 def warehouse_artists(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct artist rows of the staged records."""
     return warehouse_artists_from(staged_songs(spark, root))
 
 
 def warehouse_time(spark: SparkSession, root: str) -> DataFrame:
+    """One calendar row per distinct whole second of a play, Sunday as weekday 0."""
     return warehouse_time_from(staged_events(spark, root))
 
 
 def warehouse_songplays(spark: SparkSession, root: str) -> DataFrame:
+    """Staged plays matched to staged songs, distinct after cutting time to seconds."""
     return warehouse_songplays_from(staged_events(spark, root), staged_songs(spark, root))
 
 
@@ -205,6 +212,7 @@ def monthly_artist_plays_from(star: dict[str, DataFrame]) -> DataFrame:
 
 
 def monthly_artist_plays(spark: SparkSession, root: str) -> DataFrame:
+    """Star query: plays and listeners per artist per month."""
     return monthly_artist_plays_from(_star(spark, root))
 
 
@@ -222,6 +230,7 @@ def preview_rows_from(star: dict[str, DataFrame], n: int = 5) -> DataFrame:
 
 
 def preview_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Up to five rows of each warehouse star table, as text."""
     return preview_rows_from(_star(spark, root))
 
 
