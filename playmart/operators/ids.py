@@ -35,10 +35,12 @@ def sequential_id(
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = [F.col(c) for c in order]
+    # Without an explicit count, adaptive execution merges neighbouring
+    # ranges to a measured size; merged ranges stay in order.
+    split = df.repartitionByRange(partitions, *cols) if partitions else df.repartitionByRange(*cols)
     ranged = (
-        df.repartitionByRange(n, *cols)
+        split
         .sortWithinPartitions(*cols)
         .withColumn("_range", F.spark_partition_id())
         .withColumn(

@@ -55,8 +55,7 @@ def extract_rows_from(csv_rows: DataFrame) -> DataFrame:
 def write_extract(rows: DataFrame, path: str) -> str:
     """Write the extract in extract order: rows are range-partitioned and
     sorted on ``_order``, so part files follow each other in that order."""
-    n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    laid = rows.repartitionByRange(n, "_order").sortWithinPartitions("_order").select(*EXTRACT_COLUMNS)
+    laid = rows.repartitionByRange("_order").sortWithinPartitions("_order").select(*EXTRACT_COLUMNS)
     return write_quoted_csv(laid, path)
 
 

@@ -37,9 +37,10 @@ def write_partitioned(
     landing in one, and each task writes a few large files rather than one
     small file per partition value.
     """
-    n = files or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(c) for c in list(by) + list(spread)]
-    laid_out = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    # Without ``files``, adaptive execution sizes the ranges from the data.
+    split = df.repartitionByRange(files, *keys) if files else df.repartitionByRange(*keys)
+    laid_out = split.sortWithinPartitions(*keys)
     laid_out.write.mode("errorifexists").partitionBy(*by).parquet(path)
     return path
 
