@@ -37,10 +37,12 @@ def write_partitioned(
     landing in one, and each task writes a few large files rather than one
     small file per partition value.
     """
+    # An explicit count: the cost of a partitioned write grows with the
+    # number of partition folders, not with bytes, so ranges are not left to
+    # size-based coalescing (which would put every folder in one task).
+    n = files or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(c) for c in list(by) + list(spread)]
-    # Without ``files``, adaptive execution sizes the ranges from the data.
-    split = df.repartitionByRange(files, *keys) if files else df.repartitionByRange(*keys)
-    laid_out = split.sortWithinPartitions(*keys)
+    laid_out = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
     laid_out.write.mode("errorifexists").partitionBy(*by).parquet(path)
     return path
 
