@@ -19,7 +19,7 @@ from playmart.operators.filters import filter_nonempty
 from playmart.operators.merge import last_per_key, upsert_rows
 from playmart.plans import inputs
 from playmart.schemas import EVENT_EXTRACT, EXTRACT_COLUMNS
-from playmart.session import fresh_path, run_concurrently
+from playmart.session import create_database, fresh_path, run_concurrently
 from playmart.sources.files import scan_csv_dir
 from playmart.sources.writers import write_keyed, write_quoted_csv
 
@@ -98,7 +98,7 @@ def store_lookup(df: DataFrame, name: str, base: str, database: str | None = Non
     spark = df.sparkSession
     _, key, clustering = LOOKUPS[name]
     db = database or f"keyed_{uuid.uuid4().hex[:10]}"
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}`")
+    create_database(spark, db)
     table = f"`{db}`.`{name}`"
     write_keyed(df, table, f"{base}/{name}", key, clustering)
     return table
@@ -239,7 +239,7 @@ def keyed_load(spark: SparkSession, root: str, target: str | None = None) -> Dat
     counts = [
         extract.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit("event_extract").alias("table_name"), "row_count")
     ]
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}`")
+    create_database(spark, db)
     tables = run_concurrently([
         (lambda n: lambda: store_lookup(lookup_table_from(extract, n), n, base, db))(name) for name in LOOKUPS
     ])

@@ -96,3 +96,10 @@ def run_concurrently(actions, max_workers: int = 8) -> list:
         if e is not None:
             raise e
     return [f.result() for f in futures]
+
+
+def create_database(spark: SparkSession, name: str) -> None:
+    """Create a catalog database whose folder lies in the shared checkpoint
+    folder rather than in the session's local working directory."""
+    location = f"{checkpoint_root(spark)}/playmart/catalog/{name}.db"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION '{location}'")

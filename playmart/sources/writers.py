@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.schemas import TableSpec
+from playmart.session import create_database
 
 
 def write_parquet(df: DataFrame, path: str) -> str:
@@ -111,7 +112,7 @@ def reset_tables(spark: SparkSession, namespace: str, specs: dict[str, TableSpec
     left as they are.  Running this twice gives the same empty star.
     """
     base = f"{root.rstrip('/')}/reset-{uuid.uuid4().hex[:12]}"
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`")
+    create_database(spark, namespace)
     for name, spec in specs.items():
         spark.sql(f"DROP TABLE IF EXISTS `{namespace}`.`{name}`")
         empty = spark.createDataFrame([], spec.schema)
