@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what a query returns.
+"""SQL statements (DuckDB dialect) of what a query returns.
 
 Each ``<query>.sql`` file beside the plan modules reads the input tables as
 views named after them.  The test suite runs these statements with DuckDB

@@ -1,4 +1,4 @@
-"""Job behaviour that reference SQL cannot state: order, failures, restarts, bounds."""
+"""Job behaviour that a SQL statement cannot state: order, failures, restarts, bounds."""
 
 from collections import Counter
 
