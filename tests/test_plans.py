@@ -78,3 +78,12 @@ def test_concat_and_preview(spark):
     both = concat_batches(a, b)
     assert both.count() == 3 and both.columns == ["k", "v"]
     assert [r.k for r in preview(both, 2, ["k"]).collect()] == [1, 1]
+
+
+def test_databases_live_in_the_shared_folder(spark):
+    from playmart.session import checkpoint_root, create_database
+
+    create_database(spark, "placement_test")
+    rows = {r[0]: r[1] for r in spark.sql("DESCRIBE DATABASE placement_test").collect()}
+    root = checkpoint_root(spark).split(":", 1)[-1]
+    assert root in rows["Location"]
