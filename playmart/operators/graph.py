@@ -23,40 +23,72 @@ def group_edges(members: DataFrame, node: str, group: str) -> DataFrame:
     )
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def _large_star(links: DataFrame) -> DataFrame:
+    """Link each node's larger neighbours to the smallest of its neighbourhood."""
+    both = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    least = both.groupBy("src").agg(F.least(F.min("dst"), F.first("src")).alias("least"))
+    return (
+        both.where(F.col("dst") > F.col("src"))
+        .join(least, "src")
+        .select(F.col("dst").alias("src"), F.col("least").alias("dst"))
+        .distinct()
+    )
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """Link each node and its smaller neighbours to the smallest of them."""
+    least = links.groupBy("src").agg(F.min("dst").alias("least"))
+    return (
+        links.join(least, "src")
+        .where(F.col("dst") != F.col("least"))
+        .select(F.col("dst").alias("src"), F.col("least").alias("dst"))
+        .unionByName(least.select("src", F.col("least").alias("dst")))
+        .distinct()
+    )
+
+
+def component_links(edges: DataFrame, on_round=None) -> DataFrame:
+    """One row (src, dst) per node that is not the smallest of its component,
+    ``dst`` being that smallest node.
+
+    Alternates large-star and small-star steps until no link changes.  The
+    number of rounds grows with the logarithm of the longest chain, and the
+    links never outnumber the edges.  Neighbourhoods are only reduced to their
+    minimum, so a node with very many neighbours is never gathered in a task.
+    Each round's links are checkpointed to the shared folder, which cuts the
+    lineage and survives lost executors.  ``on_round`` is called after each
+    round with its number.
+    """
+    ensure_checkpoint_dir(edges.sparkSession)
+
+    def state(links: DataFrame):
+        return tuple(links.agg(F.count("*"), F.bit_xor(F.xxhash64("src", "dst")), F.sum(F.hash("src", "dst"))).first())
+
+    links = (
+        edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull() & (F.col("src") != F.col("dst")))
+        .select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
+        .distinct()
+        .checkpoint(eager=True)
+    )
+    before, rounds = state(links), 0
+    while before[0]:
+        links = _small_star(_large_star(links)).checkpoint(eager=True)
+        now, rounds = state(links), rounds + 1
+        if on_round:
+            on_round(rounds)
+        if now == before:
+            break
+        before = now
+    return links
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame, on_round=None) -> DataFrame:
     """Label each node with the smallest node of its component.
 
-    ``nodes`` has column ``id``; ``edges`` has ``src`` and ``dst``.  Each
-    round lets every node take the smallest label among itself and its
-    neighbours, then jumps each label to its own label (pointer jumping), so
-    long chains collapse in few rounds.  Each round's labels are checkpointed
-    to the shared folder, which cuts the lineage and survives lost executors.
-    Stops when no label changes.
+    ``nodes`` has column ``id``; ``edges`` has ``src`` and ``dst``.  See
+    :func:`component_links` for how it scales.
     """
-    spark = nodes.sparkSession
-    ensure_checkpoint_dir(spark)
-    und = edges.select("src", "dst").unionByName(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    ).distinct().checkpoint(eager=True)
-    labels = nodes.select("id").distinct().withColumn("label", F.col("id")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        offers = und.join(labels, und["src"] == labels["id"]).select(
-            F.col("dst").alias("id"), F.col("label")
-        )
-        stepped = labels.unionByName(offers).groupBy("id").agg(F.min("label").alias("label"))
-        hop = stepped.select(F.col("id").alias("_l"), F.col("label").alias("_ll"))
-        jumped = (
-            stepped.join(hop, stepped["label"] == hop["_l"], "left")
-            .select("id", F.least(F.col("label"), F.coalesce(F.col("_ll"), F.col("label"))).alias("label"))
-            .checkpoint(eager=True)
-        )
-        changed = (
-            jumped.join(labels.withColumnRenamed("label", "_old"), "id")
-            .where(F.col("label") != F.col("_old"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+    links = component_links(edges, on_round).select(F.col("src").alias("id"), F.col("dst").alias("label"))
+    return nodes.select("id").distinct().join(links, "id", "left").select(
+        "id", F.coalesce("label", "id").alias("label")
+    )
