@@ -2,11 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.llm import exact_duplicates, mixing, near_duplicates, quality_rules, repeated_lines
-from playmart.llm.common import documents, labels
+from playmart.llm import (
+    exact_duplicates,
+    mixing,
+    near_duplicates,
+    packing,
+    personal_data,
+    quality_rules,
+    quality_score,
+    repeated_lines,
+    secrets,
+    toxicity,
+)
+from playmart.llm.common import documents, held_out, labels
+from playmart.llm.spans import span_columns
 
 
 def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
@@ -40,3 +54,46 @@ def common_line_removal(spark: SparkSession, tables: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     """Text statistics of each document and whether the quality rules keep it."""
     return quality_rules.judge(documents(spark, tables), labels(spark, tables)).drop("text_key")
+
+
+def _scored(docs: DataFrame, score: Column, threshold: float) -> DataFrame:
+    scored = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+
+
+def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """How likely each document is toxic."""
+    docs = documents(spark, tables)
+    model = toxicity.learn_toxicity(docs, labels(spark, tables))
+    return _scored(docs, toxicity.toxicity(F.col("text"), model), 0.7)
+
+
+def quality_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """How likely each document is of good quality."""
+    docs = documents(spark, tables)
+    model = quality_score.learn_quality(docs, labels(spark, tables))
+    return _scored(docs, quality_score.quality(F.col("text"), model), 0.5)
+
+
+def personal_data_spans(spark: SparkSession, tables: str) -> DataFrame:
+    """Where each document holds personal data."""
+    found = personal_data.find_personal_data(documents(spark, tables))
+    return found.select("doc_id", *span_columns(personal_data.KINDS))
+
+
+def secret_spans(spark: SparkSession, tables: str) -> DataFrame:
+    """Where each document holds passwords, keys and tokens."""
+    found = secrets.find_secrets(documents(spark, tables))
+    return found.select("doc_id", *span_columns(secrets.KINDS))
+
+
+def packed_sequences(spark: SparkSession, tables: str, vocabulary: str | None = None) -> DataFrame:
+    """The pieces of documents in each training sequence of up to 2,048 tokens.
+
+    ``vocabulary`` defaults to byte_bpe_50k.json in the folder TOKENIZER_DIR.
+    """
+    return packing.pack_documents(documents(spark, tables), vocabulary or default_vocabulary())
+
+
+def default_vocabulary() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")

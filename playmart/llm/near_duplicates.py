@@ -185,4 +185,4 @@ def keep_one_per_group(docs: DataFrame, shingle: int = 3, distance: int = 3) ->
     """
     groups = near_duplicate_groups(docs, shingle, distance)
     dropped = stored(groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct(), "near-copies")
-    return docs.join(sized(dropped), "doc_id", "left_anti")
+    return docs.join(sized(dropped), "doc_id", "left_anti").select(*docs.columns)

@@ -113,27 +113,33 @@ def decision(rules: list[Rule]) -> Column:
     return chosen.otherwise(0) if rules else F.lit(0)
 
 
-def _passed(measure: str, cuts: list[float]) -> Column:
-    """How many of the sorted cuts the measure reaches."""
-    return F.size(F.filter(F.array(*map(F.lit, cuts)), lambda cut: F.expr(MEASURES[measure]) >= cut))
+def _cuts(rows: DataFrame) -> dict[str, list[float]]:
+    """Values to try as thresholds: percentiles over all rows and over the bad ones."""
+    steps = [0.01, 0.03, *(i / 20 for i in range(1, 20)), 0.97, 0.99]
+    of = lambda sql: F.percentile_approx(F.expr(sql), steps, 1000)
+    points = rows.agg(*(F.array(of(sql), of(f"if(bad, {sql}, null)")).alias(m) for m, sql in MEASURES.items())).first()
+    return {m: sorted({v for part in points[m] for v in part or ()}) for m in MEASURES}
 
 
 def _grow(rows: DataFrame, cuts: dict[str, list[float]], conditions: int) -> Rule:
     """Add the threshold that most raises the share of bad rows, weighted by how
-    many bad rows stay, until none helps."""
+    many bad rows stay, until none helps.
+
+    ``rows`` has, for each measure, the number of cuts it reaches in ``bins``.
+    """
     rule: Rule = ()
     while len(rule) < conditions:
-        counts = rows.where(all_of(rule)).select("bad", F.explode(F.array(*(
-            F.struct(F.lit(m).alias("measure"), _passed(m, cut).alias("bin")) for m, cut in cuts.items()
-        ))).alias("x")).groupBy("x.measure", "x.bin").agg(F.count_if("bad").alias("bad"), F.count("*").alias("n")).collect()
+        counts = (
+            rows.where(all_of(rule)).select("bad", F.posexplode("bins").alias("measure", "bin"))
+            .groupBy("measure", "bin").agg(F.count_if("bad").alias("bad"), F.count("*").alias("n")).collect()
+        )
         bins = {(r["measure"], r["bin"]): (r["bad"], r["n"]) for r in counts}
-        first = next(iter(cuts))
-        bad, n = (sum(v[i] for (m, _), v in bins.items() if m == first) for i in (0, 1))
+        bad, n = (sum(v[i] for (m, _), v in bins.items() if m == 0) for i in (0, 1))
         best, chosen = 1e-9, None
-        for measure, cut in cuts.items():
+        for number, (measure, values) in enumerate(cuts.items()):
             low_bad = low_n = 0
-            for at, value in enumerate(cut):
-                more = bins.get((measure, at), (0, 0))
+            for at, value in enumerate(values):
+                more = bins.get((number, at), (0, 0))
                 low_bad, low_n = low_bad + more[0], low_n + more[1]
                 for above, b, c in ((True, bad - low_bad, n - low_n), (False, low_bad, low_n)):
                     gain = b * ((b + 1) / (c + 2) - (bad + 1) / (n + 2)) if c else 0
@@ -156,15 +162,19 @@ def learn_rules(
     ``min_rows`` of them; learning ends at the first rule that is not.  Without
     labelled rows the list is empty and rejects nothing.
     """
-    total = labelled.count()
-    share = min(1.0, sample_rows / max(1, total))
+    share = min(1.0, sample_rows / max(1, labelled.count()))
     place = F.pmod(F.xxhash64("doc_id", F.lit("rules")), F.lit(1_000_000))
-    rows = stored(labelled.where(place < int(share * 1_000_000)).withColumn("grows", F.pmod(F.xxhash64("doc_id"), F.lit(3)) > 0), "rule-sample")
-    steps = [i / 20 for i in range(1, 20)] + [0.97, 0.99]
-    points = rows.agg(*(F.percentile_approx(F.expr(sql), steps, 1000).alias(m) for m, sql in MEASURES.items())).first()
-    cuts = {m: sorted(set(points[m])) for m in MEASURES if points[m]}
+    sample = stored(labelled.where(place < int(share * 1_000_000)), "rule-sample")
+    cuts = _cuts(sample)
+    reached = lambda m: F.size(F.filter(F.array(*map(F.lit, cuts[m])), lambda cut: F.expr(MEASURES[m]) >= cut))
+    if not any(cuts.values()):
+        return []
+    rows = stored(
+        sample.withColumn("bins", F.array(*map(reached, cuts))).withColumn("grows", F.pmod(F.xxhash64("doc_id"), F.lit(3)) > 0),
+        "rule-bins",
+    )
     rules: list[Rule] = []
-    while cuts and len(rules) < max_rules:
+    while len(rules) < max_rules:
         left = rows.where(decision(rules) == 0)
         rule = _grow(left.where("grows"), cuts, conditions)
         if not rule:
