@@ -64,7 +64,7 @@ def training_position(demand: Column, slope: Column) -> Column:
     return F.when(demand <= 0, 0.0).otherwise(2 * demand / (fall + F.sqrt(fall * fall + 4 * slope * demand)))
 
 
-def mix_plan(docs: DataFrame, whole: bool = False, block_rows: int = 50_000) -> DataFrame:
+def mix_plan(docs: DataFrame, whole: bool = False, block_rows: int = 5_000) -> DataFrame:
     """Decide how often and when the mix takes each document.
 
     Returns doc_id, text_key (a hash of the text), size, source_size, target,

@@ -152,10 +152,11 @@ class Field:
                     labels[int(b)] += n
         self.prior = labels / labels.sum()
         self.pairs = {}
-        for part, same in (("chain", 0.0), ("skip", 5.0)):
-            seen = 5 * np.outer(self.prior, self.prior) + same * np.diag(self.prior)
+        for part, free_pairs, same in (("chain", 5.0, 0.0), ("skip", 0.5, 5.0)):
+            seen = free_pairs * np.outer(self.prior, self.prior) + same * np.diag(self.prior)
             for (name, a, b), n in counts.items():
-                if name == part:
+                # A mention the patterns missed says nothing about its twin.
+                if name == part and (part == "chain" or (a == "0") == (b == "0")):
                     seen[int(a), int(b)] += n / 2
                     seen[int(b), int(a)] += n / 2
             seen /= seen.sum()
@@ -229,7 +230,7 @@ def learn_field(docs: DataFrame, sample_rows: int = 20_000) -> Field:
     return Field({(r["part"], r["a"], r["b"]): r["n"] for r in counts.where("part != 'before' or n >= 5").collect()})
 
 
-def find_personal_data(docs: DataFrame, field: Field | None = None, certainty: float = 0.95) -> DataFrame:
+def find_personal_data(docs: DataFrame, field: Field | None = None, certainty: float = 0.9) -> DataFrame:
     """Find personal data in whole texts; see :mod:`playmart.llm.spans` for the columns.
 
     Adds to the patterns' spans those mentions that the field labels with at

@@ -31,6 +31,8 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 WORD = re.compile(r"[A-Za-z0-9+/_=-]{8,}")
 
+SWITCH = re.compile(r"(?<=[A-Za-z])(?=[0-9])|(?<=[0-9])(?=[A-Za-z])")
+
 CHARACTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-."
 PLACE = np.full(128, len(CHARACTERS), np.int64)
 PLACE[[ord(c) for c in CHARACTERS]] = range(len(CHARACTERS))
@@ -46,6 +48,11 @@ def base_spans(text: str) -> list[Span]:
     return in_order(found, KINDS)
 
 
+def changes(word: str) -> int:
+    """How often the word changes between letters and digits."""
+    return len(SWITCH.findall(word))
+
+
 def steps(word: str) -> np.ndarray:
     """The word's character pairs, as indices into a transition table."""
     at = PLACE[np.frombuffer(word.encode("ascii"), np.uint8)]
@@ -75,8 +82,10 @@ class RandomStrings:
 def learn_random_strings(docs: DataFrame, sample_rows: int = 20_000) -> RandomStrings:
     """Count character pairs in about ``sample_rows`` documents chosen by a hash of doc_id.
 
-    Values that the patterns find are the random examples, other words of at
-    least eight characters the ordinary ones.  Only counts reach the driver.
+    Values that the patterns find are the random examples.  The ordinary ones
+    are other words of at least eight characters that change between letters and
+    digits at most twice, which leaves out secrets the patterns missed.  Only
+    counts reach the driver.
     """
     share, size = min(1.0, sample_rows / max(1, docs.count())), (len(CHARACTERS) + 1) ** 2
 
@@ -86,7 +95,9 @@ def learn_random_strings(docs: DataFrame, sample_rows: int = 20_000) -> RandomSt
             for text in batch["text"].dropna():
                 base = base_spans(text)
                 for m in WORD.finditer(text):
-                    seen[not free(*m.span(), base)].update(steps(m[0]).tolist())
+                    found = not free(*m.span(), base)
+                    if found or changes(m[0]) <= 2:
+                        seen[found].update(steps(m[0]).tolist())
             yield pd.DataFrame([(r, s, n) for r, c in seen.items() for s, n in c.items()], columns=["random", "step", "n"])
 
     place = F.pmod(F.xxhash64("doc_id", F.lit("strings")), F.lit(1_000_000_000))

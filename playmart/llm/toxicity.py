@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import re
 import zlib
+from collections import Counter
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -86,14 +88,17 @@ def _telling_words(texts: list[np.ndarray], toxic: np.ndarray, most: int, least_
     return np.sort(words[best[gain[best] > 0]])
 
 
-def counterfactuals(numbers: np.ndarray) -> list[tuple[int, int | None]]:
-    """(term in the text, its replacement): the next term of its set, and none."""
-    found, present = [], set(numbers.tolist())
+@lru_cache(maxsize=1)
+def swaps() -> dict[int, list[Counter]]:
+    """For each identity term's number: how the text's numbers, stems included,
+    change if the term gives way to the next of its set, and to none."""
+    found = {}
     for terms in IDENTITY_TERMS:
-        codes = [word_number(t) for t in terms]
-        for i, code in enumerate(codes):
-            if code in present:
-                found += [(code, codes[(i + 1) % len(codes)]), (code, None)]
+        for term, other in zip(terms, (*terms[1:], terms[0])):
+            gone = Counter({int(n): -1 for n in word_numbers(term)})
+            swapped = Counter(gone)
+            swapped.update(map(int, word_numbers(other)))
+            found[word_number(term)] = [swapped, gone]
     return found
 
 
@@ -115,13 +120,14 @@ def fit(texts: list[np.ndarray], toxic: np.ndarray, penalty: float = 10.0, ridge
     column = {int(w): i for i, w in enumerate(words)}
     for row, numbers in enumerate(texts):
         x[row, :-1] = np.isin(words, numbers, assume_unique=True)
-        for old, new in counterfactuals(numbers):
-            change = np.zeros(len(words) + 1)
-            for code, sign in ((old, 1), (new, -1)):
-                if code in column:
-                    change[column[code]] += sign
-            if change.any():
-                curve += penalty * np.outer(change, change)
+        for number in swaps().keys() & set(numbers.tolist()):
+            for swap in swaps()[number]:
+                change = np.zeros(len(words) + 1)
+                for code, difference in swap.items():
+                    if code in column:
+                        change[column[code]] = difference
+                if change.any():
+                    curve += penalty * np.outer(change, change)
     w = np.zeros(len(words) + 1)
     w[-1] = np.log(share / (1 - share))
     for _ in range(30):
