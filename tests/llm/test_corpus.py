@@ -174,7 +174,8 @@ def test_personal_data(spark):
     found = [(s.kind, text[s.start : s.end]) for s in personal_data.base_spans(text)]
     assert found == [("email", "a.b@c.example.org"), ("ip", "10.0.0.1"), ("phone", "+1 (555) 010-4477"), ("card", "4111 1111 1111 1111")]
     again = "Call +1 (555) 010-4477 today. " * 3 + "Her number (555) 010-4477 is new."
-    docs = spark.createDataFrame([(1, again), (2, None), (3, ""), (None, "order 5550104477")] + [(i, "Call +1 (555) 01%d-4477" % (i % 10)) for i in range(10, 40)], "doc_id long, text string")
+    others = [(i, "Call +1 (555) 01%d-4477" % (i % 10)) for i in range(10, 40)] + [(i, f"Order {77123450 + i} is on its way") for i in range(40, 100)]
+    docs = spark.createDataFrame([(1, again), (2, None), (3, ""), (None, "order 5550104477"), *others], "doc_id long, text string")
     got = {r.doc_id: r for r in personal_data.find_personal_data(docs).select("doc_id", *span_columns(personal_data.KINDS)).collect()}
     assert got[1].n_phone == 3 and got[1].spans.count("phone") == 4
     assert got[2].spans == "" == got[3].spans == got[None].spans
