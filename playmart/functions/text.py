@@ -24,6 +24,9 @@ def coerce(c: Column, name: str, target: T.DataType, empty_as_null: bool = False
     src = F.nullif(c, F.lit("")) if empty_as_null else c
     if isinstance(target, _INTEGRAL) and integral_via_decimal:
         converted = src.try_cast(T.DecimalType(38, 6)).try_cast(target)
+    elif isinstance(target, (T.FloatType, T.DoubleType)):
+        # A cast alone would also take suffixes such as the d of 1.5d.
+        converted = F.when(F.trim(src).rlike(_FLOAT), src.try_cast(target))
     else:
         converted = src.try_cast(target)
     return F.when(
@@ -44,8 +47,9 @@ def coerce_columns(df: DataFrame, schema: T.StructType, empty_as_null: bool = Fa
     )
 
 
-_WHOLE = r"^[+-]?[0-9]+$"
-_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_WHOLE = r"\A[+-]?[0-9]+\z"
+_DECIMAL = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+_FLOAT = _DECIMAL + r"|\A[+-]?(?i:nan|inf|infinity)\z"
 
 
 def is_whole_number(c: Column) -> Column:
@@ -58,6 +62,13 @@ def is_decimal_number(c: Column) -> Column:
     return F.coalesce(c.rlike(_DECIMAL), F.lit(False))
 
 
+def simple_lower(c: Column) -> Column:
+    """Lower-case each character by itself, so the result never depends on its
+    neighbours and keeps the number of characters (a final sigma is a sigma)."""
+    one_by_one = F.transform(F.regexp_extract_all(c, F.lit("(?s)(.)"), F.lit(1)), lambda x: F.substring(F.lower(x), 1, 1))
+    return F.when(F.octet_length(c) == F.char_length(c), F.lower(c)).otherwise(F.array_join(one_by_one, ""))
+
+
 def _byte_at(b: Column, pos: int) -> Column:
     return F.conv(F.hex(F.substring(b, pos, 1)), 16, 10).cast("int")
 

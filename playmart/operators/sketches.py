@@ -7,66 +7,29 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-
-def _misra_gries_partition(keys: list[str], capacity: int):
-    import pandas as pd
-
-    def summarize(batches):
-        counters = None
-        seen = 0
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            seen += len(pdf)
-            batch = pdf.groupby(keys, sort=False).size()
-            counters = batch if counters is None else counters.add(batch, fill_value=0)
-            if len(counters) > capacity:
-                cut = counters.nlargest(capacity + 1).iloc[-1]
-                counters = counters[counters > cut] - cut
-        if counters is not None and len(counters):
-            out = counters.rename("_count").reset_index()
-            out["_count"] = out["_count"].astype("int64")
-            out["_rows"] = pd.Series([None] * len(out), dtype="Int64")
-            yield out
-        marker = {k: [None] for k in keys}
-        marker.update({"_count": [0], "_rows": [seen]})
-        yield pd.DataFrame(marker).astype({"_count": "int64", "_rows": "Int64"})
-
-    return summarize
 
 
 def heavy_hitters(df: DataFrame, keys: Sequence[str], support: float, error: float) -> DataFrame:
     """Items holding at least ``support`` of all rows, found in one pass with
-    bounded memory (Misra-Gries summaries, merged by summing).
+    bounded memory by Spark's frequent-items sketch.
 
-    Each task keeps at most ``ceil(1/error)`` counters while it streams its
-    Arrow batches; the per-task summaries are summed, which keeps every
-    estimate within ``error * N`` below the true count.  The result holds
-    every item with at least ``support * N`` rows and none with fewer than
-    ``(support - error) * N``; ``estimate`` is the summed counter.  Keys must
-    not be NULL.
+    The result holds every item with at least ``support * N`` rows and none
+    with fewer than ``(support - error) * N``; ``estimate`` is the sketch's
+    count, within half of ``error * N`` of the true one.  Keys must be text and
+    not NULL.
     """
-    keys = list(keys)
-    capacity = math.ceil(1.0 / error)
-    out_schema = T.StructType(
-        [T.StructField(k, df.schema[k].dataType) for k in keys]
-        + [T.StructField("_count", T.LongType()), T.StructField("_rows", T.LongType())]
-    )
-    summaries = df.select(*keys).mapInPandas(_misra_gries_partition(keys, capacity), out_schema)
-    summaries = summaries.checkpoint(eager=True) if df.sparkSession.sparkContext.getCheckpointDir() else summaries.cache()
-    total = summaries.agg(F.sum("_rows").alias("n")).first()["n"] or 0
-    cut = (support - error) * total
-    merged = (
-        summaries.where(F.col("_rows").isNull())
-        .groupBy(*keys)
-        .agg(F.sum("_count").alias("estimate"))
-        .where(F.col("estimate") >= F.lit(cut))
-        .where(F.col("estimate") > 0)
+    tracked = math.ceil(5 / error)
+    most = min(tracked, math.ceil(2 / (support - error / 2)))
+    item = F.to_json(F.struct(*keys))
+    found = df.select(item.alias("item")).agg(
+        F.expr(f"approx_top_k(item, {most}, {tracked})").alias("items"), F.count(F.lit(1)).alias("total")
     )
-    return merged.withColumn("estimate", F.col("estimate").cast("double")).withColumn(
-        "total", F.lit(total).cast("long")
+    schema = ", ".join(f"`{k}` STRING" for k in keys)
+    return (
+        found.select("total", F.explode("items").alias("found"))
+        .where(F.col("found.count") >= (support - error / 2) * F.col("total"))
+        .select(F.from_json("found.item", schema).alias("key"), F.col("found.count").cast("double").alias("estimate"), "total")
+        .select("key.*", "estimate", "total")
     )
 
 

@@ -28,7 +28,7 @@ def approx_length_quantiles_from(log: DataFrame, accuracy: int = 10_000) -> Data
     )
 
 
-def approx_heavy_songs_from(log: DataFrame, support: float = 0.001, error: float = 0.0004) -> DataFrame:
+def approx_heavy_songs_from(log: DataFrame, support: float = 0.001, error: float = 0.0005) -> DataFrame:
     plays = filter_plays(log).where(F.col("song").isNotNull() & F.col("artist").isNotNull())
     found = heavy_hitters(plays, ["song", "artist"], support, error)
     return found.select("song", "artist", F.col("estimate").alias("plays_estimate"))

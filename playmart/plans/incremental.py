@@ -9,19 +9,18 @@ publishes them together, so a failed check changes nothing.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.functions.time import calendar_parts, time_of_day, utc_date, weekday_monday0
-from playmart.operators.checks import require_not_null
+from playmart.operators.checks import require_not_null, require_unique
 from playmart.operators.filters import filter_not_null, filter_plays, nonempty_user
 from playmart.operators.ids import sequential_id
 from playmart.operators.matching import join_song_artist, match_plays_left
 from playmart.operators.merge import insert_ignore, upsert_columns
 from playmart.plans import inputs
 from playmart.schemas import INCREMENTAL_STAR
-from playmart.session import ensure_checkpoint_dir, fresh_path
+from playmart.session import ensure_checkpoint_dir, fresh_path, register_views, run_concurrently
 from playmart.sources.store import TableSet
 
 SONG_COLUMNS = ["song_id", "title", "artist_id", "year", "duration"]
@@ -93,12 +92,10 @@ def incremental_time_from(log: DataFrame) -> DataFrame:
     )
 
 
-def incremental_songplays_from(
-    log: DataFrame, songs: DataFrame, artists: DataFrame, start: int = 1
-) -> DataFrame:
-    plays = _listener_plays(log)
-    matched = match_plays_left(plays, join_song_artist(songs, artists))
-    rows = matched.select(
+def matched_plays_from(log: DataFrame, songs: DataFrame, artists: DataFrame) -> DataFrame:
+    """The fact's rows before they are numbered."""
+    matched = match_plays_left(_listener_plays(log), join_song_artist(songs, artists))
+    return matched.select(
         "ingest_seq",
         time_of_day("ts").alias("start_time"),
         inputs.user_number().alias("user_id"),
@@ -109,6 +106,12 @@ def incremental_songplays_from(
         "location",
         F.col("userAgent").alias("user_agent"),
     )
+
+
+def incremental_songplays_from(
+    log: DataFrame, songs: DataFrame, artists: DataFrame, start: int = 1
+) -> DataFrame:
+    rows = matched_plays_from(log, songs, artists)
     return sequential_id(rows, ["ingest_seq"], start, "songplay_id").select(*SONGPLAY_COLUMNS)
 
 
@@ -117,22 +120,49 @@ def play_match_report_from(log: DataFrame, songs: DataFrame, artists: DataFrame)
     return matched.select("ingest_seq", "candidates", "song_id")
 
 
-def build_star(
+STAR_TABLES = ("songs", "artists", "users", "time", "songplays")
+
+#: Tables that a load only adds rows to.
+GROWING = ("time", "songplays", "loaded_files")
+
+
+def write_star(
     records: DataFrame,
     log: DataFrame,
     stored: dict[str, DataFrame],
+    target: TableSet,
     next_songplay_id: int = 1,
-) -> dict[str, DataFrame]:
-    """Merge song records, then log records, into stored star tables."""
-    # Written as dimensions and used again as the catalogue the plays match
-    # against: cached once (publish_star releases them after the write).
-    songs = incremental_songs_from(records, stored["songs"]).persist(StorageLevel.MEMORY_AND_DISK)
-    artists = incremental_artists_from(records, stored["artists"]).persist(StorageLevel.MEMORY_AND_DISK)
-    users = incremental_users_from(log, stored["users"])
-    time = stored["time"].select(*TIME_COLUMNS).unionByName(incremental_time_from(log))
-    new_plays = incremental_songplays_from(log, songs, artists, next_songplay_id)
-    songplays = stored["songplays"].select(*SONGPLAY_COLUMNS).unionByName(new_plays)
-    return {"songs": songs, "artists": artists, "users": users, "time": time, "songplays": songplays}
+) -> str:
+    """Merge song records, then log records, into stored star tables and publish them.
+
+    The dimensions are written whole; of calendar, facts and the names of the
+    loaded log files only the new rows are, beside what ``target`` already
+    holds.  NULLs in required columns, or keys that the stored dimensions
+    repeat, fail the load while its files are still invisible to readers.  The
+    file names become visible together with the rows they brought.
+    """
+    version, folder = target.begin()
+
+    def written(name: str, df: DataFrame) -> DataFrame:
+        df.write.mode("errorifexists").parquet(f"{folder}/{name}")
+        return target.spark.read.schema(df.schema).parquet(f"{folder}/{name}")
+
+    songs, artists, users = run_concurrently([
+        lambda: written("songs", incremental_songs_from(records, stored["songs"])),
+        lambda: written("artists", incremental_artists_from(records, stored["artists"])),
+        lambda: written("users", incremental_users_from(log, stored["users"])),
+    ])
+    time, songplays, _ = run_concurrently([
+        lambda: written("time", incremental_time_from(log)),
+        lambda: written("songplays", incremental_songplays_from(log, songs, artists, next_songplay_id)),
+        lambda: written("loaded_files", log.select("source_file").distinct()),
+    ])
+    star = {"songs": songs, "artists": artists, "users": users, "time": time, "songplays": songplays}
+    check_star(star)
+    for name, key in (("songs", "song_id"), ("artists", "artist_id"), ("users", "user_id")):
+        require_unique(star[name], [key], name)
+    target.commit(version, {name: [*target.folders(name), f"{folder}/{name}"] for name in GROWING})
+    return version
 
 
 def check_star(star: dict[str, DataFrame]) -> None:
@@ -140,25 +170,12 @@ def check_star(star: dict[str, DataFrame]) -> None:
     require_not_null({name: (df, INCREMENTAL_STAR[name].required) for name, df in star.items()})
 
 
-def publish_star(star: dict[str, DataFrame], target: TableSet) -> str:
-    """Check, then write all five tables as one version."""
-    cached = {n: df.persist(StorageLevel.MEMORY_AND_DISK) for n, df in star.items()}
-    try:
-        check_star(cached)
-        return target.publish(cached)
-    finally:
-        for df in cached.values():
-            df.unpersist()
-
-
 def empty_stored(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """Stored dimensions from the given prior tables; time and songplays empty."""
+    """Stored dimensions from the given prior tables."""
     return {
         "songs": inputs.prior(spark, root, "songs"),
         "artists": inputs.prior(spark, root, "artists"),
         "users": inputs.prior(spark, root, "users"),
-        "time": spark.createDataFrame([], INCREMENTAL_STAR["time"].schema),
-        "songplays": spark.createDataFrame([], INCREMENTAL_STAR["songplays"].schema),
     }
 
 
@@ -221,7 +238,20 @@ def find_song(
     duration: float | None = 215.74322,
 ) -> DataFrame:
     """Song and artist ids of every catalogue row equal to the three values."""
-    cat = song_catalogue(spark, root)
+    records, songs = inputs.song_records(spark, root), inputs.prior(spark, root, "songs")
+    # A song's title can come from any of its records, so all rows of the song
+    # ids that ever had this title are merged, and no others.
+    titled = records.select("song_id", "title").union(songs.select("song_id", "title")).where(F.col("title") == F.lit(title))
+    firsts = first_record_per_file_from(records)
+    merged = incremental_songs_from(
+        firsts.join(titled.select("song_id").distinct(), "song_id", "left_semi"),
+        songs.join(titled.select("song_id").distinct(), "song_id", "left_semi"),
+    )
+    owners = merged.select("artist_id").distinct()
+    artists = incremental_artists_from(
+        firsts.join(owners, "artist_id", "left_semi"), inputs.prior(spark, root, "artists").join(owners, "artist_id", "left_semi")
+    )
+    cat = join_song_artist(merged, artists)
     cond = (
         (F.col("title") == F.lit(title).cast("string"))
         & (F.col("artist_name") == F.lit(artist_name).cast("string"))
@@ -241,9 +271,9 @@ def incremental_load(spark: SparkSession, root: str, target: str | None = None)
     """Merge all song records, then the whole log, into the stored star and
     publish the five tables; returns the row count of each written table."""
     store = TableSet(spark, target or fresh_path(spark, "incremental-star"))
-    star = build_star(inputs.song_records(spark, root), inputs.listen_log(spark, root), empty_stored(spark, root))
-    publish_star(star, store)
-    return table_counts(store, ["songs", "artists", "users", "time", "songplays"])
+    write_star(inputs.song_records(spark, root), inputs.listen_log(spark, root), empty_stored(spark, root), store)
+    register_views({name: store.read(name) for name in STAR_TABLES})
+    return table_counts(store, STAR_TABLES)
 
 
 def resume_load(
@@ -261,28 +291,24 @@ def resume_load(
     loaded and its row count.  A run with nothing to load writes nothing.
     """
     log = inputs.listen_log(spark, root)
-    manifest = spark.read.parquet(manifest_path)
-    done = manifest.where(F.col("status") == "done").select("source_file").distinct()
+    store = TableSet(spark, star_root)
+    done = spark.read.parquet(manifest_path).where(F.col("status") == "done").select("source_file")
+    if store.exists():  # also what a run loaded that ended before it wrote to the manifest
+        done = done.union(store.read("loaded_files"))
     files = log.groupBy("source_file").agg(F.count(F.lit(1)).alias("rows"))
     ensure_checkpoint_dir(spark)
     # Fixed before the manifest changes: a checkpoint is never recomputed.
-    status = files.join(done.withColumn("_done", F.lit(True)), "source_file", "left").select(
+    status = files.join(done.distinct().withColumn("_done", F.lit(True)), "source_file", "left").select(
         "source_file", F.col("_done").isNull().alias("loaded"), "rows"
     ).checkpoint(eager=True)
     to_load = status.where("loaded").select("source_file")
     if to_load.limit(1).count() == 0:
         return status
-    store = TableSet(spark, star_root)
+    stored, next_id = empty_stored(spark, root), 1
     if store.exists():
-        stored = {n: store.read(n) for n in ("songs", "artists", "users", "time", "songplays")}
-        top = stored["songplays"].agg(F.max("songplay_id").alias("m")).first()["m"]
-        next_id = (top or 0) + 1
-    else:
-        stored = empty_stored(spark, root)
-        next_id = 1
-    batch_log = log.join(to_load, "source_file", "left_semi")
-    star = build_star(inputs.song_records(spark, root), batch_log, stored, next_id)
-    publish_star(star, store)
+        stored = {n: store.read(n) for n in ("songs", "artists", "users")}
+        next_id = (store.read("songplays").agg(F.max("songplay_id").alias("m")).first()["m"] or 0) + 1
+    write_star(inputs.song_records(spark, root), log.join(to_load, "source_file", "left_semi"), stored, store, next_id)
     to_load.select(
         "source_file", F.lit("done").alias("status"), F.current_timestamp().alias("loaded_at")
     ).write.mode("append").parquet(manifest_path)

@@ -9,8 +9,10 @@ by the clustering columns, so a lookup reads one bucket in key order.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -18,7 +20,7 @@ from playmart.functions.text import coerce, is_decimal_number, is_whole_number
 from playmart.operators.filters import filter_nonempty
 from playmart.operators.merge import last_per_key, upsert_rows
 from playmart.plans import inputs
-from playmart.schemas import EVENT_EXTRACT, EXTRACT_COLUMNS
+from playmart.schemas import EVENT_CSV_ROWS, EVENT_EXTRACT, EXTRACT_COLUMNS
 from playmart.session import create_database, fresh_path, run_concurrently
 from playmart.sources.files import scan_csv_dir
 from playmart.sources.writers import write_keyed, write_quoted_csv
@@ -63,7 +65,10 @@ def read_extract(spark: SparkSession, path: str) -> DataFrame:
     """The extract as text fields, with ``_order`` restored from part-file
     name and line position (files with quoted line breaks are read whole, by
     one task each, so the per-task counter follows the lines)."""
-    df = scan_csv_dir(spark, path, EVENT_EXTRACT)
+    return _in_file_order(scan_csv_dir(spark, path, EVENT_EXTRACT))
+
+
+def _in_file_order(df: DataFrame) -> DataFrame:
     return df.withColumn(
         "_order",
         F.struct(F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("line")),
@@ -140,62 +145,58 @@ def song_listeners_from(table: DataFrame, song_title: str) -> DataFrame:
     )
 
 
-def row_numbers(rows: DataFrame, csv_rows: DataFrame) -> DataFrame:
+def row_numbers(rows: DataFrame, csv_rows: DataFrame, block_rows: int = 100_000) -> DataFrame:
     """Add ``row_no``, each row's 1-based position within its source file in
     stored order, to ``rows`` (a subset of ``csv_rows`` carrying ``_order``).
 
-    Rows of one source file are stored together, in order, inside each
-    Parquet file.  So a position is the number of the file's rows in earlier
-    Parquet files plus the row's offset from the file's first row in its own
-    Parquet file.  Both come from one aggregate per (source file, Parquet
-    file) -- no window over a whole, possibly huge, source file.
+    Source files may be interleaved.  Rows are counted per source file in
+    blocks of stored rows; a position is the count in earlier blocks plus the
+    rank within the block, which is only computed for blocks that hold ``rows``.
     """
-    from pyspark.sql import Window
-
-    spans = csv_rows.groupBy("source_file", F.col("_order.pos.file").alias("_pf")).agg(
-        F.min(F.col("_order.pos.row")).alias("_first"), F.count(F.lit(1)).alias("_n")
+    pos = F.col("_order.pos")
+    block = ["source_file", "_pf", "_block"]
+    place = lambda df: df.withColumn("_pf", pos["file"]).withColumn("_block", F.floor(pos["row"] / block_rows))
+    placed = place(csv_rows.select("source_file", "_order"))
+    earlier = Window.partitionBy("source_file").orderBy("_pf", "_block").rowsBetween(Window.unboundedPreceding, -1)
+    before = placed.groupBy(*block).agg(F.count(F.lit(1)).alias("_n")).select(
+        *block, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")
+    )
+    wanted = place(rows)
+    ranked = placed.join(wanted.select(*block).distinct(), block, "left_semi").select(
+        *block, pos["row"].alias("_row"), F.row_number().over(Window.partitionBy(*block).orderBy(pos["row"])).alias("_rank")
     )
-    offsets = spans.select(
-        "source_file", "_pf", "_first",
-        F.coalesce(
-            F.sum("_n").over(
-                Window.partitionBy("source_file").orderBy("_pf").rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ).alias("_before"),
+    return (
+        wanted.withColumn("_row", pos["row"]).join(ranked, [*block, "_row"]).join(before, block)
+        .withColumn("row_no", (F.col("_before") + F.col("_rank")).cast("long"))
+        .drop("_pf", "_block", "_row", "_rank", "_before")
     )
-    keyed = rows.withColumn("_pf", F.col("_order.pos.file"))
-    return keyed.join(offsets, ["source_file", "_pf"]).withColumn(
-        "row_no", (F.col("_before") + F.col("_order.pos.row") - F.col("_first") + 1).cast("long")
-    ).drop("_pf", "_first", "_before")
+
+
+def _convertible() -> dict[str, Column]:
+    """Whether each numeric field is a number that fits its column in the lookup tables."""
+    whole = lambda name, kind: is_whole_number(F.col(name)) & F.col(name).try_cast(kind).isNotNull()
+    return {
+        "itemInSession": whole("itemInSession", "int"),
+        "length": is_decimal_number(F.col("length")),
+        "sessionId": whole("sessionId", "long"),
+        "userId": whole("userId", "long"),
+    }
 
 
 def csv_type_errors_from(csv_rows: DataFrame) -> DataFrame:
     """One row per bad numeric field of rows with an artist, with the row's
     position in its file (see :func:`row_numbers`)."""
     rows = filter_nonempty(csv_rows, "artist")
-    checks = [
-        ("itemInSession", is_whole_number(F.col("itemInSession"))),
-        ("length", is_decimal_number(F.col("length"))),
-        ("sessionId", is_whole_number(F.col("sessionId"))),
-        ("userId", is_whole_number(F.col("userId"))),
-    ]
-    bad = F.array(
-        *[F.when(~ok, F.struct(F.lit(name).alias("field"), F.col(name).alias("value"))) for name, ok in checks]
-    )
+    bad = F.array(*[
+        F.when(~ok, F.struct(F.lit(name).alias("field"), F.col(name).alias("value"))) for name, ok in _convertible().items()
+    ])
     flagged = rows.select("source_file", "_order", F.explode(F.array_compact(bad)).alias("_bad"))
     return row_numbers(flagged, csv_rows).select("source_file", "row_no", "_bad.field", "_bad.value")
 
 
 def good_rows_from(csv_rows: DataFrame) -> DataFrame:
     """Rows with an artist whose numeric fields all convert."""
-    ok = (
-        is_whole_number(F.col("itemInSession"))
-        & is_decimal_number(F.col("length"))
-        & is_whole_number(F.col("sessionId"))
-        & is_whole_number(F.col("userId"))
-    )
-    return filter_nonempty(csv_rows, "artist").where(ok)
+    return filter_nonempty(csv_rows, "artist").where(reduce(and_, _convertible().values()))
 
 
 # ---- jobs -------------------------------------------------------------------
@@ -231,28 +232,40 @@ def keyed_song_listeners(spark: SparkSession, root: str) -> DataFrame:
     return _lookup_job(spark, root, "user_song")
 
 
-def keyed_load(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
-    """Write the extract and the three lookup tables; returns their row counts."""
-    base = target or fresh_path(spark, "keyed")
-    extract = _extract(spark, root, base)
+def load_lookups(extract: DataFrame, base: str) -> dict[str, str]:
+    """Write the three lookup tables below ``base``; returns their catalog names."""
     db = f"keyed_{uuid.uuid4().hex[:10]}"
-    counts = [
-        extract.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit("event_extract").alias("table_name"), "row_count")
-    ]
-    create_database(spark, db)
+    create_database(extract.sparkSession, db)
     tables = run_concurrently([
         (lambda n: lambda: store_lookup(lookup_table_from(extract, n), n, base, db))(name) for name in LOOKUPS
     ])
-    for name, table in zip(LOOKUPS, tables):
-        counts.append(
-            spark.table(table).agg(F.count(F.lit(1)).alias("row_count")).select(
-                F.lit(name).alias("table_name"), "row_count"
-            )
-        )
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+    return dict(zip(LOOKUPS, tables))
+
+
+def load_csv_rows(csv_rows: DataFrame, base: str) -> DataFrame:
+    """Write the extract and the lookup tables of raw rows (with ``_order``)
+    below ``base``; returns their row counts."""
+    spark = csv_rows.sparkSession
+    extract = read_extract(spark, write_extract(extract_rows_from(csv_rows), f"{base}/event_extract"))
+    tables = {"event_extract": extract} | {n: spark.table(t) for n, t in load_lookups(extract, base).items()}
+    counts = [df.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count")) for name, df in tables.items()]
+    return reduce(DataFrame.unionByName, counts)
+
+
+def keyed_load(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Write the extract and the three lookup tables; returns their row counts."""
+    return load_csv_rows(inputs.csv_rows(spark, root), target or fresh_path(spark, "keyed"))
+
+
+def load_csv_folder(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """The keyed load from a folder tree of raw event CSV files.
+
+    The first line of each file is dropped, whatever it says, and fields are
+    taken by position.  Where the last write wins, files count in the order of
+    their paths and rows in line order.
+    """
+    fields = T.StructType([f for f in EVENT_CSV_ROWS.fields if f.name != "source_file"])
+    return load_csv_rows(_in_file_order(scan_csv_dir(spark, folder, fields)), target or fresh_path(spark, "keyed-csv"))
 
 
 def first_artist_key(spark: SparkSession, root: str) -> tuple[int, int]:
@@ -266,30 +279,57 @@ def first_artist_key(spark: SparkSession, root: str) -> tuple[int, int]:
     return int(row["sessionId"]), int(row["itemInSession"])
 
 
-def song_at(spark: SparkSession, root: str, session_id: int | None = None, item_in_session: int | None = None) -> DataFrame:
-    """Artist, title and length played at one position of one session."""
+def _lookup_rows(spark: SparkSession, root: str, name: str, table: str | None, **key) -> DataFrame:
+    """The rows of a lookup table that have the key: from the stored ``table``
+    if one is named, else built from the raw rows with that key alone."""
+    wanted = lambda: [F.col(column).eqNullSafe(F.lit(value)) for column, value in key.items()]
+    if table:
+        return spark.table(table).where(reduce(and_, wanted()))
+    source = {dst: (src, kind) for src, dst, kind in LOOKUPS[name][0]}
+    raw = [F.trim(source[c][0]).try_cast(source[c][1]) if not isinstance(source[c][1], T.StringType) else F.col(source[c][0]) for c in key]
+    rows = extract_rows_from(inputs.csv_rows(spark, root)).where(reduce(and_, (r == F.lit(v) for r, v in zip(raw, key.values()))))
+    return lookup_table_from(rows, name)
+
+
+def song_at(
+    spark: SparkSession, root: str, session_id: int | None = None, item_in_session: int | None = None, table: str | None = None
+) -> DataFrame:
+    """Artist, title and length played at one position of one session.
+
+    ``table`` names a stored session-items table to read instead of the raw rows.
+    """
     if session_id is None or item_in_session is None:
         session_id, item_in_session = first_artist_key(spark, root)
-    return song_at_from(keyed_session_items(spark, root), session_id, item_in_session)
+    rows = _lookup_rows(spark, root, "music_app_history", table, session_id=session_id, item_in_session=item_in_session)
+    return song_at_from(rows, session_id, item_in_session)
 
 
-def session_playlist(spark: SparkSession, root: str, user_id: int = 7, session_id: int | None = None) -> DataFrame:
+def session_playlist(
+    spark: SparkSession, root: str, user_id: int = 7, session_id: int | None = None, table: str | None = None
+) -> DataFrame:
     """What one user played in one session, in item order (by default the
-    user's first session)."""
-    table = keyed_user_sessions(spark, root)
+    user's first session).
+
+    ``table`` names a stored user-sessions table to read instead of the raw rows.
+    """
+    rows = _lookup_rows(spark, root, "user_session", table, user_id=user_id)
     if session_id is None:
-        row = table.where(F.col("user_id") == F.lit(user_id)).agg(F.min("session_id").alias("s")).first()
-        session_id = row["s"] if row and row["s"] is not None else -1
-    return session_playlist_from(table, user_id, session_id)
+        session_id = rows.agg(F.min("session_id").alias("s")).first()["s"]
+    return session_playlist_from(rows, user_id, -1 if session_id is None else session_id)
+
 
+def song_listeners(
+    spark: SparkSession, root: str, song_title: str = "Velvet Lantern (Radio Edit)", table: str | None = None
+) -> DataFrame:
+    """Names of every listener of one song title, one row per user id, in id order.
 
-def song_listeners(spark: SparkSession, root: str, song_title: str = "Velvet Lantern (Radio Edit)") -> DataFrame:
-    """Names of every listener of one song title, one row per user id, in id order."""
-    return song_listeners_from(keyed_song_listeners(spark, root), song_title)
+    ``table`` names a stored song-listeners table to read instead of the raw rows.
+    """
+    return song_listeners_from(_lookup_rows(spark, root, "user_song", table, song_title=song_title), song_title)
 
 
 def _file_date():
-    return F.to_date(F.regexp_extract(F.col("source_file"), r"(\d{4}-\d{2}-\d{2})", 1))
+    return F.try_to_date(F.regexp_extract(F.col("source_file"), r"(\d{4}-\d{2}-\d{2})", 1))
 
 
 def upsert_session_items(spark: SparkSession, root: str, split_date: str = "2018-12-15") -> DataFrame:
@@ -313,6 +353,5 @@ def csv_type_errors(spark: SparkSession, root: str, target: str | None = None) -
     base = target or fresh_path(spark, "keyed-quarantine")
     rows = inputs.csv_rows(spark, root)
     csv_type_errors_from(rows).write.mode("errorifexists").parquet(f"{base}/quarantine")
-    good = good_rows_from(rows).select(*EXTRACT_COLUMNS, "_order")
-    store_lookup(keyed_session_items_from(good), "music_app_history", base)
+    load_csv_rows(good_rows_from(rows), base)
     return spark.read.parquet(f"{base}/quarantine")

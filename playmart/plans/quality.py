@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from playmart.functions.text import simple_lower
 from playmart.functions.time import utc_date
 from playmart.operators.checks import load_counts as _load_counts
 from playmart.operators.filters import filter_plays
@@ -43,7 +44,7 @@ def replayed_events_from(log: DataFrame) -> DataFrame:
 
 
 def late_events_from(log: DataFrame) -> DataFrame:
-    file_day = F.to_date(F.regexp_extract(F.col("source_file"), r"(\d{4}-\d{2}-\d{2})", 1))
+    file_day = F.try_to_date(F.regexp_extract(F.col("source_file"), r"(\d{4}-\d{2}-\d{2})", 1))
     lateness = F.datediff(file_day, utc_date("ts"))
     return (
         log.select("source_file", lateness.alias("days_late"))
@@ -132,30 +133,37 @@ def star_orphans_from(star: dict[str, DataFrame]) -> DataFrame:
 
 def _normal(c):
     """Text compared without surrounding spaces and letter case."""
-    return F.lower(F.trim(c))
+    return simple_lower(F.trim(c))
 
 
 def repair_song_matches_from(log: DataFrame, records: DataFrame, tolerance: float = 0.05) -> DataFrame:
     """Second, tolerant match for plays that miss the records exactly:
     same title and artist after trimming spaces and lower-casing, and a
     duration within ``tolerance`` seconds; the closest candidate wins."""
+    song = ["song", "artist", "length"]
     exact = records.select(
         F.col("title").alias("song"), F.col("artist_name").alias("artist"), F.col("duration").alias("length")
-    ).where(F.col("song").isNotNull() & F.col("artist").isNotNull() & F.col("length").isNotNull()).distinct()
-    misses = filter_plays(log).select("ingest_seq", "song", "artist", "length").join(
-        exact, ["song", "artist", "length"], "left_anti"
-    )
+    ).dropna().distinct()
+    misses = filter_plays(log).select("ingest_seq", *song).join(exact, song, "left_anti")
+
+    # Each recording is looked up once, however often it was played or delivered,
+    # and only among records whose duration falls in its or a neighbouring bucket.
+    bucket = lambda seconds: F.floor(seconds / (2 * tolerance))
     cands = records.select(
         _normal(F.col("title")).alias("_t"), _normal(F.col("artist_name")).alias("_a"),
         "duration", "song_id", "artist_id",
-    ).where(F.col("_t").isNotNull() & F.col("_a").isNotNull() & F.col("duration").isNotNull())
-    probe = misses.select("ingest_seq", _normal(F.col("song")).alias("_t"), _normal(F.col("artist")).alias("_a"), "length")
-    joined = probe.join(cands, ["_t", "_a"]).withColumn("gap", F.abs(F.col("duration") - F.col("length")))
-    best = (
-        joined.where(F.col("gap") <= F.lit(tolerance))
-        .groupBy("ingest_seq")
-        .agg(F.min(F.struct("gap", "song_id", "artist_id")).alias("_b"))
+    ).dropna(subset=["_t", "_a", "duration"]).distinct().withColumn(
+        "_b", F.explode(F.array(*(bucket(F.col("duration")) + step for step in (-1, 0, 1))))
+    )
+    probe = misses.select(*song).dropna().distinct().select(
+        *song, _normal(F.col("song")).alias("_t"), _normal(F.col("artist")).alias("_a"), bucket(F.col("length")).alias("_b")
+    )
+    gap = F.abs(F.col("duration") - F.col("length"))
+    found = (
+        probe.join(cands, ["_t", "_a", "_b"]).withColumn("gap", gap).where(F.col("gap") <= F.lit(tolerance))
+        .groupBy(*song).agg(F.min(F.struct("gap", "song_id", "artist_id")).alias("_b"))
     )
+    best = misses.join(found, song)
     return best.select("ingest_seq", "_b.song_id", "_b.artist_id", "_b.gap")
 
 
@@ -209,7 +217,7 @@ def _incremental_star(spark: SparkSession, root: str) -> dict[str, DataFrame]:
         "songs": songs,
         "artists": artists,
         "users": incremental.incremental_users_from(log, inputs.prior(spark, root, "users")),
-        "songplays": incremental.incremental_songplays_from(log, songs, artists),
+        "songplays": incremental.matched_plays_from(log, songs, artists),
     }
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,8 +29,9 @@ from playmart.operators.filters import filter_plays
 from playmart.operators.ids import offset_ids
 from playmart.operators.matching import match_plays_strict
 from playmart.plans import inputs
-from playmart.schemas import STAGING_SONGS, WAREHOUSE_STAR
-from playmart.session import fresh_path, run_concurrently
+from playmart.schemas import LOG_JSON, SONG_JSON, STAGING_SONGS, WAREHOUSE_STAR
+from playmart.session import fresh_path, register_views, run_concurrently
+from playmart.sources.files import scan_json_objects
 
 STAR_ORDER = ["users", "songs", "artists", "time", "songplays"]
 FACT_COLUMNS = ["start_time", "user_id", "level", "song_id", "artist_id", "session_id", "location", "user_agent"]
@@ -107,7 +109,13 @@ def warehouse_time_from(staged_events: DataFrame) -> DataFrame:
 
 def warehouse_songplays_from(staged_events: DataFrame, staged_songs: DataFrame, first_id: int = 0) -> DataFrame:
     plays = filter_plays(staged_events)
-    matched = match_plays_strict(plays, staged_songs)
+    # Repeated records and plays add nothing to a distinct fact; joined as they
+    # are, they would multiply each other.
+    plays = plays.select(
+        "artist", "song", "length", "ts", "user_id", "level", "session_id", "location", "user_agent"
+    ).distinct()
+    songs = staged_songs.select("artist_name", "title", "duration", "song_id", "artist_id").distinct()
+    matched = match_plays_strict(plays, songs)
     facts = matched.select(
         epoch_ms_to_second("ts").alias("start_time"),
         "user_id", "level", "song_id", "artist_id", "session_id", "location", "user_agent",
@@ -195,8 +203,8 @@ def warehouse_key_report(spark: SparkSession, root: str) -> DataFrame:
 
 def required_null_counts(spark: SparkSession, root: str) -> DataFrame:
     """NULLs per required column of the warehouse star and staged session ids."""
-    star = _star(spark, root)
     staged = staged_events_from(inputs.listen_log(spark, root), fail_on_null_session=False)
+    star = warehouse_star_from(staged, staged_songs(spark, root))
     return required_null_counts_from(star, staged)
 
 
@@ -254,8 +262,10 @@ class WarehouseFolder:
         try:
             self.read(name).schema
             return True
-        except Exception:
-            return False
+        except AnalysisException as error:
+            if error.getCondition() == "PATH_NOT_FOUND":
+                return False
+            raise
 
     def counts(self) -> DataFrame:
         parts = [
@@ -268,15 +278,15 @@ class WarehouseFolder:
         return out
 
 
-def load_warehouse(spark: SparkSession, root: str, folder: WarehouseFolder) -> DataFrame:
-    """Stage both inputs (appending), then append the five star tables read
+def load_warehouse(log: DataFrame, records: DataFrame, folder: WarehouseFolder) -> DataFrame:
+    """Stage log and song records (appending), then append the five star tables read
     from all of staging.  A NULL staged session_id fails the staging write,
     before any star table is touched.  Repeated declared keys are written to
     ``key_report`` and do not fail the load."""
     run_concurrently([
-        lambda: staged_events_from(inputs.listen_log(spark, root)).write.mode("append").parquet(
+        lambda: staged_events_from(log).write.mode("append").parquet(
             folder.path("staging_events")),
-        lambda: staged_songs_from(inputs.song_records(spark, root)).write.mode("append").parquet(
+        lambda: staged_songs_from(records).write.mode("append").parquet(
             folder.path("staging_songs")),
     ])
     events = folder.read("staging_events")
@@ -299,11 +309,27 @@ def load_warehouse(spark: SparkSession, root: str, folder: WarehouseFolder) -> D
 def warehouse_load(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Stage the log and song records into empty tables and fill the star."""
     folder = WarehouseFolder(spark, target or fresh_path(spark, "warehouse"))
-    return load_warehouse(spark, root, folder)
+    return load_warehouse(inputs.listen_log(spark, root), inputs.song_records(spark, root), folder)
+
+
+def load_json_folders(spark: SparkSession, log_folder: str, song_folder: str, target: str | None = None) -> DataFrame:
+    """Fill an empty warehouse from folder trees of JSON-lines files.
+
+    Takes every ``.json`` file at any depth.  A line that is not a JSON object,
+    or a value that does not fit its column, fails before a star table is
+    written.  The star tables are then views under their own names.
+    """
+    folder = WarehouseFolder(spark, target or fresh_path(spark, "warehouse-json"))
+    counts = load_warehouse(
+        scan_json_objects(spark, log_folder, LOG_JSON), scan_json_objects(spark, song_folder, SONG_JSON), folder
+    )
+    register_views({name: folder.read(name) for name in STAR_ORDER})
+    return counts
 
 
 def warehouse_rerun_append(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Run the warehouse load twice without a reset; every table doubles."""
     folder = WarehouseFolder(spark, target or fresh_path(spark, "warehouse-rerun"))
-    load_warehouse(spark, root, folder)
-    return load_warehouse(spark, root, folder)
+    log, records = inputs.listen_log(spark, root), inputs.song_records(spark, root)
+    load_warehouse(log, records, folder)
+    return load_warehouse(log, records, folder)

@@ -7,7 +7,7 @@ import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings the jobs are written for. ``spark.sql.session.timeZone`` does not
 #: change any result (calendar parts are computed from epoch arithmetic), but
@@ -98,6 +98,12 @@ def run_concurrently(actions, max_workers: int = 8) -> list:
     return [f.result() for f in futures]
 
 
+def register_views(tables: Mapping[str, DataFrame]) -> None:
+    """Make tables available to the session's SQL under their names."""
+    for name, table in tables.items():
+        table.createOrReplaceTempView(name)
+
+
 def create_database(spark: SparkSession, name: str) -> None:
     """Create a catalog database whose folder lies in the shared checkpoint
     folder rather than in the session's local working directory."""

@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 from playmart.session import run_concurrently
 
 
+COMMITS = "version string, committed_at timestamp, folders map<string, array<string>>"
+
+
 class TableSet:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -28,13 +31,19 @@ class TableSet:
     def _commits(self) -> str:
         return f"{self.root}/_commits"
 
+    def _last(self):
+        try:
+            commits = self.spark.read.schema(COMMITS).parquet(self._commits)
+            return commits.agg(F.max_by(F.struct("version", "folders"), "version").alias("last")).first()["last"]
+        except AnalysisException as error:
+            if error.getCondition() == "PATH_NOT_FOUND":
+                return None
+            raise
+
     def current(self) -> str | None:
         """The latest committed version, or None before the first publish."""
-        try:
-            row = self.spark.read.parquet(self._commits).agg(F.max("version").alias("v")).first()
-        except AnalysisException:
-            return None
-        return row["v"] if row else None
+        last = self._last()
+        return last["version"] if last else None
 
     def path(self, name: str, version: str | None = None) -> str:
         v = version or self.current()
@@ -42,9 +51,15 @@ class TableSet:
             raise FileNotFoundError(f"no committed tables below {self.root}")
         return f"{self.root}/v={v}/{name}"
 
+    def folders(self, name: str) -> list[str]:
+        """The folders that now make up a table that grows; none before the first publish."""
+        last = self._last()
+        return list((last["folders"] or {}).get(name) or [self.path(name, last["version"])]) if last else []
+
     def read(self, name: str, version: str | None = None, schema=None) -> DataFrame:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.parquet(self.path(name, version))
+        paths = [self.path(name, version)] if version else self.folders(name) or [self.path(name)]
+        return reader.parquet(*paths)
 
     def exists(self) -> bool:
         return self.current() is not None
@@ -55,12 +70,14 @@ class TableSet:
         version = f"{stamp}-{uuid.uuid4().hex[:8]}"
         return version, f"{self.root}/v={version}"
 
-    def commit(self, version: str) -> None:
-        """Make a version written below :meth:`begin`'s folder the current one."""
-        commit = self.spark.createDataFrame(
-            [(version, _dt.datetime.now(_dt.timezone.utc))], "version string, committed_at timestamp"
-        )
-        commit.coalesce(1).write.mode("append").parquet(self._commits)
+    def commit(self, version: str, folders: Mapping[str, Sequence[str]] | None = None) -> None:
+        """Make a version written below :meth:`begin`'s folder the current one.
+
+        ``folders`` names all folders of the tables that also keep rows of
+        earlier versions.
+        """
+        row = (version, _dt.datetime.now(_dt.timezone.utc), {k: list(v) for k, v in (folders or {}).items()})
+        self.spark.createDataFrame([row], COMMITS).coalesce(1).write.mode("append").parquet(self._commits)
 
     def publish(
         self,

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from playmart.operators.checks import ConstraintError
 from playmart.plans import approx, incremental, keyed, warehouse
 from playmart.schemas import EVENT_CSV_ROWS, LISTEN_LOG
+from playmart.sources.tables import read_table
 from support import tables_dir
 
 
@@ -305,3 +306,63 @@ def test_results_do_not_depend_on_partition_count(spark, job):
         finally:
             spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert results[0] == results[1]
+
+
+def _copy_tables(spark, scratch, *names):
+    """The smallest tables in a new folder, for a test that changes them."""
+    for name in names:
+        read_table(spark, tables_dir("sf0.001"), name).write.parquet(f"{scratch}/{name}.parquet")
+    return scratch
+
+
+def test_a_crash_after_the_star_is_published_loads_nothing_twice(spark, scratch, monkeypatch):
+    from playmart.plans import incremental
+    from playmart.sources.store import TableSet
+
+    folder = tables_dir("sf0.001")
+    read_table(spark, folder, "load_manifest").write.parquet(f"{scratch}/manifest")
+    commit = TableSet.commit
+
+    def commit_then_stop(self, *args):
+        commit(self, *args)
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(TableSet, "commit", commit_then_stop)
+    with pytest.raises(KeyboardInterrupt):
+        incremental.resume_load(spark, folder, f"{scratch}/manifest", f"{scratch}/star")
+    monkeypatch.undo()
+    star = TableSet(spark, f"{scratch}/star")
+    facts, folders = star.read("songplays").count(), star.folders("songplays")
+    incremental.resume_load(spark, folder, f"{scratch}/manifest", f"{scratch}/star")
+    assert facts and star.read("songplays").count() == facts and star.folders("songplays") == folders
+
+
+def test_null_session_ids_are_counted_not_fatal(spark, scratch):
+    from playmart.plans import warehouse
+
+    folder = _copy_tables(spark, f"{scratch}/in", "song_records")
+    log = read_table(spark, tables_dir("sf0.001"), "listen_log")
+    log.withColumn("sessionId", F.when(F.col("ingest_seq") % 50 != 0, F.col("sessionId"))).write.parquet(f"{folder}/listen_log.parquet")
+    missing = log.where("ingest_seq % 50 = 0").count()
+    rows = {(r.table_name, r.column_name): (r.null_count, r.failed) for r in warehouse.required_null_counts(spark, folder).collect()}
+    assert missing and rows["staging_events", "session_id"] == (missing, True)
+
+
+def test_json_lines_must_be_objects_whose_values_fit(spark, scratch):
+    from playmart.schemas import LOG_JSON
+    from playmart.sources.files import scan_json_objects
+
+    lines = {"good": '{"ts": 12, "song": "É\\n"}', "fraction": '{"ts": 12.7}', "array": "[1]", "cut": '{"ts": 1'}
+    for name, line in lines.items():
+        spark.createDataFrame([(line,)], "value string").write.text(f"{scratch}/{name}/deep")
+    import glob
+    import os
+    import shutil
+
+    for path in glob.glob(f"{scratch.removeprefix('file:')}/*/deep/part-*.txt"):
+        shutil.copy(path, os.path.splitext(path)[0] + ".json")
+    row = scan_json_objects(spark, f"{scratch}/good", LOG_JSON).first()
+    assert (row.ts, row.song, row.page) == (12, "É\n", None)
+    for name in ("fraction", "array", "cut"):
+        with pytest.raises(Exception):
+            scan_json_objects(spark, f"{scratch}/{name}", LOG_JSON).collect()

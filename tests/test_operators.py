@@ -235,3 +235,44 @@ def test_previous_and_segment_starts_match_scan(spark):
                 start = ts
             expect[s] = (mine[i - 1][1] if i else None, start)
     assert got == expect
+
+
+def test_components_of_a_long_shuffled_chain_take_few_rounds(spark):
+    import random
+
+    from playmart.operators.graph import connected_components
+
+    ids = list(range(2000))
+    random.Random(1).shuffle(ids)
+    edges = spark.createDataFrame(list(zip(ids, ids[1:])), "src long, dst long")
+    rounds = []
+    labels = connected_components(spark.range(2001), edges, on_round=rounds.append)
+    assert {(r.label, r["count"]) for r in labels.groupBy("label").count().collect()} == {(0, 2000), (2000, 1)}
+    assert len(rounds) <= 15
+
+
+def test_repeat_rows_spreads_the_copies_of_one_row(spark):
+    from pyspark.sql import functions as F
+
+    from playmart.plans.lake import repeat_rows
+
+    df = spark.createDataFrame([(1, 12_345), (2, 1)], "id long, n long")
+    out = repeat_rows(df, "n", block=10, rows_per_task=2_000)
+    assert {(r.id, r["count"]) for r in out.groupBy("id").count().collect()} == {(1, 12_345), (2, 1)}
+    tasks = [r["count"] for r in out.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(tasks) >= 6 and max(tasks) <= 2 * sum(tasks) / len(tasks)
+
+
+def test_numbers_must_be_numbers_to_the_end(spark):
+    import pytest
+    from pyspark.sql import functions as F
+    from pyspark.sql import types as T
+
+    from playmart.functions.text import coerce, is_whole_number, simple_lower
+
+    one = lambda text: spark.createDataFrame([(text,)], "c string")
+    assert one(" 1.5 ").select(coerce(F.col("c"), "c", T.DoubleType())).first()[0] == 1.5
+    with pytest.raises(Exception, match="cannot convert"):
+        one("1.5d").select(coerce(F.col("c"), "c", T.DoubleType())).collect()
+    assert not one("123\n").select(is_whole_number(F.col("c"))).first()[0]
+    assert one("ΟΔΟΣ İX").select(simple_lower(F.col("c"))).first()[0] == "οδοσ ix"
