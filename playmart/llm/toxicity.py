@@ -20,6 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playmart.llm.common import stored
 from playmart.llm.training import labelled_sample, sigmoid
 
 #: Terms that name a group, in sets whose members can stand for each other.
@@ -139,16 +140,32 @@ def fit(texts: list[np.ndarray], toxic: np.ndarray, penalty: float = 10.0, ridge
     return WordModel(words, w[:-1], float(w[-1]))
 
 
-def learn_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 15_000, **options) -> WordModel:
-    """Fit on at most about ``sample_rows`` labelled documents (their words only reach the driver)."""
+def learn_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 15_000, most_words: int = 512, least_texts: int = 3, **options) -> WordModel:
+    """Fit on at most about ``sample_rows`` labelled documents.
+
+    Spark counts the words and picks the telling ones; of each document only
+    those and its identity terms reach the driver.
+    """
 
     @F.pandas_udf("array<long>")
     def numbers(texts: pd.Series) -> pd.Series:
         return texts.map(lambda t: word_numbers(t).astype(np.int64))
 
-    rows = labelled_sample(docs, labels, "toxic", sample_rows).select("doc_id", "label", numbers("text").alias("words")).toPandas()
+    sample = stored(
+        labelled_sample(docs, labels, "toxic", sample_rows).select("doc_id", "label", numbers("text").alias("words")), "toxicity-sample"
+    )
+    share = sample.agg(F.avg("label")).first()[0] or 0.0
+    part = lambda seen, chance: F.when(seen > 0, seen * F.log(seen / (F.col("n") * chance))).otherwise(0.0)
+    telling = (
+        sample.select("label", F.explode("words").alias("word"))
+        .groupBy("word").agg(F.count("*").alias("n"), F.sum("label").alias("k")).where(F.col("n") >= least_texts)
+        .orderBy((part(F.col("k"), share) + part(F.col("n") - F.col("k"), 1 - share)).desc(), "word").limit(most_words)
+    ) if 0 < share < 1 else sample.select(F.explode("words").alias("word")).limit(0)
+    chosen = sorted({r["word"] for r in telling.select("word").collect()} | swaps().keys())
+    rows = sample.withColumn("words", F.array_intersect("words", F.lit(chosen).cast("array<bigint>"))).toPandas()
     rows = rows.sort_values("doc_id", kind="stable")
-    return fit([np.asarray(w, np.uint32) for w in rows["words"]], rows["label"].to_numpy() > 0, **options)
+    texts = [np.asarray(words, np.uint32) for words in rows["words"]]
+    return fit(texts, rows["label"].to_numpy() > 0, most_words=most_words, least_texts=least_texts, **options)
 
 
 def toxicity(text: Column, model: WordModel) -> Column:
