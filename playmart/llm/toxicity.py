@@ -103,7 +103,7 @@ def swaps() -> dict[int, list[Counter]]:
     return found
 
 
-def fit(texts: list[np.ndarray], toxic: np.ndarray, penalty: float = 10.0, ridge: float = 0.05, most_words: int = 512, least_texts: int = 3) -> WordModel:
+def fit(texts: list[np.ndarray], toxic: np.ndarray, penalty: float = 10.0, ridge: float = 0.02, most_words: int = 128, least_texts: int = 3) -> WordModel:
     """Fit the weights by Newton steps on the word numbers of labelled texts.
 
     ``penalty`` weighs the squared score changes under counterfactual swaps.
@@ -140,7 +140,7 @@ def fit(texts: list[np.ndarray], toxic: np.ndarray, penalty: float = 10.0, ridge
     return WordModel(words, w[:-1], float(w[-1]))
 
 
-def learn_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 15_000, most_words: int = 512, least_texts: int = 3, **options) -> WordModel:
+def learn_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 15_000, most_words: int = 128, least_texts: int = 3, **options) -> WordModel:
     """Fit on at most about ``sample_rows`` labelled documents.
 
     Spark counts the words and picks the telling ones; of each document only
