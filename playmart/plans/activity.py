@@ -350,6 +350,23 @@ def artist_retention_from(log: DataFrame) -> DataFrame:
     ).withColumn("retention", F.col("returning") / F.col("listeners"))
 
 
+def artist_payouts_from(log: DataFrame, fee: float = 1.0) -> DataFrame:
+    """Per UTC month and artist: what the artist earns if each paying listener's
+    ``fee`` is divided in proportion to the listener's own plays of the month."""
+    paid = _plays(log).where(
+        (F.col("level") == F.lit("paid")) & nonempty_user() & F.col("artist").isNotNull() & F.col("ts").isNotNull()
+    )
+    per_artist = paid.groupBy(F.date_format(utc_date("ts"), "yyyy-MM").alias("month"), "userId", "artist").agg(
+        F.count(F.lit(1)).alias("plays")
+    )
+    per_listener = per_artist.groupBy("month", "userId").agg(F.sum("plays").alias("_all"))
+    return per_artist.join(per_listener, ["month", "userId"]).groupBy("month", "artist").agg(
+        F.sum("plays").alias("plays"),
+        F.count(F.lit(1)).alias("listeners"),
+        F.sum(F.lit(float(fee)) * F.col("plays") / F.col("_all")).alias("payout"),
+    )
+
+
 # ---- jobs -------------------------------------------------------------------
 
 def _log(spark, root):
@@ -454,3 +471,8 @@ def session_gaps(spark: SparkSession, root: str, gap_minutes: int = 30) -> DataF
 def artist_retention(spark: SparkSession, root: str) -> DataFrame:
     """Per artist: listeners and how many came back to the artist in a later week."""
     return artist_retention_from(_log(spark, root))
+
+
+def artist_payouts(spark: SparkSession, root: str, fee: float = 1.0) -> DataFrame:
+    """Each artist's monthly share of the fees of the paying listeners who played it."""
+    return artist_payouts_from(_log(spark, root), fee)

@@ -31,8 +31,11 @@ def load_manifest(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "load_manifest")
 
 
+def song_loads(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "song_loads")
+
+
 def user_number(col: str = "userId") -> Column:
     """The listener id as a whole number; empty text is NULL, other text that
     is not a number fails the job."""
     return coerce(F.col(col), col, T.LongType(), empty_as_null=True)
-

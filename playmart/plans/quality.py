@@ -2,36 +2,42 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from playmart.functions.text import simple_lower
 from playmart.functions.time import utc_date
 from playmart.operators.checks import load_counts as _load_counts
-from playmart.operators.filters import filter_plays
+from playmart.operators.filters import filter_plays, nonempty_user
 from playmart.operators.graph import connected_components, group_edges
-from playmart.plans import incremental, inputs
+from playmart.operators.matching import match_plays_left
+from playmart.plans import incremental, inputs, lake, warehouse
 from playmart.schemas import LOG_EVENT_COLUMNS
 
 
 def log_profile_from(log: DataFrame) -> DataFrame:
     """Per column: rows, NULLs, empty strings and exact distinct values.
 
-    All columns are profiled in one aggregation; the one-row result is
-    unpivoted into one row per column.
+    Each column is scanned alone and counted by value first, so a common value
+    is combined before the shuffle and no row is copied once per column.
     """
-    aggs, names = [], []
-    for i, f in enumerate(log.schema.fields):
-        c = F.col(f.name)
-        empties = F.count_if(c == F.lit("")) if isinstance(f.dataType, T.StringType) else F.lit(0).cast("long")
-        aggs += [F.count_if(c.isNull()).alias(f"n{i}"), empties.alias(f"e{i}"), F.count_distinct(c).alias(f"d{i}")]
-        names.append(f.name)
-    profiled = log.agg(F.count(F.lit(1)).alias("rows"), *aggs)
-    stack = ", ".join(f"'{n}', n{i}, e{i}, d{i}" for i, n in enumerate(names))
-    return profiled.select(
-        F.expr(f"stack({len(names)}, {stack}) as (column_name, nulls, empties, distinct_values)"), "rows"
-    ).select("column_name", "rows", "nulls", "empties", "distinct_values")
+
+    def profile(name: str) -> DataFrame:
+        by_value = log.groupBy(F.col(name).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+        rows = lambda condition: F.coalesce(F.sum(F.when(condition, F.col("n"))), F.lit(0)).cast("long")
+        text = isinstance(log.schema[name].dataType, T.StringType)
+        return by_value.agg(
+            F.lit(name).alias("column_name"),
+            rows(F.lit(True)).alias("rows"),
+            rows(F.col("value").isNull()).alias("nulls"),
+            rows(F.col("value") == "" if text else F.lit(False)).alias("empties"),
+            F.count("value").alias("distinct_values"),
+        )
+
+    return reduce(DataFrame.unionByName, map(profile, log.columns))
 
 
 def replayed_events_from(log: DataFrame) -> DataFrame:
@@ -167,6 +173,48 @@ def repair_song_matches_from(log: DataFrame, records: DataFrame, tolerance: floa
     return best.select("ingest_seq", "_b.song_id", "_b.artist_id", "_b.gap")
 
 
+def star_reconciliation_from(log: DataFrame, records: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Per session: its plays, and its rows in the fact of each star.
+
+    The facts are counted before they are built: no ids are given, and the
+    lake's repeated rows are summed instead of being expanded.
+    """
+    session = F.col("sessionId").alias("session_id")
+    listener = F.coalesce(nonempty_user(), F.lit(False))
+    plays = match_plays_left(filter_plays(log), catalogue).groupBy(session).agg(
+        F.count(F.lit(1)).alias("plays"),
+        F.count_if(listener).alias("incremental_rows"),
+        F.count_if(listener & F.col("song_id").isNotNull()).alias("matched_rows"),
+    )
+    warehouse_rows = warehouse.matched_plays_from(
+        warehouse.staged_events_from(log), warehouse.staged_songs_from(records)
+    ).groupBy("session_id").agg(F.count(F.lit(1)).alias("warehouse_rows"))
+    lake_rows = lake.matched_plays_from(
+        log, lake.lake_songs_from(records), lake.lake_artists_from(records), lake.lake_time_from(log)
+    ).groupBy("session_id").agg(F.sum("copies").alias("lake_rows"))
+    return (
+        plays.join(warehouse_rows, "session_id", "left").join(lake_rows, "session_id", "left")
+        .fillna(0, ["warehouse_rows", "lake_rows"])
+    )
+
+
+def catalogue_growth_from(loads: DataFrame, records: DataFrame) -> DataFrame:
+    """Per load run: its files, the song and artist ids no earlier run had, and
+    how many ids are known after it."""
+    first_load = loads.groupBy("source_file").agg(F.min("loaded_at").alias("loaded_at"))
+    loaded = records.select("source_file", "song_id", "artist_id").join(first_load, "source_file")
+    out = loads.groupBy("loaded_at").agg(F.count_distinct("source_file").alias("files"))
+    for key, new in (("song_id", "new_songs"), ("artist_id", "new_artists")):
+        first_seen = loaded.where(F.col(key).isNotNull()).groupBy(key).agg(F.min("loaded_at").alias("loaded_at"))
+        out = out.join(first_seen.groupBy("loaded_at").agg(F.count(F.lit(1)).alias(new)), "loaded_at", "left")
+    # One row per load run, so a single running sum is enough.
+    so_far = Window.orderBy("loaded_at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return out.fillna(0, ["new_songs", "new_artists"]).select(
+        "loaded_at", "files", "new_songs", "new_artists",
+        F.sum("new_songs").over(so_far).alias("songs"), F.sum("new_artists").over(so_far).alias("artists"),
+    )
+
+
 # ---- jobs -------------------------------------------------------------------
 
 def log_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -254,3 +302,15 @@ def load_counts(spark: SparkSession, root: str) -> DataFrame:
             ),
         },
     )
+
+
+def star_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of the incremental, warehouse and lake facts per session, beside its plays."""
+    return star_reconciliation_from(
+        inputs.listen_log(spark, root), inputs.song_records(spark, root), incremental.song_catalogue(spark, root)
+    )
+
+
+def catalogue_growth(spark: SparkSession, root: str) -> DataFrame:
+    """Songs and artists that each load run of song files brought first."""
+    return catalogue_growth_from(inputs.song_loads(spark, root), inputs.song_records(spark, root))

@@ -107,7 +107,8 @@ def warehouse_time_from(staged_events: DataFrame) -> DataFrame:
     )
 
 
-def warehouse_songplays_from(staged_events: DataFrame, staged_songs: DataFrame, first_id: int = 0) -> DataFrame:
+def matched_plays_from(staged_events: DataFrame, staged_songs: DataFrame) -> DataFrame:
+    """The fact's rows before they are numbered."""
     plays = filter_plays(staged_events)
     # Repeated records and plays add nothing to a distinct fact; joined as they
     # are, they would multiply each other.
@@ -116,10 +117,14 @@ def warehouse_songplays_from(staged_events: DataFrame, staged_songs: DataFrame,
     ).distinct()
     songs = staged_songs.select("artist_name", "title", "duration", "song_id", "artist_id").distinct()
     matched = match_plays_strict(plays, songs)
-    facts = matched.select(
+    return matched.select(
         epoch_ms_to_second("ts").alias("start_time"),
         "user_id", "level", "song_id", "artist_id", "session_id", "location", "user_agent",
     ).distinct()
+
+
+def warehouse_songplays_from(staged_events: DataFrame, staged_songs: DataFrame, first_id: int = 0) -> DataFrame:
+    facts = matched_plays_from(staged_events, staged_songs)
     return offset_ids(facts, "songplay_id", first_id - 1).select("songplay_id", *FACT_COLUMNS)
 
 

@@ -83,6 +83,7 @@ PRIOR_ARTISTS = _schema(
     "artist_id STRING, name STRING, location STRING, latitude DOUBLE, longitude DOUBLE"
 )
 LOAD_MANIFEST = _schema("source_file STRING, status STRING, loaded_at TIMESTAMP")
+SONG_LOADS = _schema("load_seq BIGINT, source_file STRING, loaded_at TIMESTAMP")
 
 #: Schema of each named input table.
 INPUT_SCHEMAS = {
@@ -93,6 +94,7 @@ INPUT_SCHEMAS = {
     "prior_songs": PRIOR_SONGS,
     "prior_artists": PRIOR_ARTISTS,
     "load_manifest": LOAD_MANIFEST,
+    "song_loads": SONG_LOADS,
 }
 
 #: Raw JSON field types of a song file, as the song loader reads them.

@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = [
     "song_records", "listen_log", "event_csv_rows", "prior_users", "prior_songs",
-    "prior_artists", "load_manifest",
+    "prior_artists", "load_manifest", "song_loads",
 ]
 
 
