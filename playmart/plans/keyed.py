@@ -62,10 +62,13 @@ def write_extract(rows: DataFrame, path: str) -> str:
 
 
 def read_extract(spark: SparkSession, path: str) -> DataFrame:
-    """The extract as text fields, with ``_order`` restored from part-file
-    name and line position (files with quoted line breaks are read whole, by
-    one task each, so the per-task counter follows the lines)."""
-    return _in_file_order(scan_csv_dir(spark, path, EVENT_EXTRACT))
+    """The extract as text fields, with ``_order`` restored from the numbers in
+    the part-file names and the line position (files with quoted line breaks are
+    read whole, by one task each, so the per-task counter follows the lines)."""
+    number = lambda pattern: F.regexp_extract(F.col("_metadata.file_name"), pattern, 1).cast("long")
+    return scan_csv_dir(spark, path, EVENT_EXTRACT).withColumn("_order", F.struct(
+        number(r"^part-(\d+)").alias("part"), number(r"-c(\d+)\.").alias("file"), F.monotonically_increasing_id().alias("line")
+    ))
 
 
 def _in_file_order(df: DataFrame) -> DataFrame:

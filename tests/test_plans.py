@@ -40,20 +40,17 @@ def test_narrow_report_reads_few_columns(spark):
 def test_keyed_lookup_prunes_buckets(spark):
     from playmart.session import fresh_path
 
-    spark.conf.set("spark.sql.sources.bucketing.autoBucketedScan.enabled", "false")
-    try:
-        folder = tables_dir("sf0.01")
-        base = fresh_path(spark, "keyed")
-        extract = keyed.read_extract(spark, keyed.write_extract(
-            keyed.extract_rows_from(keyed.inputs.csv_rows(spark, folder)), f"{base}/extract"))
-        table = keyed.store_lookup(keyed.keyed_user_sessions_from(extract), "user_session", base)
-        df = keyed.clustered_read(spark, table, {"user_id": 7})
-        text = df._jdf.queryExecution().executedPlan().toString()
-        assert "SelectedBucketsCount: 1 out of" in text
-        items = [(r.session_id, r.item_in_session) for r in df.collect()]
-        assert items == sorted(items)
-    finally:
-        spark.conf.unset("spark.sql.sources.bucketing.autoBucketedScan.enabled")
+    folder = tables_dir("sf0.01")
+    base = fresh_path(spark, "keyed")
+    extract = keyed.read_extract(spark, keyed.write_extract(
+        keyed.extract_rows_from(keyed.inputs.csv_rows(spark, folder)), f"{base}/extract"))
+    table = keyed.store_lookup(keyed.keyed_user_sessions_from(extract), "user_session", base)
+
+    # Spark gives several small files to a scan task, so one bucket means one task.
+    assert spark.table(table).rdd.getNumPartitions() > 1
+    assert spark.table(table).where("user_id = 7").rdd.getNumPartitions() == 1
+    items = [(r.session_id, r.item_in_session) for r in keyed.clustered_read(spark, table, {"user_id": 7}).collect()]
+    assert items and items == sorted(items)
 
 
 def test_reset_tables_is_idempotent(spark, scratch):

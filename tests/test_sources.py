@@ -81,3 +81,15 @@ def test_table_set_publishes_all_or_nothing(spark, scratch):
     v2 = store.publish({"a": spark.range(5), "b": spark.range(1)})
     assert v2 > v1 and store.current() == v2 and store.read("a").count() == 5
     assert store.read("a", v1).count() == 3
+
+
+def test_extract_order_survives_many_files_per_task(spark, scratch):
+    from playmart.plans.keyed import read_extract
+    from playmart.schemas import EVENT_EXTRACT
+
+    # made-up rows; over 1,000 files in one task, so that file names sort out of order
+    rows = [(str(i),) + ("x",) * (len(EVENT_EXTRACT) - 1) for i in range(1005)]
+    df = spark.createDataFrame(rows, EVENT_EXTRACT).coalesce(1)
+    write_quoted_csv(df, f"{scratch}/extract", max_records_per_file=1)
+    got = [r[0] for r in read_extract(spark, f"{scratch}/extract").orderBy("_order").select("artist").collect()]
+    assert got == [r[0] for r in rows]
