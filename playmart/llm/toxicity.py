@@ -37,7 +37,7 @@ IDENTITY_TERMS = (
 )
 
 #: Characters of the stems that count besides whole words.
-STEMS = (5, 7)
+STEMS = (4, 6)
 
 LETTERS = re.compile(r"[^\W\d_]+")
 
