@@ -28,6 +28,7 @@ from playmart.operators.runs import run_starts
 from playmart.operators.sequence import carry_forward_start, with_next, with_previous
 from playmart.plans import inputs
 from playmart.schemas import LOG_EVENT_COLUMNS
+from playmart.session import ensure_checkpoint_dir
 
 
 def _listeners(col: str = "userId"):
@@ -239,16 +240,14 @@ def plays_by_state_from(log: DataFrame) -> DataFrame:
 def co_played_songs_from(log: DataFrame, k: int = 100) -> DataFrame:
     """Top-k song pairs by the number of sessions holding both, ties kept.
 
-    A pair is in at most as many sessions as its rarer song, so only songs in
-    at least ``t`` sessions can form a pair with ``t`` or more sessions.  The
-    pairs of such songs are counted for a first ``t``; when the k-th best
-    count reaches ``t`` the answer is exact, otherwise ``t`` is lowered (down
-    to 1, which counts every pair).  Rare songs -- most of a long-tailed
-    catalogue -- never form pairs, so sessions are not expanded into all
-    their pairs.
+    A pair is in at most as many sessions as its rarer song, so all pairs in
+    ``t`` or more sessions are found among the songs in at least ``t``.  If
+    there are ``k`` such pairs the answer is exact; otherwise ``t`` is lowered
+    (down to 1, which counts every pair).  Rare songs -- most of a long-tailed
+    catalogue -- never form pairs, and rare pairs are dropped before ranking.
     """
-    sets = filter_plays(log).where(F.col("song").isNotNull()).select("sessionId", "song").distinct()
-    sets = sets.checkpoint(eager=True) if log.sparkSession.sparkContext.getCheckpointDir() else sets.cache()
+    ensure_checkpoint_dir(log.sparkSession)
+    sets = filter_plays(log).where(F.col("song").isNotNull()).select("sessionId", "song").distinct().checkpoint(eager=True)
     spread = sets.groupBy("song").agg(F.count(F.lit(1)).alias("n"))
     probe = max(2, math.isqrt(2 * k) + 2)
     top_n = [r["n"] for r in spread.orderBy(F.col("n").desc()).limit(probe).collect()]
@@ -265,15 +264,12 @@ def co_played_songs_from(log: DataFrame, k: int = 100) -> DataFrame:
             .where(F.col("song_a") < F.col("song_b"))
             .groupBy("song_a", "song_b")
             .agg(F.count(F.lit(1)).alias("sessions"))
+            .where(F.col("sessions") >= t)
         )
         top = top_k_with_ties(pairs, k, "sessions")
-        if t == 1:
-            break
-        edge = top.agg(F.min("sessions").alias("m"), F.count(F.lit(1)).alias("c")).first()
-        if edge["c"] >= k and edge["m"] is not None and edge["m"] >= t:
-            break
+        if t == 1 or top.count() >= k:
+            return top.select("song_a", "song_b", "sessions", "rank")
         t = max(1, t // 2)
-    return top.select("song_a", "song_b", "sessions", "rank")
 
 
 def skipped_plays_from(log: DataFrame, fraction: float = 0.5, min_plays: int = 1) -> DataFrame:
