@@ -13,7 +13,8 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -34,6 +35,10 @@ HINT = re.compile(r"[0-9@]")
 MENTION = re.compile(r"[+(]?[0-9][0-9 ().-]*[0-9]|[^\s@]+@[^\s@]+")
 WORD = re.compile(r"\w+")
 
+#: Weight of different labels for two mentions with one key, against equal ones.
+#: Eight last digits, or a mailbox, are hardly ever the same by chance.
+CHANCE = 1e-6
+
 
 def digits(text: str) -> str:
     return "".join(c for c in text if "0" <= c <= "9")
@@ -78,7 +83,8 @@ def base_spans(text: str) -> list[Span]:
 @dataclass(frozen=True)
 class Mention:
     """A number or address: its place, features, what links it, and its label
-    (0 none, else 1 + place in ``KINDS``) if a pattern found it."""
+    (0 none, else 1 + place in ``KINDS``) if a pattern found it.  ``repeats`` is
+    true if no pattern found it, but one found another mention with its key."""
 
     start: int
     end: int
@@ -86,6 +92,7 @@ class Mention:
     before: str
     key: str
     label: int
+    repeats: bool = False
 
 
 def mentions(text: str, base: list[Span]) -> list[Mention]:
@@ -112,33 +119,39 @@ def mentions(text: str, base: list[Span]) -> list[Mention]:
             shape, key = f"{len(number)} {dots} {plus} {12 <= len(number) <= 19 and luhn(number)}", number[-8:]
         words = WORD.findall(text, max(0, start - 24), start)
         out.append(Mention(start, end, shape, words[-1].lower() if words else "", key, 1 + KINDS.index(owner.kind) if owner else 0))
-    return out
+    known = {m.key for m in out if m.label}
+    return [replace(m, repeats=True) if not m.label and m.key in known else m for m in out]
 
 
 def links(batch: list[list[Mention]]) -> tuple[np.ndarray, np.ndarray]:
     """Chain and skip links as rows (first, second) over the batch's mentions.
 
-    A mention has one link to the next in the text and one to the next with its
-    key, so links grow with mentions, not with their pairs.
+    A mention has one link to the next in the text.  Another leads to a mention
+    with its key that a pattern found, or else to the one before it with that
+    key.  So links grow with mentions, not with their pairs, and what was found
+    reaches each of its repeats directly.
     """
     chain, skip, n = [], [], 0
     for found in batch:
+        known = {m.key: i for i, m in enumerate(found, n) if m.label}
         last: dict[str, int] = {}
         for i, mention in enumerate(found, n):
             if i > n:
                 chain.append((i - 1, i))
-            if mention.key in last:
-                skip.append((last[mention.key], i))
+            other = known.get(mention.key, last.get(mention.key, i))
+            if other != i:
+                skip.append((other, i))
             last[mention.key] = i
         n += len(found)
     return np.array(chain, np.int64).reshape(-1, 2), np.array(skip, np.int64).reshape(-1, 2)
 
 
 class Field:
-    """Potentials of the random field, each estimated from labelled counts.
+    """Potentials of the random field.
 
-    ``counts`` has (part, a, b) -> n with the parts shape and before (feature,
-    label), and chain and skip (label, label).
+    ``counts``, from which all but those of shared keys are estimated, has
+    (part, a, b) -> n with the parts shape and before (feature, label), and
+    chain (label, label).
     """
 
     def __init__(self, counts: dict[tuple[str, str, str], int]):
@@ -151,22 +164,21 @@ class Field:
                 if part == "shape":
                     labels[int(b)] += n
         self.prior = labels / labels.sum()
-        self.pairs = {}
-        for part, free_pairs, same in (("chain", 5.0, 0.0), ("skip", 0.5, 5.0)):
-            seen = free_pairs * np.outer(self.prior, self.prior) + same * np.diag(self.prior)
-            for (name, a, b), n in counts.items():
-                # A mention the patterns missed says nothing about its twin.
-                if name == part and (part == "chain" or (a == "0") == (b == "0")):
-                    seen[int(a), int(b)] += n / 2
-                    seen[int(b), int(a)] += n / 2
-            seen /= seen.sum()
-            own = seen.sum(axis=1)
-            self.pairs[part] = seen / np.outer(own, own)
+        chain = 5 * np.outer(self.prior, self.prior)
+        for (part, a, b), n in counts.items():
+            if part == "chain":
+                chain[int(a), int(b)] += n / 2
+                chain[int(b), int(a)] += n / 2
+        chain /= chain.sum()
+        own = chain.sum(axis=1)
+        self.pairs = {"chain": chain / np.outer(own, own), "skip": np.where(np.eye(size, dtype=bool), 1.0, CHANCE)}
 
     def node(self, mention: Mention) -> np.ndarray:
         """Label potentials of a mention by itself."""
         if mention.label:
             return np.eye(len(self.prior))[mention.label] + 1e-12
+        if mention.repeats:  # its links decide
+            return np.ones(len(self.prior))
         by_shape = self.features.get(("shape", mention.shape), 0) + 2 * self.prior
         by_word = self.features.get(("before", mention.before), 0) + 20 * self.prior
         return by_shape / by_shape.sum() * (by_word / by_word.sum() / self.prior) ** 0.25
@@ -205,8 +217,23 @@ class Field:
         return belief / belief.sum(axis=1, keepdims=True)
 
 
+def evidence(found: list[Mention]) -> Counter:
+    """Counts of a document's features and neighbours, labelled by the patterns.
+
+    Repeats of what the patterns found are left out: the patterns missed them,
+    which does not make them examples of other numbers.
+    """
+    seen: Counter = Counter()
+    for m in found:
+        if not m.repeats:
+            seen["shape", m.shape, str(m.label)] += 1
+            seen["before", m.before, str(m.label)] += 1
+    seen.update(("chain", str(a.label), str(b.label)) for a, b in pairwise(found) if not (a.repeats or b.repeats))
+    return seen
+
+
 def learn_field(docs: DataFrame, sample_rows: int = 20_000) -> Field:
-    """Count features and links, labelled by the patterns, in about ``sample_rows``
+    """Count features and neighbours, labelled by the patterns, in about ``sample_rows``
     documents chosen by a hash of doc_id; only the counts reach the driver."""
     share = min(1.0, sample_rows / max(1, docs.count()))
 
@@ -215,12 +242,7 @@ def learn_field(docs: DataFrame, sample_rows: int = 20_000) -> Field:
             seen: Counter = Counter()
             for text in batch["text"]:
                 if text and HINT.search(text):
-                    found = mentions(text, base_spans(text))
-                    for m in found:
-                        seen["shape", m.shape, str(m.label)] += 1
-                        seen["before", m.before, str(m.label)] += 1
-                    for part, ends in zip(("chain", "skip"), links([found])):
-                        seen.update((part, str(found[a].label), str(found[b].label)) for a, b in ends)
+                    seen.update(evidence(mentions(text, base_spans(text))))
             yield pd.DataFrame([(*k, n) for k, n in seen.items()], columns=["part", "a", "b", "n"])
 
     place = F.pmod(F.xxhash64("doc_id", F.lit("mentions")), F.lit(1_000_000_000))

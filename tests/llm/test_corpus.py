@@ -181,6 +181,20 @@ def test_personal_data(spark):
     assert got[2].spans == "" == got[3].spans == got[None].spans
 
 
+def test_repeats_of_a_phone_number_are_found_in_a_large_corpus(spark):
+    # Invented numbers.
+    rows = []
+    for i in range(4000):
+        number = f"{2025550000 + 7919 * i}"
+        if i % 4:
+            rows.append((i, f"Order {number} follows order {number[::-1]}"))
+        else:
+            rows.append((i, f"Call +1{number} today" + f", or {number} later" * (1 + i % 3)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r.spans for r in personal_data.find_personal_data(docs).select("doc_id", *span_columns(personal_data.KINDS)).collect()}
+    assert all(got[i].count("phone") == (0 if i % 4 else 2 + i % 3) for i in got)
+
+
 def test_secrets(spark):
     # Random strings made up for the test.
     rng = random.Random(4)
