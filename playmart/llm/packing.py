@@ -47,12 +47,20 @@ def _byte_of_character() -> dict[str, int]:
 
 
 class Words(dict):
-    """Token ids, as little-endian 32-bit numbers, of each word with a space before it."""
+    """Token ids, as little-endian 32-bit numbers, of each word with a space before it.
+
+    ``added`` has those of the vocabulary's added tokens, which stand for their
+    whole text wherever it occurs; ``added_token`` finds them, longest first.
+    """
 
     def __init__(self, vocabulary: str):
         with open(vocabulary, encoding="utf-8") as file:
             model = json.load(file)
+        if any(t[rule] for t in model["added_tokens"] for rule in ("single_word", "lstrip", "rstrip")):
+            raise ValueError("added tokens that depend on the text around them are not supported")
         special = {t["id"] for t in model["added_tokens"]}
+        self.added = {t["content"]: t["id"].to_bytes(4, "little") for t in model["added_tokens"]}
+        self.added_token = re.compile("(%s)" % ("|".join(map(re.escape, sorted(self.added, key=len, reverse=True))) or "(?!)"))
         to_byte = _byte_of_character()
         ranks = {bytes(to_byte[c] for c in word): i for word, i in model["model"]["vocab"].items() if i not in special}
         self.encoding = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
@@ -76,13 +84,19 @@ def words(vocabulary: str) -> Words:
 
 
 def token_bytes(text: str | None, table: Words) -> bytes:
-    """The tokens of a whole text, then the end token, as 32-bit numbers.
+    """The tokens of a whole text, then the end token, as 32-bit numbers."""
+    parts = table.added_token.split(text or "")
+    return b"".join(table.added[p] if i % 2 else plain_bytes(p, table) for i, p in enumerate(parts)) + END
+
+
+def plain_bytes(text: str, table: Words) -> bytes:
+    """The tokens of a text without added tokens, as 32-bit numbers.
 
     A single space between other characters starts a new word, whose tokens do
     not depend on its neighbours; stretches with other white space around
     spaces are tokenised as they are.
     """
-    text, out, at = text or "", [], 0
+    out, at = [], 0
     while at < len(text):
         cut = WORD_START.search(text, at + STRETCH) if len(text) - at > STRETCH else None
         end = cut.start() if cut else len(text)
@@ -96,7 +110,7 @@ def token_bytes(text: str | None, table: Words) -> bytes:
         except ValueError:
             out.append(table.encode(part))
         at = end
-    return b"".join(out) + END
+    return b"".join(out)
 
 
 WORD_START = re.compile(r"(?<=\S) (?=\S)")

@@ -29,6 +29,7 @@ def made_up_rows():
         text = "\n".join(sentence(rng.randint(1, 40)) for _ in range(rng.randint(1, 6)))
         texts += [text, text, text.replace(" ", "  ").upper() if rng.random() < 0.5 else text + " more", text + "\nAll rights  reserved "]
     texts += [sentence(3000), "ha " * 500, "same line here\n" * 30, "all rights  reserved"]
+    texts += ["one <|endoftext|> two<|endoftext|><|endoftext|>\n three <|endoftext", "<|endoftext|>"]
     return [(i * 3, t, "en", (None, "b", "a", "ä", "B")[i % 5], len(t or ""), i, "x", -1) for i, t in enumerate(texts)]
 
 
@@ -212,7 +213,6 @@ def test_packing_is_a_gapless_round_trip(docs, rows):
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     ids = {r[0]: np.array([*tokenizer.encode(r[1] or "", add_special_tokens=False).ids, 1], "<u4") for r in rows}
     pieces, sequences = defaultdict(list), defaultdict(list)
     for p in packing.pack_documents(docs, path, context=256).collect():
