@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.llm.common import sized, stored
+from playmart.llm.common import join_documents, sized, stored, text_key
 from playmart.operators.graph import component_links
 
 #: Shingles hashed at a time, which bounds the memory a very long text needs.
@@ -157,6 +157,16 @@ def linked_fingerprints(distinct: DataFrame, distance: int = 3, leaf_rows: int =
     return pairs.groupBy("tree", "leaf", "a", "b").applyInPandas(compare, "src long, dst long")
 
 
+def fingerprint_roots(prints: DataFrame, distance: int = 3) -> DataFrame:
+    """The group of each distinct fingerprint, named by a fingerprint in it (``root``),
+    and the smallest doc_id with that fingerprint (``first_id``)."""
+    distinct = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
+    links = component_links(linked_fingerprints(distinct, distance)).select(F.col("src").alias("fingerprint"), "dst")
+    return stored(
+        distinct.join(links, "fingerprint", "left").withColumn("root", F.coalesce("dst", "fingerprint")), "roots"
+    )
+
+
 def near_duplicate_groups(docs: DataFrame, shingle: int = 3, distance: int = 3) -> DataFrame:
     """Group the documents that chains of near-equal fingerprints connect.
 
@@ -168,21 +178,36 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 3, distance: int = 3)
     An empty table gives an empty result.
     """
     prints = stored(docs.select("doc_id", fingerprint_column(F.col("text"), shingle).alias("fingerprint")), "fingerprints")
-    distinct = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
-    links = component_links(linked_fingerprints(distinct, distance)).select(F.col("src").alias("fingerprint"), "dst")
-    rooted = stored(
-        distinct.join(links, "fingerprint", "left").withColumn("root", F.coalesce("dst", "fingerprint")), "roots"
-    )
+    rooted = fingerprint_roots(prints, distance)
     heads = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
     named = stored(rooted.join(heads, "root").select("fingerprint", "component_id"), "components")
     return prints.join(sized(named), "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def keep_one_per_group(docs: DataFrame, shingle: int = 3, distance: int = 3) -> DataFrame:
-    """The rows of ``docs`` that are the smallest doc_id of their group.
+    """One row of ``docs`` for each group of near-equal documents.
 
-    Rows that repeat a doc_id stay or go together; rows without one stay.
+    It is the row with the smallest doc_id; a row without one stays only if no
+    row of its group has one.  Among different texts with that doc_id, the
+    smallest hash decides; of rows that also repeat the text, any one stays.
     """
-    groups = near_duplicate_groups(docs, shingle, distance)
-    dropped = stored(groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct(), "near-copies")
-    return docs.join(sized(dropped), "doc_id", "left_anti").select(*docs.columns)
+    prints = stored(
+        docs.select("doc_id", text_key(F.col("text")).alias("text_key"), fingerprint_column(F.col("text"), shingle).alias("fingerprint")),
+        "fingerprints",
+    )
+    roots = fingerprint_roots(prints, distance).select("fingerprint", "root")
+    texts = stored(
+        prints.join(sized(roots), "fingerprint").groupBy("root", "doc_id", "text_key").agg(F.count("*").alias("n")), "group-texts"
+    )
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")
+    heads = stored(texts.groupBy("root").agg(F.min(order).alias("head"), F.sum("n").alias("rows")).where("rows > 1"), "group-heads")
+    # Texts that stay but occur in several rows go too, and come back once.
+    members = texts.join(sized(heads), "root").withColumn("stays", order == F.col("head")).where("not stays or n > 1")
+    dropped = stored(members.select("doc_id", "text_key", "stays"), "near-copies")
+    kept = join_documents(docs, sized(dropped.drop("stays")), "left_anti").select("row.*")
+    repeated = dropped.where("stays").drop("stays")
+    if repeated.isEmpty():
+        return kept
+    copies = join_documents(docs, sized(repeated), "left_semi")
+    once = copies.withColumns({"id": F.col("row.doc_id"), "key": text_key(F.col("row.text"))}).dropDuplicates(["id", "key"])
+    return kept.unionByName(once.select("row.*"))

@@ -60,6 +60,14 @@ def test_near_duplicates_equal_all_pairs(docs, rows):
     assert {r.doc_id for r in kept.collect()} == {c for _, c in got.values()}
 
 
+def test_each_group_of_near_duplicates_keeps_one_row(spark):
+    rng = random.Random(3)
+    a, b, c, d, e = (" ".join(str(rng.random()) for _ in range(50)) for _ in range(5))
+    rows = [(1, a), (2, a), (2, b), (3, c), (3, c), (None, c), (None, d), (None, d), (None, e), (4, None), (5, "")]
+    kept = near_duplicates.keep_one_per_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter(map(tuple, kept)) == Counter([(1, a), (2, b), (3, c), (None, d), (None, e), (4, None)])
+
+
 def test_tree_leaves_bring_every_close_pair_together(spark):
     rng = random.Random(3)
     prints = [rng.getrandbits(64) for _ in range(300)]
