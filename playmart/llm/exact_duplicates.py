@@ -2,10 +2,10 @@
 
 Every text has a 64-bit key.  The directory splits the key range by leading
 bits, and doubles until each bucket holds at most a set number of bytes.  The
-index's pages are written to the shared folder in key order, so each page file
-covers a key range that one owner task wrote and later reads.  Texts that share
-a key are chained: each is compared byte for byte with the head of the chain,
-and those that differ form the next chain.
+index's pages are written to the shared folder in key order, and texts are
+joined to them by key.  Texts that share a key are chained: each is compared
+byte for byte with the head of the chain, and those that differ form the next
+chain.
 """
 
 from __future__ import annotations
