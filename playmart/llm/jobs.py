@@ -8,16 +8,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.llm import (
+    alignment,
     exact_duplicates,
     mixing,
     near_duplicates,
     packing,
     personal_data,
+    phrases,
     quality_rules,
     quality_score,
     repeated_lines,
     secrets,
     toxicity,
+    whitening,
 )
 from playmart.llm.common import documents, held_out, labels
 from playmart.llm.spans import span_columns
@@ -95,5 +98,23 @@ def packed_sequences(spark: SparkSession, tables: str, vocabulary: str | None =
     return packing.pack_documents(documents(spark, tables), vocabulary or default_vocabulary())
 
 
-def default_vocabulary() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def default_vocabulary(file: str = "byte_bpe_50k.json") -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], file)
+
+
+def token_alignment(spark: SparkSession, tables: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentence-piece vocabulary line up in each document.
+
+    Reads byte_bpe_50k.json and piece_bpe_32k.model in the folder TOKENIZER_DIR.
+    """
+    return alignment.aligned_tokens(documents(spark, tables), default_vocabulary(), default_vocabulary("piece_bpe_32k.model"))
+
+
+def document_fingerprints(spark: SparkSession, tables: str) -> DataFrame:
+    """A fingerprint of each document that shows how much text two of them share."""
+    return phrases.compared_with_next(documents(spark, tables))
+
+
+def whitened_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """The embeddings' coordinates on 32 uncorrelated components of equal variance."""
+    return whitening.whitened(spark.read.parquet(f"{tables}/embeddings.parquet"))

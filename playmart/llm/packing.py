@@ -15,13 +15,14 @@ import json
 import re
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pandas as pd
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from tokenizers import Tokenizer
 
 #: How the vocabulary splits text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -32,6 +33,9 @@ END = (1).to_bytes(4, "little")
 #: Words a Python worker remembers the tokens of (some 150 MB).
 REMEMBERED = 600_000
 
+#: A run of white space that the fast splitter, which recurses, cannot take.
+LONG_GAP = re.compile(r"\s{20000}")
+
 #: Characters of a text that are split into words at a time.
 STRETCH = 1 << 20
 
@@ -64,9 +68,18 @@ class Words(dict):
         to_byte = _byte_of_character()
         ranks = {bytes(to_byte[c] for c in word): i for word, i in model["model"]["vocab"].items() if i not in special}
         self.encoding = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.vocabulary = vocabulary
 
     def encode(self, text: str) -> bytes:
-        return np.array(self.encoding.encode_ordinary(text), "<u4").tobytes()
+        ids = self.slow.encode(text, add_special_tokens=False).ids if LONG_GAP.search(text) else self.encoding.encode_ordinary(text)
+        return np.array(ids, "<u4").tobytes()
+
+    @cached_property
+    def slow(self) -> Tokenizer:
+        """Gives the same ids, for any text, in several times the time."""
+        tokenizer = Tokenizer.from_file(self.vocabulary)
+        tokenizer.encode_special_tokens = True
+        return tokenizer
 
     def __missing__(self, word: str) -> bytes:
         if not word or word[0].isspace() or word[-1].isspace():
