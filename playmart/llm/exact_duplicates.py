@@ -1,17 +1,21 @@
-"""Exact duplicates by an extendible-hash index kept on shared files.
-
-Every text has a 64-bit key.  The directory splits the key range by leading
-bits, and doubles until each bucket holds at most a set number of bytes.  The
-index's pages are written to the shared folder in key order, and texts are
-joined to them by key.  Texts that share a key are chained: each is compared
-byte for byte with the head of the chain, and those that differ form the next
-chain.
+"""Exact duplicates by an extendible-hash index.
+
+Every text has a 64-bit key.  A directory splits the key range by leading bits,
+and doubles until each bucket holds at most a set number of bytes.  Each bucket
+is owned by one task, which reads its texts in key order and chains those that
+share a key: a text is compared byte for byte with the chain's members, and joins
+the chain if it equals none.  A single key with too many bytes for a bucket gets
+overflow pages, each owned by a task of its own; their chains meet by the digests
+of their members.  The index's entries and pages are tables in the shared folder,
+so a lost task reads its bucket again.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Iterator
+from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +24,9 @@ from playmart.llm.common import SPACES, sized, stored
 #: Leading key bits that the directory can tell apart; its histogram has at most 2^16 rows.
 DIRECTORY_BITS = 16
 
+#: What a row takes besides its text, so that the copies of an empty text fill buckets too.
+ROW_BYTES = 100
+
 
 def normalised(text: Column) -> Column:
     """The text with each run of white space replaced by one space; NULL is empty."""
@@ -47,7 +54,52 @@ def directory_buckets(cells: dict[int, int], capacity: int, bits: int = DIRECTOR
     return buckets
 
 
-def exact_duplicate_groups(docs: DataFrame, capacity: int = 64 << 20) -> DataFrame:
+def index_pages(repeated: DataFrame, capacity: int) -> tuple[DataFrame, int]:
+    """Give each key of ``repeated`` (key, bytes) to an owner task.
+
+    Returns the table with ``owner``, the first task that owns the key, and
+    ``pages``, the number of tasks from there on that share it, and the number of
+    all tasks.  The driver sees a count per directory cell, and the keys too large
+    for a bucket, of which there are no more than tasks.
+    """
+    spark = repeated.sparkSession
+    repeated = repeated.withColumn("cell", F.shiftrightunsigned("key", 64 - DIRECTORY_BITS))
+    large = repeated.where(F.col("bytes") > capacity).select("key", F.ceil(F.col("bytes") / capacity).cast("int").alias("pages")).collect()
+    cells = repeated.where(F.col("bytes") <= capacity).groupBy("cell").agg(F.sum("bytes").alias("bytes")).collect()
+    buckets = directory_buckets({r["cell"]: r["bytes"] for r in cells}, capacity)
+    count = len(set(buckets.values()))
+    firsts = list(accumulate((r["pages"] for r in large), initial=count))
+    directory = spark.createDataFrame(sorted(buckets.items()), "cell long, bucket int")
+    overflow = spark.createDataFrame([(r["key"], first, r["pages"]) for r, first in zip(large, firsts)], "key long, first int, pages int")
+    pages = (
+        repeated.join(F.broadcast(directory), "cell", "left").join(F.broadcast(overflow), "key", "left")
+        .withColumns({"owner": F.coalesce("first", "bucket"), "pages": F.coalesce("pages", F.lit(1))})
+        .drop("cell", "bucket", "first", "bytes")
+    )
+    return pages, max(1, firsts[-1])
+
+
+def chained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Name the chain member that each text of a bucket equals, by its digest.
+
+    Rows come in key order.  Memory holds the different texts of one key, which
+    is hardly ever more than one.
+    """
+    last, chain = None, []
+    for batch in batches:
+        found = []
+        for key, text, digest in zip(*(batch.column(c).to_pylist() for c in ("key", "text", "text_sha256"))):
+            if key != last:
+                last, chain = key, []
+            member = next((name for other, name in chain if other == text), None)
+            if member is None:
+                chain.append((text, digest))
+            found.append(member or digest)
+        columns = [batch.column("doc_id"), batch.column("key"), pa.array(found, pa.string())]
+        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "key", "text_sha256"])
+
+
+def exact_duplicate_groups(docs: DataFrame, capacity: int = 16 << 20) -> DataFrame:
     """Find the documents whose texts are equal but for the amount of white space.
 
     Returns doc_id, keep_id (the smallest doc_id with that text, which stays),
@@ -56,63 +108,29 @@ def exact_duplicate_groups(docs: DataFrame, capacity: int = 64 << 20) -> DataFra
     all rows with the kept id count as kept; a row without doc_id is kept only
     if no row of its group has one.  An empty table gives an empty result.
 
-    Only texts whose key occurs more than once are moved and compared.  A key
-    with more than ``capacity`` bytes is compared in parts, each beside its own
-    copy of the chain's head, so a text with very many copies keeps no task busy
-    alone.
+    Only texts whose key occurs more than once are moved and compared, in tasks
+    of about ``capacity`` bytes.  The copies of one text may fill many tasks.
     """
-    spark = docs.sparkSession
     text = (
         docs.select("doc_id", normalised(F.col("text")).alias("text"))
         .withColumn("key", F.xxhash64("text"))
         .withColumn("text_sha256", F.sha2("text", 256))
     )
-    entries = stored(text.select("doc_id", "key", F.octet_length("text").alias("bytes"), "text_sha256"), "index-entries")
-    keys = entries.groupBy("key").agg(
-        F.count("*").alias("n"), F.min("doc_id").alias("head_id"), F.sum("bytes").alias("bytes")
-    )
-    repeated = stored(keys.where("n > 1"), "repeated-keys").withColumn(
-        "cell", F.shiftrightunsigned("key", 64 - DIRECTORY_BITS)
-    )
-    histogram = repeated.groupBy("cell").agg(F.sum("bytes").alias("bytes")).collect()
-    buckets = directory_buckets({r["cell"]: r["bytes"] for r in histogram}, capacity)
-    directory = spark.createDataFrame(sorted(buckets.items()), "cell long, bucket int")
-    pages = sized(stored(
-        repeated.join(F.broadcast(directory), "cell")
-        .select("bucket", "key", "head_id", F.greatest(F.lit(1), F.ceil(F.col("bytes") / capacity)).cast("int").alias("parts"))
-        .repartitionByRange(max(1, len(set(buckets.values()))), "bucket", "key")
-        .sortWithinPartitions("bucket", "key"),
-        "index-pages",
-    ))
-
-    chains: list[DataFrame] = []
-    rows = text.join(pages, "key")
-    while True:
-        head_texts = (
-            rows.where(F.col("doc_id").eqNullSafe(F.col("head_id")))
-            .groupBy("bucket", "key", "parts").agg(F.min("text").alias("head_text"))
-            .select("bucket", "key", "head_text", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
-        )
-        same = F.col("text") == F.col("head_text")
-        compared = stored(
-            rows.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int"))
-            .join(head_texts, ["bucket", "key", "part"])
-            .select("doc_id", "key", "head_id", "bucket", "parts", "text_sha256",
-                    same.alias("same"), F.when(~same, F.col("text")).alias("text")),
-            "chains",
-        )
-        chains.append(compared.where("same").select("doc_id", "key", "head_id", "text_sha256", F.lit(len(chains)).alias("link")))
-        # Other texts under the same key start the next chain at their smallest id.
-        rest = compared.where("not same").drop("head_id", "same")
-        if rest.isEmpty():
-            break
-        rows = rest.join(rest.groupBy("key").agg(F.min("doc_id").alias("head_id")), "key")
-
-    chained = reduce(DataFrame.unionByName, chains)
-    sizes = chained.groupBy("key", "link").agg(F.count("*").alias("group_size"))
-    copies = chained.join(sizes, ["key", "link"]).select(
-        "doc_id", F.col("head_id").alias("keep_id"), "group_size", "text_sha256"
+    entries = stored(text.select("doc_id", "key", (F.octet_length("text") + ROW_BYTES).alias("bytes"), "text_sha256"), "index-entries")
+    keys = entries.groupBy("key").agg(F.count("*").alias("n"), F.min("doc_id").alias("head_id"), F.sum("bytes").alias("bytes"))
+    repeated = stored(keys.where("n > 1").drop("n"), "repeated-keys")
+    pages, tasks = index_pages(repeated, capacity)
+    pages = sized(stored(pages, "index-pages"))
+
+    own = F.pmod(F.xxhash64("doc_id"), F.col("pages")).cast("int")
+    owned = (
+        text.join(pages, "key").withColumn("task", F.col("owner") + own)
+        .repartitionById(tasks, "task").sortWithinPartitions("key")
+        .select("doc_id", "key", "text", "text_sha256")
     )
+    members = stored(owned.mapInArrow(chained, "doc_id long, key long, text_sha256 string"), "chains")
+    groups = members.groupBy("key", "text_sha256").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+    copies = members.join(sized(stored(groups, "groups")), ["key", "text_sha256"]).select("doc_id", "keep_id", "group_size", "text_sha256")
     single = entries.join(pages, "key", "left_anti").select(
         "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), "text_sha256"
     )

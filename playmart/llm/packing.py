@@ -6,6 +6,9 @@ are packed from the longest down; a window's gap is filled with the largest
 pieces from shorter tiers that fit, and at last by cutting one piece to size.
 Every sequence is thus exactly full.  Each task packs the documents it reads, so
 nothing is shuffled and memory holds one batch of remainders.
+
+Sequences can be numbered by the places of their documents in the table, and so
+keep a training order in which it was written, though Spark reads files in any order.
 """
 
 from __future__ import annotations
@@ -21,7 +24,9 @@ import numpy as np
 import pandas as pd
 import tiktoken
 from pyspark import TaskContext
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 #: How the vocabulary splits text before merging bytes.
@@ -39,6 +44,9 @@ LONG_GAP = re.compile(r"\s{20000}")
 #: Characters of a text that are split into words at a time.
 STRETCH = 1 << 20
 
+#: Bits of a sequence number: rows of a file or task, and sequences of neighbouring rows.
+ROW_BITS, SEQUENCE_BITS = 26, 18
+
 SCHEMA = """doc_id long, start long, length long, ids_crc32 long, doc_tokens long,
             sequence_id long, offset long, sequence_tokens long, step_group long"""
 
@@ -162,7 +170,21 @@ def _pack(pieces: list[tuple[int, int, int]], context: int) -> Iterator[list[tup
         yield sequence
 
 
-def pack_documents(docs: DataFrame, vocabulary: str, context: int = 2048, batch_rows: int = 4096, step_tokens: int = 1 << 16) -> DataFrame:
+def with_places(docs: DataFrame) -> DataFrame:
+    """doc_id, text and ``place``: the number of the part file that Spark wrote the
+    row to, then the row's number in it; NULL if ``docs`` is not such a table."""
+    part = F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).try_cast("long")
+    try:
+        return docs.select("doc_id", "text", (F.shiftleft(part, ROW_BITS) + F.col("_metadata.row_index")).alias("place"))
+    except AnalysisException as error:
+        if not error.getCondition().startswith("UNRESOLVED_COLUMN"):
+            raise
+        return docs.select("doc_id", "text", F.lit(None).cast("long").alias("place"))
+
+
+def pack_documents(
+    docs: DataFrame, vocabulary: str, context: int = 2048, batch_rows: int = 4096, step_tokens: int = 1 << 16, in_order: bool = False
+) -> DataFrame:
     """Cut and pack every document; returns one row per piece.
 
     ``vocabulary`` is the path, on every executor, of a byte-level BPE file of
@@ -170,30 +192,36 @@ def pack_documents(docs: DataFrame, vocabulary: str, context: int = 2048, batch_
     two.  Columns: doc_id, start (tokens of the document before the piece),
     length, ids_crc32 (of its ids as little-endian 32-bit numbers), doc_tokens,
     sequence_id, offset (of the piece in its sequence), sequence_tokens and
-    step_group, which numbers groups of sequences with nearly ``step_tokens``
-    tokens each.  Documents end with token 1, so a missing or empty text has
-    one token.  Rows that repeat a doc_id are packed like any others; an empty
-    table gives an empty result.  Sequence numbers depend on how the input is
-    partitioned, but not on which executor runs a task or how often.
+    step_group, the first sequence of a group with nearly ``step_tokens``
+    tokens.  Documents end with token 1, so a missing or empty text has one
+    token.  Rows that repeat a doc_id are packed like any others; an empty table
+    gives an empty result.
+
+    With ``in_order``, ``docs`` must be one table that Spark wrote in training
+    order; the sequences of each ``batch_rows`` neighbouring documents are then
+    numbered after those of the rows before them.  Other sequence numbers depend
+    on how the input is partitioned, but not on which executor runs a task or
+    how often.
     """
     if context & (context - 1):
         raise ValueError("context must be a power of two")
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        table = words(vocabulary)
-        sequence = TaskContext.get().partitionId() << 32
-        first, packed = sequence, 0
-
-        rows: list[tuple] = []
+        table, rows = words(vocabulary), []
+        task = TaskContext.get().partitionId() << ROW_BITS
+        sequence = group = 0
+        packed, after = step_tokens, None
 
         def emit(sequences, docs) -> None:
-            nonlocal sequence, packed
+            nonlocal sequence, group, packed
             for parts in sequences:
                 offset, size = 0, sum(p[0] for p in parts)
+                if packed + size > step_tokens:
+                    group, packed = sequence, 0
                 for length, doc, start in parts:
                     doc_id, base, ids, total = docs[doc]
                     crc = zlib.crc32(memoryview(ids)[4 * start : 4 * (start + length)])
-                    rows.append((doc_id, base + start, length, crc, total, sequence, offset, size, first + packed // step_tokens))
+                    rows.append((doc_id, base + start, length, crc, total, sequence, offset, size, group))
                     offset += length
                 sequence, packed = sequence + 1, packed + size
 
@@ -203,9 +231,15 @@ def pack_documents(docs: DataFrame, vocabulary: str, context: int = 2048, batch_
             rows.clear()
             return table
 
-        remainders, held = [], []
+        remainders, held, taken = [], [], 0
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].astype("Int64").tolist(), batch["text"].tolist()):
+            places = batch["place"].astype("Int64").tolist()
+            for doc_id, text, place in zip(batch["doc_id"].astype("Int64").tolist(), batch["text"].tolist(), places):
+                place = task if place is pd.NA else place
+                if taken == batch_rows or place != after:
+                    emit(_pack(remainders, context), held)
+                    remainders, held, taken = [], [], 0
+                    sequence = place << SEQUENCE_BITS
                 ids = token_bytes(text, table)
                 total = len(ids) // 4
                 whole = total - total % context
@@ -213,11 +247,10 @@ def pack_documents(docs: DataFrame, vocabulary: str, context: int = 2048, batch_
                 if whole < total:
                     held.append((doc_id, whole, ids[4 * whole :], total))
                     remainders.append((total - whole, len(held) - 1, 0))
-                if len(held) >= batch_rows:
-                    emit(_pack(remainders, context), held)
-                    remainders, held = [], []
+                after, task, taken = place + 1, task + 1, taken + 1
             yield emitted()
         emit(_pack(remainders, context), held)
         yield emitted()
 
-    return docs.select("doc_id", "text").mapInPandas(pack, SCHEMA)
+    placed = with_places(docs) if in_order else docs.select("doc_id", "text", F.lit(None).cast("long").alias("place"))
+    return placed.mapInPandas(pack, SCHEMA)

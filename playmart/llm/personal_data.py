@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.llm.spans import Span, find_spans, free, in_order
+from playmart.llm.spans import Span, Taken, find_spans, in_order
 
 KINDS = ("email", "ip", "card", "phone")
 
@@ -32,11 +32,15 @@ IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 HINT = re.compile(r"[0-9@]")
-MENTION = re.compile(r"[+(]?[0-9][0-9 ().-]*[0-9]|[^\s@]+@[^\s@]+")
+NUMBER = re.compile(r"[+(]?[0-9][0-9 ().-]*[0-9]")
+ADDRESS_END = re.compile(r"[^\s@]+")
 WORD = re.compile(r"\w+")
 
+#: Last digits that two mentions of one number share, with or without its area code.
+KEY_DIGITS = 7
+
 #: Weight of different labels for two mentions with one key, against equal ones.
-#: Eight last digits, or a mailbox, are hardly ever the same by chance.
+#: The last digits, or a mailbox, are hardly ever the same by chance.
 CHANCE = 1e-6
 
 
@@ -68,7 +72,8 @@ def base_spans(text: str) -> list[Span]:
     """What the patterns find; kinds may overlap each other."""
     found = list(emails(text))
     for m in IP.finditer(text):
-        if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in m[0].split(".")):
+        parts = [part.lstrip("0") for part in m[0].split(".")]
+        if all(len(part) <= 3 and int(part or 0) <= 255 for part in parts):
             found.append(Span("ip", *m.span()))
     for m in CARD.finditer(text):
         number = digits(m[0])
@@ -95,14 +100,34 @@ class Mention:
     repeats: bool = False
 
 
-def mentions(text: str, base: list[Span]) -> list[Mention]:
-    """Numbers of at least seven digits, and words with an @, outside or inside base spans."""
-    places = []
-    for m in MENTION.finditer(text):
-        if len(digits(m[0])) > 19 and "@" not in m[0]:  # neighbouring numbers
-            places += [(m.start() + w.start(), m.start() + w.end()) for w in re.finditer(r"[^ ]+", m[0])]
+def addresses(text: str) -> Iterator[tuple[int, int]]:
+    """Words with an @ between other characters, found from it outwards in linear time."""
+    free_from, at = 0, text.find("@")
+    while at >= 0:
+        start = at
+        while start > free_from and text[start - 1] != "@" and not text[start - 1].isspace():
+            start -= 1
+        end = ADDRESS_END.match(text, at + 1) if start < at else None
+        free_from = end.end() if end else at + 1
+        if end:
+            yield start, free_from
+        at = text.find("@", free_from)
+
+
+def numbers(text: str) -> Iterator[tuple[int, int]]:
+    """Numbers with the signs that group their digits; a long row of digits is cut at spaces."""
+    for m in NUMBER.finditer(text):
+        if len(digits(m[0])) > 19:
+            yield from ((m.start() + w.start(), m.start() + w.end()) for w in re.finditer(r"[^ ]+", m[0]))
         else:
-            places.append(m.span())
+            yield m.span()
+
+
+def mentions(text: str, base: list[Span]) -> list[Mention]:
+    """Words with an @, and other numbers of at least ``KEY_DIGITS`` digits, outside or inside base spans."""
+    places = list(addresses(text))
+    inside = Taken(Span("", *place) for place in places)
+    places = sorted(places + [place for place in numbers(text) if not inside(*place)])
     out, next_base = [], 0
     for start, end in places:
         while next_base < len(base) and base[next_base].end <= start:
@@ -112,11 +137,11 @@ def mentions(text: str, base: list[Span]) -> list[Mention]:
         number = digits(value)
         if "@" in value:
             shape, key = "@", value.split("@")[0].lower()
-        elif len(number) < 7:
+        elif len(number) < KEY_DIGITS:
             continue
         else:
             dots, plus = value.count(".") == 3, value[0] == "+"
-            shape, key = f"{len(number)} {dots} {plus} {12 <= len(number) <= 19 and luhn(number)}", number[-8:]
+            shape, key = f"{len(number)} {dots} {plus} {12 <= len(number) <= 19 and luhn(number)}", number[-KEY_DIGITS:]
         words = WORD.findall(text, max(0, start - 24), start)
         out.append(Mention(start, end, shape, words[-1].lower() if words else "", key, 1 + KINDS.index(owner.kind) if owner else 0))
     known = {m.key for m in out if m.label}
@@ -256,7 +281,9 @@ def find_personal_data(docs: DataFrame, field: Field | None = None, certainty: f
     """Find personal data in whole texts; see :mod:`playmart.llm.spans` for the columns.
 
     Adds to the patterns' spans those mentions that the field labels with at
-    least ``certainty``.  A missing or empty text has no spans.
+    least ``certainty``.  A missing or empty text has no spans.  Repeated rows
+    each have their spans, and an empty table gives an empty result.  The time
+    for a text grows in proportion to its length.
     """
     field = field or learn_field(docs)
 

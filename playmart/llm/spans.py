@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
@@ -27,15 +28,29 @@ def in_order(spans: Iterable[Span], kinds: tuple[str, ...]) -> list[Span]:
     return sorted(spans, key=lambda s: (s.start, kinds.index(s.kind), s.end))
 
 
-def free(start: int, end: int, spans: Iterable[Span]) -> bool:
-    """True if no span overlaps the stretch."""
-    return not any(s.start < end and start < s.end for s in spans)
+class Taken:
+    """Tells whether a stretch overlaps any of the spans, by bisection."""
+
+    def __init__(self, spans: Iterable[Span]):
+        self.starts: list[int] = []
+        self.ends: list[int] = []
+        for span in sorted(spans, key=lambda s: s.start):
+            if self.ends and span.start <= self.ends[-1]:
+                self.ends[-1] = max(self.ends[-1], span.end)
+            else:
+                self.starts.append(span.start)
+                self.ends.append(span.end)
+
+    def __call__(self, start: int, end: int) -> bool:
+        at = bisect_right(self.ends, start)
+        return at < len(self.starts) and self.starts[at] < end
 
 
 def find_spans(docs: DataFrame, scan: Callable[[list[str]], Iterable[list[Span]]]) -> DataFrame:
     """Apply ``scan``, which takes a batch of texts, to all documents (NULL is empty).
 
-    Returns doc_id and spans, one row per input row.
+    Returns doc_id and spans, one row per input row: repeated rows each have
+    theirs, and an empty table gives an empty result.
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

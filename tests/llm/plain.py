@@ -93,3 +93,40 @@ def statistics(text):
     repeated = {i + j for i, x in enumerate(windows) if seen[x] > 1 for j in range(8)}
     failed = len(w) < 20 or 100 * len(repeated) > 30 * len(w)
     return (len(w), sum(map(len, w)), sum(c in "#*$%&|<>" for c in text or ""), len(lines) - len(set(lines)), len(repeated), failed)
+
+
+def luhn(number):
+    total = 0
+    for i, c in enumerate(reversed(number)):
+        n = int(c) * (1 + i % 2)
+        total += n - 9 * (n > 9)
+    return total % 10 == 0
+
+
+def _found(patterns, text):
+    """Matches of each kind that pass its test, by start and then by kind."""
+    spans = [(m.start(), k, kind, m.end()) for k, (kind, pattern, test) in enumerate(patterns) for m in regex.finditer(pattern, text or "") if test(m)]
+    return [(kind, start, end) for start, _, kind, end in sorted(spans)]
+
+
+def personal_data(text):
+    number = lambda m: regex.sub("[^0-9]", "", m[0])
+    return _found([
+        ("email", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
+        ("ip", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(p) <= 255 for p in m[0].split("."))),
+        ("card", r"[0-9]([\x20-]?[0-9])+", lambda m: 12 <= len(number(m)) <= 19 and luhn(number(m))),
+        ("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 9 <= len(number(m)) <= 15),
+    ], text)
+
+
+def secrets(text):
+    names = "|".join("".join(f"[{c}{c.upper()}]" if c.isalpha() else c for c in n) for n in ("password", "passwd", "secret", "token", "api_?key"))
+    return _found([
+        ("assign", rf"""({names})["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", lambda m: len(m[2]) >= 12),
+        ("access", r"AKIA[A-Z0-9]+", lambda m: len(m[0]) >= 18),
+        ("hex", r"[0-9a-f]+", lambda m: len(m[0]) >= 16),
+    ], text)
+
+
+def written(spans):
+    return ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)

@@ -15,7 +15,7 @@ from playmart.llm import (
     exact_duplicates, mixing, near_duplicates, packing, personal_data, quality_rules, quality_score, repeated_lines,
     secrets, toxicity,
 )
-from playmart.llm.spans import span_columns
+from playmart.llm.spans import Taken, span_columns
 
 
 @pytest.fixture(scope="module")
@@ -82,6 +82,30 @@ def test_exact_duplicates(docs, rows):
     assert got == plain.exact_groups([r[:2] for r in rows])
 
 
+def test_each_task_owns_a_key_range(spark):
+    keys = [(k << 50, 50) for k in range(-2000, 2000)] + [(7, 1000)]
+    pages, tasks = exact_duplicates.index_pages(spark.createDataFrame(keys, "key long, bytes long"), capacity=300)
+    rows = {r.key: r for r in pages.collect()}
+    assert len(rows) == len(keys) and rows[7].pages == 4
+    ranges = defaultdict(list)
+    for key, _ in keys[:-1]:
+        assert rows[key].pages == 1
+        ranges[rows[key].owner].append(unsigned(key))
+    ordered = sorted((min(r), max(r)) for r in ranges.values())
+    assert all(a[1] < b[0] for a, b in zip(ordered, ordered[1:])) and max(map(len, ranges.values())) * 50 <= 300
+    large = set(range(rows[7].owner, rows[7].owner + 4))
+    assert not large & set(ranges) and max(large) == tasks - 1
+
+
+def test_texts_with_one_key_are_chained():
+    import pyarrow as pa
+
+    rows = [(1, 5, "a", "A"), (2, 5, "b", "B"), (3, 5, "a", "A?"), (4, 6, "a", "A"), (5, 6, "", "E")]
+    batches = [pa.RecordBatch.from_pylist([dict(zip(("doc_id", "key", "text", "text_sha256"), r)) for r in part]) for part in (rows[:2], rows[2:])]
+    got = [tuple(r.values()) for b in exact_duplicates.chained(iter(batches)) for r in b.to_pylist()]
+    assert got == [(1, 5, "A"), (2, 5, "B"), (3, 5, "A"), (4, 6, "A"), (5, 6, "E")]
+
+
 def test_directory_doubles_only_where_it_is_full():
     cells = {0: 10, 1: 10, 2: 90, 3: 90, 12: 5}
     buckets = exact_duplicates.directory_buckets(cells, capacity=100, bits=4)
@@ -167,11 +191,11 @@ def test_personal_data(spark):
     text = "Mail a.b@c.example.org or 10.0.0.1, not 10.0.0.999. Call +1 (555) 010-4477, é 4111 1111 1111 1111."
     found = [(s.kind, text[s.start : s.end]) for s in personal_data.base_spans(text)]
     assert found == [("email", "a.b@c.example.org"), ("ip", "10.0.0.1"), ("phone", "+1 (555) 010-4477"), ("card", "4111 1111 1111 1111")]
-    again = "Call +1 (555) 010-4477 today. " * 3 + "Her number (555) 010-4477 is new."
+    again = "Call +1 (555) 010-4477 today. " * 3 + "Her number (555) 010-4477 is new, from here 010-4477."
     others = [(i, "Call +1 (555) 01%d-4477" % (i % 10)) for i in range(10, 40)] + [(i, f"Order {77123450 + i} is on its way") for i in range(40, 100)]
     docs = spark.createDataFrame([(1, again), (2, None), (3, ""), (None, "order 5550104477"), *others], "doc_id long, text string")
     got = {r.doc_id: r for r in personal_data.find_personal_data(docs).select("doc_id", *span_columns(personal_data.KINDS)).collect()}
-    assert got[1].n_phone == 3 and got[1].spans.count("phone") == 4
+    assert got[1].n_phone == 3 and got[1].spans.count("phone") == 5
     assert got[2].spans == "" == got[3].spans == got[None].spans
 
 
@@ -195,9 +219,30 @@ def test_secrets(spark):
     value = lambda n: "".join(rng.choices("ABCDEFGHJKLMNPQRSTUVWXYZabcdefghijkmnopqrstuvwxyz0123456789", k=n))
     rows = [(i, f'set token = "{value(32)}" for the configuration_of_service_number_2 handler') for i in range(200)]
     rows += [(1000, f"key {value(40)} end"), (1001, "the_configuration_of_service_number_2"), (1002, None), (1003, "AKIA" + "A1" * 8)]
+    # Made up: a short password no pattern names, and identifiers.
+    rows += [(1004, "pwd: aB3xK9qLm2Zt"), (1005, "kubernetes-ingress-nginx GetUserByIdAndName eth0_rx_bytes_total Straßenbahnhaltestelle")]
+    prose = ["The transport company announced additional connections between neighbouring districts", "Several international organisations published their recommendations yesterday"]
+    rows += [(2000 + i, prose[i % 2]) for i in range(200)]
     got = {r.doc_id: r for r in secrets.find_secrets(spark.createDataFrame(rows, "doc_id long, text string")).select("doc_id", *span_columns(secrets.KINDS)).collect()}
     assert all(got[i].n_assign == 1 and "random" not in got[i].spans for i in range(200))
     assert got[1000].spans == "random:4:44" and got[1001].spans == "" == got[1002].spans and got[1003].n_access == 1
+    assert got[1004].spans == "random:5:17" and got[1005].spans == ""
+
+
+def test_scans_take_time_in_proportion_to_length():
+    sums = "\n".join(f"{i:040x}  file_{i}.txt" for i in range(50_000))
+    model = secrets.RandomStrings(np.zeros(69 * 69), np.zeros(69 * 69))
+    taken = Taken(secrets.base_spans(sums))
+    assert sum(not taken(*m.span()) for m in secrets.WORD.finditer(sums)) >= 50_000 and np.isfinite(model.score("abc"))
+    for text in ("1" + "中文" * 500_000 + "@", "1" + " " * 1_000_000, "a@" * 500_000, "+1" + "." * 1_000_000, "1.1.1." + "0" * 1_000_000, "a." * 500_000 + "@"):
+        base = personal_data.base_spans(text)
+        personal_data.mentions(text, base)
+        secrets.base_spans(text)
+
+
+def test_zeros_before_an_address_part():
+    text = "10.0.0." + "0" * 5000 + "1 and 10.0.0." + "0" * 5000 + "999"
+    assert [s.kind for s in personal_data.base_spans(text)] == ["ip"]
 
 
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="no vocabulary files")
