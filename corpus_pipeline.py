@@ -2,7 +2,11 @@
 
 Each stage is a function of (spark, docs, tables), ``docs`` being what the stage
 before it kept and ``tables`` the folder of input tables.  All stages but the
-last return the columns of the documents table.
+last return the columns of the documents table, whichever it has.
+
+Missing and empty texts fail the quality rules and go in the first stage.  Rows
+that repeat a doc_id are told apart by their texts; repeated rows go with the near
+duplicates.  An empty table passes all stages and gives no sequence.
 """
 
 from __future__ import annotations
@@ -39,8 +43,8 @@ def weighted_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataF
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Cut and pack the documents into training sequences."""
-    return pack_documents(docs, default_vocabulary())
+    """Cut and pack the documents into training sequences, numbered in the order ``docs`` was written in."""
+    return pack_documents(docs, default_vocabulary(), in_order=True)
 
 
 STAGES = [
