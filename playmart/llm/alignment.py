@@ -4,21 +4,15 @@ A byte-level vocabulary (A) and a sentence-piece model (B) cut a text at
 different places.  Where both end a token, the text falls into groups; tokens of
 one group cover the same bytes and are linked.  The common ends come from a
 galloping intersection: each end of the shorter list is sought in the longer one
-by steps that double, then by halving.
-
-No token of either vocabulary goes on past a single space between two words, so
-texts are aligned in stretches from one such space to the next, and each worker
-remembers the stretches it has seen.
+from where it should be, by steps that double, then by halving.  All ends of a
+text gallop together, as arrays.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
-from bisect import bisect_left
-from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
@@ -28,102 +22,105 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.llm.common import sized, stored
-from playmart.llm.packing import WORD_START, words
-
-#: Stretches a worker remembers (some 150 MB), and their greatest length.
-REMEMBERED, LONGEST = 200_000, 64
+from playmart.llm.packing import words
 
 #: A pair of ids is one number: the A id times this, plus the B id.
 IDS = 1 << 24
 
-BYTE = re.compile("<0x([0-9A-F]{2})>")
-
-
-def common_ends(one: list[int], other: list[int]) -> list[tuple[int, int]]:
-    """Places (in ``one``, in ``other``) of the numbers that two rising lists share."""
-    swapped = len(one) > len(other)
-    short, long = (other, one) if swapped else (one, other)
-    found, at = [], 0
-    for place, end in enumerate(short):
-        step = 1
-        while at + step <= len(long) and long[at + step - 1] < end:
-            at, step = at + step, 2 * step
-        at = bisect_left(long, end, at, min(at + step, len(long)))
-        if at == len(long):
-            break
-        if long[at] == end:
-            found.append((at, place) if swapped else (place, at))
-    return found
-
-
-@dataclass(frozen=True)
-class Aligned:
-    """A stretch of text: its groups as written ids, numbers of tokens, and links by id pair."""
-
-    groups: list[str]
-    n_a: int
-    n_b: int
-    links: dict[int, int]
+#: Groups with more links than this count equal ids first.
+MANY = 4096
 
+BYTE = re.compile("<0x([0-9A-F]{2})>")
 
-class Aligner(dict):
-    """The alignment of each stretch of text, None if a tokenizer changes its bytes."""
+NONE = np.empty(0, np.int64)
+
+
+def common_ends(one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places in ``one`` and in ``other`` of the numbers that two rising lists share."""
+    if len(one) > len(other):
+        return common_ends(other, one)[::-1]
+    if not len(one):
+        return NONE, NONE
+    # low is before the end sought, or -1; high is at it or after it, or past the list.
+    low = high = np.arange(len(one)) * len(other) // len(one)
+    low, high = low - 1, high.copy()
+    step, open_ = 1, np.flatnonzero(other[high] < one)
+    while len(open_):
+        low[open_] = high[open_]
+        high[open_] = np.minimum(high[open_] + step, len(other))
+        open_ = open_[high[open_] < len(other)]
+        step, open_ = 2 * step, open_[other[high[open_]] < one[open_]]
+    step, open_ = 1, np.flatnonzero((low >= 0) & (other[low] >= one))
+    while len(open_):
+        high[open_] = low[open_]
+        low[open_] = np.maximum(low[open_] - step, -1)
+        open_ = open_[low[open_] >= 0]
+        step, open_ = 2 * step, open_[other[low[open_]] >= one[open_]]
+    while len(open_ := np.flatnonzero(high - low > 1)):
+        middle = (low[open_] + high[open_]) // 2
+        before = other[middle] < one[open_]
+        low[open_[before]] = middle[before]
+        high[open_[~before]] = middle[~before]
+    found = np.flatnonzero(high < len(other))
+    found = found[other[high[found]] == one[found]]
+    return found, high[found]
+
+
+def linked_pairs(a: np.ndarray, b: np.ndarray, a_sizes: np.ndarray, b_sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Id pairs linked in groups of so many tokens each, and how often."""
+    links, a_from, b_from = a_sizes * b_sizes, np.cumsum(a_sizes) - a_sizes, np.cumsum(b_sizes) - b_sizes
+    few = np.flatnonzero(links <= MANY)
+    group = np.repeat(few, links[few])
+    place = np.arange(len(group)) - np.repeat(np.cumsum(links[few]) - links[few], links[few])
+    pairs, times = np.unique(
+        a[a_from[group] + place // b_sizes[group]] * IDS + b[b_from[group] + place % b_sizes[group]], return_counts=True
+    )
+    if len(few) == len(links):
+        return pairs, times
+    all_pairs, all_times = [pairs], [times]
+    for g in np.flatnonzero(links > MANY):
+        a_ids, n = np.unique(a[a_from[g] : a_from[g] + a_sizes[g]], return_counts=True)
+        b_ids, m = np.unique(b[b_from[g] : b_from[g] + b_sizes[g]], return_counts=True)
+        all_pairs.append(np.add.outer(a_ids * IDS, b_ids).ravel())
+        all_times.append(np.outer(n, m).ravel())
+    pairs, place = np.unique(np.concatenate(all_pairs), return_inverse=True)
+    times = np.zeros(len(pairs), np.int64)
+    np.add.at(times, place, np.concatenate(all_times))
+    return pairs, times
+
+
+class Aligner:
+    """Two vocabularies, with the bytes of their tokens."""
 
     def __init__(self, byte_vocabulary: str, piece_model: str):
         self.a = words(byte_vocabulary)
         self.b = sentencepiece.SentencePieceProcessor(model_file=piece_model)
+        encoding = self.a.encoding
+        a_bytes = [encoding.decode_single_token_bytes(i) for i in range(encoding.max_token_value + 1)]
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
-        if any("▁" in piece.lstrip("▁") for piece in pieces):
-            raise ValueError("pieces that go on past a space are not supported")
         self.b_bytes = [bytes([int(m[1], 16)]) if (m := BYTE.fullmatch(p)) else p.replace("▁", " ").encode() for p in pieces]
-
-    def __missing__(self, text: str) -> Aligned | None:
-        aligned = self.align(text)
-        if len(text) <= LONGEST and len(self) < REMEMBERED:
-            self[text] = aligned
-        return aligned
-
-    def align(self, text: str) -> Aligned | None:
-        """Align a stretch that starts with the space before its first word."""
-        a_ids = np.frombuffer(self.a.encode(text), "<u4").tolist()
-        b_ids = self.b.encode(text[1:])
-        a_parts, b_parts = self.a.encoding.decode_tokens_bytes(a_ids), [self.b_bytes[i] for i in b_ids]
-        if not b"".join(a_parts) == b"".join(b_parts) == text.encode():
-            return None
-        a_ends, b_ends = (np.cumsum([len(p) for p in parts]).tolist() for parts in (a_parts, b_parts))
-        groups, links, a_at, b_at = [], Counter(), 0, 0
-        for a_end, b_end in common_ends(a_ends, b_ends):
-            a, b = a_ids[a_at : a_end + 1], b_ids[b_at : b_end + 1]
-            groups.append(",".join(map(str, a)) + "|" + ",".join(map(str, b)))
-            b_counts = Counter(b).items()
-            for a_id, n in Counter(a).items():
-                for b_id, m in b_counts:
-                    links[a_id * IDS + b_id] += n * m
-            a_at, b_at = a_end + 1, b_end + 1
-        return Aligned(groups, len(a_ids), len(b_ids), dict(links))
-
-    def document(self, text: str | None) -> tuple[int, int, int, str, dict[int, int]]:
-        """Numbers of A tokens, B tokens and groups, digest of the groups, and links by id pair."""
-        none = (0, 0, 0, "", {})
-        if not text:
-            return none
-        text = " " + text
-        cuts = [0, *(m.start() for m in WORD_START.finditer(text)), len(text)]
-        stretches = [text[a:b] for a, b in zip(cuts, cuts[1:])]
-        n_a = n_b = n_groups = 0
-        links: dict[int, int] = {}
-        for stretch, times in Counter(stretches).items():
-            part = self[stretch]
-            if part is None:
-                return none
-            n_a, n_b, n_groups = n_a + times * part.n_a, n_b + times * part.n_b, n_groups + times * len(part.groups)
-            for pair, n in part.links.items():
-                links[pair] = links.get(pair, 0) + times * n
-        digest, first = hashlib.sha256(), True
-        for stretch in stretches:
-            digest.update(("" if first else ";").encode() + ";".join(self[stretch].groups).encode())
-            first = False
-        return n_a, n_b, n_groups, digest.hexdigest(), links
+        self.a_lengths, self.b_lengths = (np.array([len(t) for t in table]) for table in (a_bytes, self.b_bytes))
+        # An id in writing, followed by what comes after it inside and at the end of its part of a group.
+        self.written = [f"{i}{mark}" for i in range(len(a_bytes)) for mark in ",|"] + [f"{i}{mark}" for i in range(len(pieces)) for mark in ",;"]
+
+    def align(self, text: str | None) -> tuple[int, int, int, str, np.ndarray, np.ndarray]:
+        """Numbers of A tokens, B tokens and groups, digest of the groups, linked id pairs and how often each is linked."""
+        b_list = self.b.encode(text) if text else []
+        spaced = " " + (text or "")
+        if not text or b"".join(map(self.b_bytes.__getitem__, b_list)) != spaced.encode():
+            return 0, 0, 0, "", NONE, NONE
+        a, b = np.frombuffer(self.a.encode(spaced), "<u4").astype(np.int64), np.array(b_list, np.int64)
+        a_last, b_last = common_ends(np.cumsum(self.a_lengths[a]), np.cumsum(self.b_lengths[b]))
+        a_sizes, b_sizes = np.diff(a_last, prepend=-1), np.diff(b_last, prepend=-1)
+        # Each group is written as its A ids, then its B ids.
+        a_marks, b_marks = 2 * a, 2 * (b + len(self.a_lengths))
+        a_marks[a_last] += 1
+        b_marks[b_last] += 1
+        marks = np.empty(len(a) + len(b), np.int64)
+        marks[np.arange(len(a)) + np.repeat(b_last + 1 - b_sizes, a_sizes)] = a_marks
+        marks[np.arange(len(b)) + np.repeat(a_last + 1, b_sizes)] = b_marks
+        groups = "".join(map(self.written.__getitem__, marks.tolist()))[:-1]
+        return len(a), len(b), len(a_last), hashlib.sha256(groups.encode()).hexdigest(), *linked_pairs(a, b, a_sizes, b_sizes)
 
 
 @lru_cache(maxsize=1)
@@ -141,11 +138,10 @@ def linked_tokens(docs: DataFrame, byte_vocabulary: str, piece_model: str) -> Da
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 part = batch.slice(at, 1000)
-                found = [table.document(text) for text in part.column("text").to_pylist()]
+                found = [table.align(text) for text in part.column("text").to_pylist()]
                 counts = [pa.array([f[i] for f in found], pa.int64()) for i in range(3)]
                 offsets = np.cumsum([0, *(len(f[4]) for f in found)], dtype=np.int32)
-                pairs = np.fromiter((p for f in found for p in f[4]), np.int64, offsets[-1])
-                times = np.fromiter((n for f in found for n in f[4].values()), np.int64, offsets[-1])
+                pairs, times = (np.concatenate([f[i] for f in found]) for i in (4, 5))
                 links = pa.StructArray.from_arrays([pa.array(pairs), pa.array(times)], ["pair", "times"])
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), *counts, pa.array([f[3] for f in found], pa.string()), pa.ListArray.from_arrays(offsets, links)],

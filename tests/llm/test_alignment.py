@@ -5,6 +5,7 @@ import os
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from llm.rows import SCHEMA, made_up_rows
@@ -17,7 +18,18 @@ def test_common_ends():
     rng = random.Random(1)
     for _ in range(500):
         one, other = (sorted(rng.sample(range(1, 200), rng.randint(0, 60) // rng.choice([1, 10]))) for _ in range(2))
-        assert alignment.common_ends(one, other) == [(one.index(x), other.index(x)) for x in one if x in other]
+        got = alignment.common_ends(np.array(one, np.int64), np.array(other, np.int64))
+        assert list(zip(*got)) == [(one.index(x), other.index(x)) for x in one if x in other]
+
+
+def test_large_groups_have_all_their_links(monkeypatch):
+    rng = np.random.default_rng(1)
+    a, b = rng.integers(0, 5, 300), rng.integers(0, 5, 200)
+    sizes = np.array([250, 1, 49]), np.array([1, 150, 49])
+    together = alignment.linked_pairs(a, b, *sizes)
+    monkeypatch.setattr(alignment, "MANY", 200)
+    assert all((x == y).all() for x, y in zip(together, alignment.linked_pairs(a, b, *sizes)))
+    assert together[1].sum() == 250 + 150 + 49 * 49
 
 
 def vocabularies():
@@ -82,5 +94,5 @@ def test_aligned_tokens(spark):
 def test_very_long_texts_are_aligned():
     table = alignment.Aligner(*vocabularies())
     for text in ("x" + " " * 1_000_000 + "y", "中文" * 300_000, "word " * 200_000):
-        n_a, n_b, n_groups, digest, links = table.document(text)
-        assert min(n_a, n_b, n_groups) > 10_000 and digest and sum(links.values()) >= n_groups
+        n_a, n_b, n_groups, digest, _, times = table.align(text)
+        assert min(n_a, n_b, n_groups) > 10_000 and digest and times.sum() >= n_groups
