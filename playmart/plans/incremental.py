@@ -137,10 +137,11 @@ def write_star(
 
     The dimensions are written whole; of calendar, facts and the names of the
     loaded log files only the new rows are, beside what ``target`` already
-    holds.  NULLs in required columns, or keys that the stored dimensions
-    repeat, fail the load while its files are still invisible to readers.  The
-    file names become visible together with the rows they brought.
+    holds.  NULLs in required columns fail the load before it writes a file;
+    keys that the stored dimensions repeat, while its files are still invisible
+    to readers.  The file names become visible together with the rows they brought.
     """
+    check_inputs(log, stored)
     version, folder = target.begin()
 
     def written(name: str, df: DataFrame) -> DataFrame:
@@ -152,22 +153,30 @@ def write_star(
         lambda: written("artists", incremental_artists_from(records, stored["artists"])),
         lambda: written("users", incremental_users_from(log, stored["users"])),
     ])
-    time, songplays, _ = run_concurrently([
+    run_concurrently([
         lambda: written("time", incremental_time_from(log)),
         lambda: written("songplays", incremental_songplays_from(log, songs, artists, next_songplay_id)),
         lambda: written("loaded_files", log.select("source_file").distinct()),
     ])
-    star = {"songs": songs, "artists": artists, "users": users, "time": time, "songplays": songplays}
-    check_star(star)
-    for name, key in (("songs", "song_id"), ("artists", "artist_id"), ("users", "user_id")):
-        require_unique(star[name], [key], name)
+    for name, df, key in (("songs", songs, "song_id"), ("artists", artists, "artist_id"), ("users", users, "user_id")):
+        require_unique(df, [key], name)
     target.commit(version, {name: [*target.folders(name), f"{folder}/{name}"] for name in GROWING})
     return version
 
 
-def check_star(star: dict[str, DataFrame]) -> None:
-    """Fail when a required column of any star table holds a NULL."""
-    require_not_null({name: (df, INCREMENTAL_STAR[name].required) for name, df in star.items()})
+def check_inputs(log: DataFrame, stored: dict[str, DataFrame]) -> None:
+    """Fail when a load would put a NULL in a required column.
+
+    Records and plays without a value that songs, artists, users or calendar
+    require are passed over, so only the stored dimensions and the facts' own
+    columns can bring one.
+    """
+    plays = _listener_plays(log).select(
+        F.col("ts").alias("start_time"), inputs.user_number().alias("user_id"), "level",
+        F.col("sessionId").alias("session_id"), F.col("userAgent").alias("user_agent"),
+    )
+    checked = {name: (df, INCREMENTAL_STAR[name].required) for name, df in stored.items()}
+    require_not_null(checked | {"songplays": (plays, plays.columns)})
 
 
 def empty_stored(spark: SparkSession, root: str) -> dict[str, DataFrame]:

@@ -8,6 +8,7 @@ by the clustering columns, so a lookup reads one bucket in key order.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from functools import reduce
 from operator import and_
@@ -282,16 +283,20 @@ def first_artist_key(spark: SparkSession, root: str) -> tuple[int, int]:
     return int(row["sessionId"]), int(row["itemInSession"])
 
 
-def _lookup_rows(spark: SparkSession, root: str, name: str, table: str | None, **key) -> DataFrame:
-    """The rows of a lookup table that have the key: from the stored ``table``
-    if one is named, else built from the raw rows with that key alone."""
-    wanted = lambda: [F.col(column).eqNullSafe(F.lit(value)) for column, value in key.items()]
-    if table:
-        return spark.table(table).where(reduce(and_, wanted()))
-    source = {dst: (src, kind) for src, dst, kind in LOOKUPS[name][0]}
-    raw = [F.trim(source[c][0]).try_cast(source[c][1]) if not isinstance(source[c][1], T.StringType) else F.col(source[c][0]) for c in key]
-    rows = extract_rows_from(inputs.csv_rows(spark, root)).where(reduce(and_, (r == F.lit(v) for r, v in zip(raw, key.values()))))
-    return lookup_table_from(rows, name)
+def stored_lookup(spark: SparkSession, root: str, name: str) -> str:
+    """The catalogue name of a lookup table for the raw rows as they are now.
+
+    The first lookup lays the table out; later ones find it in the catalogue, as
+    long as the input files keep their names, sizes and times.
+    """
+    files = inputs.csv_rows(spark, root).select("_order.pos.file", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    state = files.agg(F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)")).alias("state")).first()["state"]
+    database = f"lookups_{hashlib.sha256(f'{root} {state}'.encode()).hexdigest()[:16]}"
+    table = f"`{database}`.`{name}`"
+    if not spark.catalog.tableExists(table):
+        base = fresh_path(spark, "lookups")
+        store_lookup(lookup_table_from(_extract(spark, root, base), name), name, base, database)
+    return table
 
 
 def song_at(
@@ -299,12 +304,11 @@ def song_at(
 ) -> DataFrame:
     """Artist, title and length played at one position of one session.
 
-    ``table`` names a stored session-items table to read instead of the raw rows.
+    ``table`` names the session-items table to read; see :func:`stored_lookup` for the default.
     """
     if session_id is None or item_in_session is None:
         session_id, item_in_session = first_artist_key(spark, root)
-    rows = _lookup_rows(spark, root, "music_app_history", table, session_id=session_id, item_in_session=item_in_session)
-    return song_at_from(rows, session_id, item_in_session)
+    return song_at_from(spark.table(table or stored_lookup(spark, root, "music_app_history")), session_id, item_in_session)
 
 
 def session_playlist(
@@ -313,11 +317,11 @@ def session_playlist(
     """What one user played in one session, in item order (by default the
     user's first session).
 
-    ``table`` names a stored user-sessions table to read instead of the raw rows.
+    ``table`` names the user-sessions table to read; see :func:`stored_lookup` for the default.
     """
-    rows = _lookup_rows(spark, root, "user_session", table, user_id=user_id)
+    rows = spark.table(table or stored_lookup(spark, root, "user_session"))
     if session_id is None:
-        session_id = rows.agg(F.min("session_id").alias("s")).first()["s"]
+        session_id = rows.where(F.col("user_id") == F.lit(user_id)).agg(F.min("session_id").alias("s")).first()["s"]
     return session_playlist_from(rows, user_id, -1 if session_id is None else session_id)
 
 
@@ -326,9 +330,9 @@ def song_listeners(
 ) -> DataFrame:
     """Names of every listener of one song title, one row per user id, in id order.
 
-    ``table`` names a stored song-listeners table to read instead of the raw rows.
+    ``table`` names the song-listeners table to read; see :func:`stored_lookup` for the default.
     """
-    return song_listeners_from(_lookup_rows(spark, root, "user_song", table, song_title=song_title), song_title)
+    return song_listeners_from(spark.table(table or stored_lookup(spark, root, "user_song")), song_title)
 
 
 def _file_date():

@@ -8,7 +8,6 @@ over the folder it was read from.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -87,7 +86,8 @@ def write_keyed(
 
     The table is registered in the session catalog at ``path``, so a lookup
     on the partition key prunes to one bucket and reads rows already in
-    clustering order.
+    clustering order.  Bloom filters on the partition key let it pass over the
+    row groups of that bucket that do not hold the key.
     """
     spark = df.sparkSession
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -96,6 +96,7 @@ def write_keyed(
     (
         df.repartition(n, *keys)
         .write.mode("errorifexists")
+        .options(**{f"parquet.bloom.filter.enabled#{key}": "true" for key in keys})
         .option("path", path)
         .bucketBy(n, *keys)
         .sortBy(*sort_cols)
@@ -104,20 +105,29 @@ def write_keyed(
     return table
 
 
-def reset_tables(spark: SparkSession, namespace: str, specs: dict[str, TableSpec], root: str) -> str:
-    """Create ``namespace`` if needed and recreate each table empty.
+def reset_tables(spark: SparkSession, namespace: str, specs: dict[str, TableSpec]) -> DataFrame:
+    """Drop the tables of ``specs`` from ``namespace`` with their rows, whatever columns
+    they had, and create them anew, empty and typed.
 
-    Dropping an external table leaves its files, so every reset gives each
-    table a new, empty folder below ``root`` (returned); earlier folders are
-    left as they are.  Running this twice gives the same empty star.
+    Returns what the catalogue then says of each column: table_name, position
+    (from 1), column_name, data_type and required, and rows_removed, the rows
+    the table held before.  Missing tables are no error; other tables stay.
     """
-    base = f"{root.rstrip('/')}/reset-{uuid.uuid4().hex[:12]}"
     create_database(spark, namespace)
+    found = []
     for name, spec in specs.items():
-        spark.sql(f"DROP TABLE IF EXISTS `{namespace}`.`{name}`")
-        empty = spark.createDataFrame([], spec.schema)
-        writer = empty.write.mode("errorifexists").format("parquet").option("path", f"{base}/{name}")
-        if spec.partition_by:
-            writer = writer.partitionBy(*spec.partition_by)
-        writer.saveAsTable(f"`{namespace}`.`{name}`")
-    return base
+        table = f"`{namespace}`.`{name}`"
+        removed = spark.table(table).count() if spark.catalog.tableExists(table) else 0
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+        columns = ", ".join(
+            f"`{f.name}` {f.dataType.simpleString()}" + " COMMENT 'required'" * (f.name in spec.required) for f in spec.schema.fields
+        )
+        by = f" PARTITIONED BY ({', '.join(spec.partition_by)})" if spec.partition_by else ""
+        spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet{by}")
+        found += [
+            (name, place, c.name, c.dataType, c.description == "required", removed)
+            for place, c in enumerate(spark.catalog.listColumns(table), 1)
+        ]
+    return spark.createDataFrame(
+        found, "table_name string, position int, column_name string, data_type string, required boolean, rows_removed long"
+    )

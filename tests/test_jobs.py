@@ -100,6 +100,8 @@ def test_incremental_load_refuses_null_required_and_writes_nothing(spark, scratc
     with pytest.raises(ConstraintError):
         incremental.incremental_load(spark, tables_dir("odd"), target)
     assert TableSet(spark, target).current() is None
+    folder = spark._jvm.org.apache.hadoop.fs.Path(target)
+    assert not folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder)
 
 
 def test_restart_second_run_is_a_no_op(spark, scratch):

@@ -1,12 +1,14 @@
 """Physical plans: no Python in the hot path, no products, filters and columns
 pushed into scans, bucket pruning on keyed lookups, and table resets."""
 
+import uuid
+
 import pytest
 
 from playmart.operators.filters import concat_batches, preview
 from playmart.plans import activity, incremental, keyed, warehouse
 from playmart.schemas import INCREMENTAL_STAR
-from playmart.sources.writers import append_rows, reset_tables
+from playmart.sources.writers import reset_tables
 from support import tables_dir
 
 
@@ -53,20 +55,34 @@ def test_keyed_lookup_prunes_buckets(spark):
     assert items and items == sorted(items)
 
 
-def test_reset_tables_is_idempotent(spark, scratch):
-    base = None
-    for _ in range(2):
-        row = spark.createDataFrame([("S1", "T", "A1", 2000, 1.0)], INCREMENTAL_STAR["songs"].schema)
-        if base:
-            append_rows(row, base + "/songs")
-        base = reset_tables(spark, "star_reset_test", INCREMENTAL_STAR, scratch)
-        for name in INCREMENTAL_STAR:
-            assert spark.table(f"star_reset_test.{name}").count() == 0
-    song = spark.createDataFrame([("S1", "T", "A1", 2000, 1.0)], INCREMENTAL_STAR["songs"].schema)
-    append_rows(song, base + "/songs")
-    append_rows(song, base + "/songs")
-    spark.catalog.refreshTable("star_reset_test.songs")
-    assert spark.table("star_reset_test.songs").count() == 2
+def test_reset_tables_is_idempotent(spark):
+    database = f"star_reset_{uuid.uuid4().hex[:8]}"
+    reports = []
+    for turn in range(3):
+        reports.append([tuple(r) for r in reset_tables(spark, database, INCREMENTAL_STAR).collect()])
+        assert all(spark.table(f"{database}.{name}").count() == 0 for name in INCREMENTAL_STAR)
+        if turn == 0:
+            song = spark.createDataFrame([("S1", "T", "A1", 2000, 1.0)], INCREMENTAL_STAR["songs"].schema)
+            song.union(song).write.insertInto(f"{database}.songs")
+            assert spark.table(f"{database}.songs").count() == 2
+    assert reports[0] == reports[2] and {r[5] for r in reports[0]} == {0}
+    assert {r[0]: r[5] for r in reports[1]} == dict.fromkeys(INCREMENTAL_STAR, 0) | {"songs": 2}
+    assert [r[2:5] for r in reports[0] if r[0] == "artists"] == [
+        ("artist_id", "string", True), ("name", "string", True), ("location", "string", False),
+        ("latitude", "double", False), ("longitude", "double", False),
+    ]
+
+
+def test_a_lookup_reads_a_small_share_of_its_table(spark):
+    folder = tables_dir("sf0.1")
+    table = keyed.stored_lookup(spark, folder, "music_app_history")
+    assert table == keyed.stored_lookup(spark, folder, "music_app_history")
+    one = spark.table(table).first()
+    df = keyed.song_at(spark, folder, one.session_id, one.item_in_session)
+    assert [r.artist_name for r in df.collect()] == [one.artist_name]
+    scan = df._jdf.queryExecution().executedPlan().collectLeaves().apply(0)
+    assert "Scan parquet" in scan.nodeName()
+    assert 0 < scan.metrics().apply("numOutputRows").value() < 0.3 * spark.table(table).count()
 
 
 def test_concat_and_preview(spark):

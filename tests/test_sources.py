@@ -7,9 +7,8 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from playmart.schemas import EVENT_EXTRACT, SONG_JSON, ddl
-from playmart.sources.files import (
-    load_json_auto, load_json_mapped, scan_csv_dir, scan_json_glob, scan_json_tree, scan_parquet_partitions,
-)
+from playmart.sources.files import scan_csv_dir, scan_json_glob, scan_json_tree, scan_parquet_partitions
+from playmart.sources.json_lines import bad_lines, field_report, load_json_auto, load_json_mapped, scan_lines
 from playmart.sources.store import TableSet
 from playmart.sources.writers import write_partitioned, write_quoted_csv
 
@@ -33,19 +32,49 @@ def test_json_tree_reads_every_depth_and_glob_one(spark, scratch):
     assert [r.song_id for r in glob.collect()] == ["S1"]
 
 
-def test_json_staging_by_path_and_by_name(spark, scratch):
+def lines(spark, scratch, name, text):
     if not scratch.startswith("/"):
         pytest.skip("needs a local scratch folder")
-    _write(f"{scratch}/ev/a.json", '{"u": "12", "n": 1.540919166796E12, "x": 5}\n{"u": "", "n": 7}\n')
-    mapped = load_json_mapped(spark, f"{scratch}/ev", ["$.u", "$.n"], ddl("user_id BIGINT, ts BIGINT"))
-    assert sorted((r.user_id, r.ts) for r in mapped.collect() if r.user_id) == [(12, 1540919166796)]
-    _write(f"{scratch}/songs/a.json", '{"title": "%s", "extra": 1}\n{"song_id": "S9"}\n' % ("€" * 100))
-    auto = load_json_auto(spark, f"{scratch}/songs", ddl("song_id STRING, title STRING"), truncate=256)
-    rows = sorted(auto.collect(), key=lambda r: r.song_id or "")
-    assert len(rows[0].title) == 85 and rows[1].title is None
-    _write(f"{scratch}/bad/a.json", '{"song_id": "S1"}\n{broken\n')
+    _write(f"{scratch}/{name}/a.json", text)
+    return scan_lines(spark, f"{scratch}/{name}")
+
+
+def test_json_staging_by_path(spark, scratch):
+    schema = ddl("user_id BIGINT, ts BIGINT, status INT, name STRING")
+    paths = ["$.who.u", "$.n", "$.s", "$.who['full name']"]
+    good = lines(spark, scratch, "good", '{"who": {"u": "12", "full name": "A b"}, "n": 1.540919166796E12, "x": 5}\n\n{"who": {"u": "", "U": "7"}, "n": 7, "s": 200.0}\n')
+    assert sorted(map(tuple, load_json_mapped(good, paths, schema).collect()), key=str) == [(12, 1540919166796, None, "A b"), (None, 7, 200, None)]
+    with pytest.raises(ValueError):
+        load_json_mapped(good, paths[:3], schema)
+    # Made-up broken lines: each alone fails the load.
+    bad = ["{broken", "12", "[1]", '{"s": 12.7}', '{"s": 3000000000}', '{"n": "x"}', '{"n": 1} {"n": 2}', '{"n": 1}, {"n": 2}', '{"n": true}']
+    for i, line in enumerate(bad):
+        with pytest.raises((PySparkException, Py4JJavaError)):
+            load_json_mapped(lines(spark, scratch, f"bad{i}", '{"n": 1}\n' + line), paths, schema).collect()
     with pytest.raises((PySparkException, Py4JJavaError)):
-        load_json_auto(spark, f"{scratch}/bad", ddl("song_id STRING, title STRING")).collect()
+        load_json_mapped(good, paths, schema, required=["status"]).collect()
+
+
+def test_json_staging_by_name_and_its_errors(spark, scratch):
+    schema = ddl("song_id STRING, title STRING, year INT, duration DOUBLE")
+    good = lines(spark, scratch, "songs", '{"title": "%s", "extra": 1}\n{"song_id": "S9", "year": null}\n' % ("€" * 100))
+    rows = sorted(load_json_auto(good, schema).collect(), key=lambda r: r.song_id or "")
+    assert len(rows[0].title) == 85 and rows[1].title is None and bad_lines(good, schema).isEmpty()
+    text = '{"song_id": "S1"}\n\n{"song_id": "S2", "year": 12.7, "duration": "x"}\n{broken\n{"duration": 1e3}\n{"duration": "long"}'
+    found = bad_lines(lines(spark, scratch, "bad", text), schema).orderBy("line_no").collect()
+    assert [(r.file_name, r.line_no, r.column_name, r.line) for r in found] == [
+        ("a.json", 3, "year", text.split("\n")[2]), ("a.json", 4, None, "{broken"), ("a.json", 6, "duration", '{"duration": "long"}'),
+    ]
+
+
+def test_field_report(spark, scratch):
+    one = lines(spark, scratch, "a", '{"a": 218.0, "b": null, "c": {"x": 1}}\n{"a": 2, "b": "", "A": [1]}\nnot json')
+    got = {(r.field, r.kind): tuple(r)[2:] for r in field_report(one).collect()}
+    file = ("a.json", "a.json")
+    assert got == {
+        ("a", "number"): (2, 1, *file, True, False), ("b", "null"): (1, 1, *file, None, False), ("b", "text"): (1, 1, *file, None, False),
+        ("c", "object"): (1, 1, *file, None, False), ("A", "list"): (1, 1, *file, None, False),
+    }
 
 
 def test_quoted_csv_round_trip(spark, scratch):
