@@ -22,6 +22,7 @@ from playmart.plans import inputs
 from playmart.schemas import INCREMENTAL_STAR
 from playmart.session import ensure_checkpoint_dir, fresh_path, register_views, run_concurrently
 from playmart.sources.store import TableSet
+from playmart.sources.writers import reset_tables
 
 SONG_COLUMNS = ["song_id", "title", "artist_id", "year", "duration"]
 ARTIST_COLUMNS = ["artist_id", "name", "location", "latitude", "longitude"]
@@ -179,6 +180,14 @@ def check_inputs(log: DataFrame, stored: dict[str, DataFrame]) -> None:
     require_not_null(checked | {"songplays": (plays, plays.columns)})
 
 
+def reset_star(spark: SparkSession, database: str) -> DataFrame:
+    """Drop the star's tables in ``database`` and create them anew, empty and typed;
+    SQL then finds them by name.  See :func:`playmart.sources.writers.reset_tables`."""
+    report = reset_tables(spark, database, {name: INCREMENTAL_STAR[name] for name in STAR_TABLES})
+    register_views({name: spark.table(f"`{database}`.`{name}`") for name in STAR_TABLES})
+    return report
+
+
 def empty_stored(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """Stored dimensions from the given prior tables."""
     return {

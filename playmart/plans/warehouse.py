@@ -10,6 +10,7 @@ whole seconds.  Re-running without a reset appends everything again.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -29,9 +30,10 @@ from playmart.operators.filters import filter_plays
 from playmart.operators.ids import offset_ids
 from playmart.operators.matching import match_plays_strict
 from playmart.plans import inputs
-from playmart.schemas import LOG_JSON, SONG_JSON, STAGING_SONGS, WAREHOUSE_STAR
+from playmart.schemas import LOG_JSON, SONG_JSON, STAGING_EVENTS, STAGING_SONGS, WAREHOUSE_STAR
 from playmart.session import fresh_path, register_views, run_concurrently
 from playmart.sources.files import scan_json_objects
+from playmart.sources.json_lines import bad_lines, load_json_auto, load_json_mapped
 
 STAR_ORDER = ["users", "songs", "artists", "time", "songplays"]
 FACT_COLUMNS = ["start_time", "user_id", "level", "song_id", "artist_id", "session_id", "location", "user_agent"]
@@ -332,6 +334,34 @@ def load_json_folders(spark: SparkSession, log_folder: str, song_folder: str, ta
     return counts
 
 
+def stage_mapped_events(lines: DataFrame, paths: Sequence[str], target: str | None = None) -> DataFrame:
+    """Stage log lines of any layout: ``paths`` says where each events column lies.
+
+    A line that is no JSON object, a value that does not fit its column and a
+    missing session id fail the job before anything is stored.
+    """
+    spark = lines.sparkSession
+    path = target or fresh_path(spark, "staged-events")
+    load_json_mapped(lines, paths, STAGING_EVENTS, required=["session_id"]).write.mode("errorifexists").parquet(path)
+    return spark.read.schema(STAGING_EVENTS).parquet(path)
+
+
+def stage_song_delivery(lines: DataFrame, target: str | None = None) -> DataFrame:
+    """Stage a delivery of song lines if every line is sound; returns the bad ones.
+
+    Bad lines are stored in ``errors`` below ``target``, and nothing else then is;
+    otherwise the songs are in ``staging_songs``.
+    """
+    spark = lines.sparkSession
+    base = target or fresh_path(spark, "song-delivery")
+    found = bad_lines(lines, STAGING_SONGS)
+    found.write.mode("errorifexists").parquet(f"{base}/errors")
+    errors = spark.read.schema(found.schema).parquet(f"{base}/errors")
+    if errors.isEmpty():
+        load_json_auto(lines, STAGING_SONGS).write.mode("errorifexists").parquet(f"{base}/staging_songs")
+    return errors
+
+
 def warehouse_rerun_append(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Run the warehouse load twice without a reset; every table doubles."""
     folder = WarehouseFolder(spark, target or fresh_path(spark, "warehouse-rerun"))
