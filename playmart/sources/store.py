@@ -22,6 +22,11 @@ from playmart.session import run_concurrently
 COMMITS = "version string, committed_at timestamp, folders map<string, array<string>>"
 
 
+def manifest_rows(files: DataFrame) -> DataFrame:
+    """A manifest row for each ``source_file`` that has just been loaded."""
+    return files.select("source_file", F.lit("done").alias("status"), F.current_timestamp().alias("loaded_at"))
+
+
 class TableSet:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -98,3 +103,14 @@ class TableSet:
         run_concurrently([write(n, df) for n, df in tables.items()])
         self.commit(version)
         return version
+
+    def add_arrived_files(self, log: DataFrame, folder: str) -> DataFrame:
+        """The files of ``log`` that the stored ``manifest`` does not mark done.
+
+        Their manifest rows are written below ``folder``, and count once they are committed.
+        """
+        manifest = self.read("manifest")
+        done = manifest.where(F.col("status") == "done").select("source_file").distinct()
+        arrived = log.select("source_file").distinct().join(done, "source_file", "left_anti")
+        manifest_rows(arrived).write.parquet(f"{folder}/manifest")
+        return self.spark.read.schema(manifest.schema).parquet(f"{folder}/manifest")
