@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -34,10 +35,13 @@ from playmart.schemas import LOG_JSON, SONG_JSON, STAGING_EVENTS, STAGING_SONGS,
 from playmart.session import fresh_path, register_views, run_concurrently
 from playmart.sources.files import scan_json_objects
 from playmart.sources.json_lines import bad_lines, load_json_auto, load_json_mapped
+from playmart.sources.writers import append_counted
 
 STAR_ORDER = ["users", "songs", "artists", "time", "songplays"]
 FACT_COLUMNS = ["start_time", "user_id", "level", "song_id", "artist_id", "session_id", "location", "user_agent"]
 
+LOADS = "row_count long, nulls map<string, long>"
+
 
 def staged_events_from(log: DataFrame, fail_on_null_session: bool = True) -> DataFrame:
     """Every log record typed into staging columns (snake_case)."""
@@ -253,8 +257,6 @@ class WarehouseFolder:
     """Staging and star tables of one warehouse, each a Parquet folder that
     loads append to."""
 
-    TABLES = ["staging_events", "staging_songs"] + STAR_ORDER
-
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
@@ -274,27 +276,32 @@ class WarehouseFolder:
                 return False
             raise
 
+    def append(self, name: str, rows: DataFrame) -> None:
+        """Append to a table, and note what was appended in ``loads``."""
+        required = WAREHOUSE_STAR[name].required if name in WAREHOUSE_STAR else ("session_id",) * (name == "staging_events")
+        counts = append_counted(rows, self.path(name), required)
+        # A folder per table, since tables are appended at the same time.
+        self.spark.createDataFrame([counts], LOADS).coalesce(1).write.mode("append").parquet(
+            f"{self.path('loads')}/table_name={name}"
+        )
+
+    def loads(self) -> DataFrame:
+        """Per table and append: row_count, and the NULLs in each required column."""
+        return self.spark.read.schema(f"{LOADS}, table_name string").parquet(self.path("loads"))
+
     def counts(self) -> DataFrame:
-        parts = [
-            self.read(n).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias("table_name"), "row_count")
-            for n in self.TABLES
-        ]
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+        return self.loads().groupBy("table_name").agg(F.sum("row_count").alias("row_count"))
 
 
 def load_warehouse(log: DataFrame, records: DataFrame, folder: WarehouseFolder) -> DataFrame:
     """Stage log and song records (appending), then append the five star tables read
     from all of staging.  A NULL staged session_id fails the staging write,
     before any star table is touched.  Repeated declared keys are written to
-    ``key_report`` and do not fail the load."""
+    ``key_report`` and do not fail the load.  Returns the rows of each table, which
+    are counted while they are written."""
     run_concurrently([
-        lambda: staged_events_from(log).write.mode("append").parquet(
-            folder.path("staging_events")),
-        lambda: staged_songs_from(records).write.mode("append").parquet(
-            folder.path("staging_songs")),
+        lambda: folder.append("staging_events", staged_events_from(log)),
+        lambda: folder.append("staging_songs", staged_songs_from(records)),
     ])
     events = folder.read("staging_events")
     songs = folder.read("staging_songs")
@@ -304,9 +311,7 @@ def load_warehouse(log: DataFrame, records: DataFrame, folder: WarehouseFolder)
         first_id = 0 if top is None else top + 1
     star = warehouse_star_from(events, songs, first_id)
     # The five inserts read staging only, so they run as concurrent jobs.
-    run_concurrently([
-        (lambda n: lambda: star[n].write.mode("append").parquet(folder.path(n)))(name) for name in STAR_ORDER
-    ])
+    run_concurrently([partial(folder.append, name, star[name]) for name in STAR_ORDER])
     key_report_from({n: folder.read(n) for n in STAR_ORDER}).withColumn(
         "run", F.lit(uuid.uuid4().hex)
     ).write.mode("append").parquet(folder.path("key_report"))

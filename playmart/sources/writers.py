@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.schemas import TableSpec
@@ -73,6 +73,19 @@ def append_rows(df: DataFrame, path: str) -> str:
     return path
 
 
+def append_counted(df: DataFrame, path: str, required: Sequence[str] = ()) -> tuple[int, dict[str, int]]:
+    """Append rows like :func:`append_rows`, counting them while they are written.
+
+    Returns the number of rows, and of NULLs in each ``required`` column; nothing
+    is read for it.
+    """
+    seen = Observation()
+    nulls = [F.count_if(F.col(c).isNull()).alias(f"nulls_{i}") for i, c in enumerate(required)]
+    append_rows(df.observe(seen, F.count(F.lit(1)).alias("rows"), *nulls), path)
+    found = seen.get
+    return found.get("rows", 0), {c: found.get(f"nulls_{i}", 0) for i, c in enumerate(required)}
+
+
 def write_keyed(
     df: DataFrame,
     table: str,

@@ -368,3 +368,24 @@ def test_json_lines_must_be_objects_whose_values_fit(spark, scratch):
     for name in ("fraction", "array", "cut"):
         with pytest.raises(Exception):
             scan_json_objects(spark, f"{scratch}/{name}", LOG_JSON).collect()
+
+
+@pytest.mark.parametrize("tables", ["sf0.001", "odd"])
+def test_warehouse_counts_rows_and_nulls_while_writing(spark, scratch, tables):
+    root = tables_dir(tables)
+    log, songs = read_table(spark, root, "listen_log"), read_table(spark, root, "song_records")
+    folder = warehouse.WarehouseFolder(spark, scratch)
+    for run in (1, 2):
+        counts = {r.table_name: r.row_count for r in warehouse.load_warehouse(log, songs, folder).collect()}
+        assert counts == {name: folder.read(name).count() for name in ["staging_events", "staging_songs", *warehouse.STAR_ORDER]}
+        assert counts["staging_events"] == run * log.count()
+    nulls = {(r.table_name, c): n for r in folder.loads().collect() for c, n in r.nulls.items()}
+    expected = warehouse.required_null_counts(spark, root).collect()
+    assert nulls == {(r.table_name, r.column_name): r.null_count for r in expected}
+
+
+def test_warehouse_loads_empty_tables(spark, scratch):
+    root = tables_dir("sf0.001")
+    log, songs = (read_table(spark, root, name).where("false") for name in ("listen_log", "song_records"))
+    counts = warehouse.load_warehouse(log, songs, warehouse.WarehouseFolder(spark, scratch)).collect()
+    assert len(counts) == 7 and all(r.row_count == 0 for r in counts)
