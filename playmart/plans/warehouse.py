@@ -10,7 +10,7 @@ whole seconds.  Re-running without a reset appends everything again.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.errors import AnalysisException
@@ -40,7 +40,7 @@ from playmart.sources.writers import append_counted
 STAR_ORDER = ["users", "songs", "artists", "time", "songplays"]
 FACT_COLUMNS = ["start_time", "user_id", "level", "song_id", "artist_id", "session_id", "location", "user_agent"]
 
-LOADS = "row_count long, nulls map<string, long>"
+LOADS = "table_name string, row_count long, nulls map<string, long>"
 
 
 def staged_events_from(log: DataFrame, fail_on_null_session: bool = True) -> DataFrame:
@@ -276,18 +276,24 @@ class WarehouseFolder:
                 return False
             raise
 
-    def append(self, name: str, rows: DataFrame) -> None:
-        """Append to a table, and note what was appended in ``loads``."""
-        required = WAREHOUSE_STAR[name].required if name in WAREHOUSE_STAR else ("session_id",) * (name == "staging_events")
-        counts = append_counted(rows, self.path(name), required)
-        # A folder per table, since tables are appended at the same time.
-        self.spark.createDataFrame([counts], LOADS).coalesce(1).write.mode("append").parquet(
-            f"{self.path('loads')}/table_name={name}"
-        )
+    def append(self, tables: Mapping[str, DataFrame]) -> None:
+        """Append to several tables at once, and note in ``loads`` what each received,
+        also when another one fails."""
+        done = []
+
+        def one(name: str) -> None:
+            required = ("session_id",) if name == "staging_events" else WAREHOUSE_STAR[name].required if name in WAREHOUSE_STAR else ()
+            done.append((name, *append_counted(tables[name], self.path(name), required)))
+
+        try:
+            run_concurrently([partial(one, name) for name in tables])
+        finally:
+            if done:
+                self.spark.createDataFrame(done, LOADS).coalesce(1).write.mode("append").parquet(self.path("loads"))
 
     def loads(self) -> DataFrame:
         """Per table and append: row_count, and the NULLs in each required column."""
-        return self.spark.read.schema(f"{LOADS}, table_name string").parquet(self.path("loads"))
+        return self.spark.read.schema(LOADS).parquet(self.path("loads"))
 
     def counts(self) -> DataFrame:
         return self.loads().groupBy("table_name").agg(F.sum("row_count").alias("row_count"))
@@ -299,10 +305,7 @@ def load_warehouse(log: DataFrame, records: DataFrame, folder: WarehouseFolder)
     before any star table is touched.  Repeated declared keys are written to
     ``key_report`` and do not fail the load.  Returns the rows of each table, which
     are counted while they are written."""
-    run_concurrently([
-        lambda: folder.append("staging_events", staged_events_from(log)),
-        lambda: folder.append("staging_songs", staged_songs_from(records)),
-    ])
+    folder.append({"staging_events": staged_events_from(log), "staging_songs": staged_songs_from(records)})
     events = folder.read("staging_events")
     songs = folder.read("staging_songs")
     first_id = 0
@@ -311,7 +314,7 @@ def load_warehouse(log: DataFrame, records: DataFrame, folder: WarehouseFolder)
         first_id = 0 if top is None else top + 1
     star = warehouse_star_from(events, songs, first_id)
     # The five inserts read staging only, so they run as concurrent jobs.
-    run_concurrently([partial(folder.append, name, star[name]) for name in STAR_ORDER])
+    folder.append(star)
     key_report_from({n: folder.read(n) for n in STAR_ORDER}).withColumn(
         "run", F.lit(uuid.uuid4().hex)
     ).write.mode("append").parquet(folder.path("key_report"))

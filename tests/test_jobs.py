@@ -389,3 +389,13 @@ def test_warehouse_loads_empty_tables(spark, scratch):
     log, songs = (read_table(spark, root, name).where("false") for name in ("listen_log", "song_records"))
     counts = warehouse.load_warehouse(log, songs, warehouse.WarehouseFolder(spark, scratch)).collect()
     assert len(counts) == 7 and all(r.row_count == 0 for r in counts)
+
+
+def test_warehouse_notes_what_was_appended_when_another_table_fails(spark, scratch):
+    root = tables_dir("sf0.001")
+    log, songs = read_table(spark, root, "listen_log"), read_table(spark, root, "song_records")
+    folder = warehouse.WarehouseFolder(spark, scratch)
+    with pytest.raises(PySparkException):
+        warehouse.load_warehouse(log.withColumn("sessionId", F.lit(None).cast("long")), songs, folder)
+    assert [(r.table_name, r.row_count) for r in folder.counts().collect()] == [("staging_songs", songs.count())]
+    assert not folder.has("users")
