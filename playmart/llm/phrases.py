@@ -153,10 +153,12 @@ def beside_next(docs: DataFrame, block_rows: int = 10_000, most_blocks: int = 50
     heads = [tuple(r) for r in placed.groupBy("block").agg(F.min(F.struct("key", "text_key")).alias("head")).select("block", "head.*").orderBy("block").collect()]
     before = [heads[i - 1][0] for i in range(len(heads))]
     visits = docs.sparkSession.createDataFrame(
-        [(*head, to) for head, to in zip(heads, before)], "block int, key long, text_key long, visited int"
+        [(key, text, to) for (_, key, text), to in zip(heads, before)], "key long, text_key long, visited int"
     )
+    # The key sets the block, so the block is no part of the condition: Spark would derive a filter on
+    # ``visits`` from it, and cannot carry the bisection over to that side.
     return (
-        placed.join(F.broadcast(visits), ["block", "key", "text_key"], "left")
+        placed.join(F.broadcast(visits), ["key", "text_key"], "left")
         .select("doc_id", "text", "key", "text_key", F.posexplode(F.array_compact(F.array("block", "visited"))).alias("visits", "to"))
         .repartitionById(len(cuts) + 1, "to")
         .sortWithinPartitions("visits", "key", "text_key")

@@ -81,3 +81,10 @@ def test_repeated_missing_and_single_ids(spark):
     assert alone.edited_sha256 == hashlib.sha256(b"anotano").hexdigest() and alone.near_next == 1
     assert phrases.compared_with_next(df.limit(0)).count() == 0
     assert {r.fingerprint for r in phrases.text_fingerprints(df.where("text is null or text = ''")).collect()} == {"00" * 192}
+
+
+def test_blocks_are_closed_by_a_join_on_plain_keys(spark):
+    df = spark.createDataFrame([(i, f"text {i}") for i in range(60)], "doc_id long, text string")
+    plan = phrases.beside_next(df, block_rows=5)._jdf.queryExecution().optimizedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join " in line]
+    assert joins and not any("block" in line for line in joins)
