@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import add
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.schemas import LOG_EVENT_COLUMNS
@@ -43,23 +45,28 @@ def distinct_rows(df: DataFrame, columns: Sequence[str] | None = None) -> DataFr
     return (df.select(*columns) if columns else df).distinct()
 
 
-def distinct_events(log: DataFrame, keep_first_delivery: bool = False) -> DataFrame:
-    """Remove replays from the listening log.
+def event_hashes() -> list[Column]:
+    """96 bits that tell one event from another: hashes of all columns of a log record
+    but its load position and file, and of which of them are NULL."""
+    nulls = reduce(add, [F.col(c).isNull().cast("int") * (1 << i) for i, c in enumerate(LOG_EVENT_COLUMNS)])
+    return [F.xxhash64(*LOG_EVENT_COLUMNS, nulls).alias("_event_64"), F.hash(*LOG_EVENT_COLUMNS, nulls).alias("_event_32")]
+
+
+def distinct_events(log: DataFrame, columns: Sequence[str] = LOG_EVENT_COLUMNS, keep_first_delivery: bool = False) -> DataFrame:
+    """Remove replays from the listening log, keeping the event columns asked for.
 
     Records equal on every column except ``ingest_seq`` and ``source_file``
-    are one event.  By default only the event columns are kept (enough for
-    counting); with ``keep_first_delivery`` each event keeps the load position
-    and file of its first delivery (lowest ``ingest_seq``).  Either way this
-    is one hash aggregation with map-side combining.
+    are one event.  With ``keep_first_delivery`` each event also keeps the load
+    position and file of its first delivery (lowest ``ingest_seq``).  Either way
+    this is one hash aggregation with map-side combining.  It holds and moves
+    ``columns`` and the event's hashes rather than whole records, so two events could
+    only be taken for one if they agreed in all of ``columns`` and in 96 bits.
     """
+    events = log.groupBy(*columns, *event_hashes())
     if not keep_first_delivery:
-        return log.select(*LOG_EVENT_COLUMNS).distinct()
-    first = F.min(F.struct("ingest_seq", "source_file"))
-    return (
-        log.groupBy(*LOG_EVENT_COLUMNS)
-        .agg(first.alias("_first"))
-        .select("_first.ingest_seq", "_first.source_file", *LOG_EVENT_COLUMNS)
-    )
+        return events.agg(F.lit(1).alias("_event")).select(*columns)
+    first = F.min("ingest_seq").alias("ingest_seq"), F.min_by("source_file", "ingest_seq").alias("source_file")
+    return events.agg(*first).select("ingest_seq", "source_file", *columns)
 
 
 def nonempty_user(col: str = "userId"):

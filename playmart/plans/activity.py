@@ -36,12 +36,11 @@ def _listeners(col: str = "userId"):
     return F.count_distinct(F.when(nonempty_user(col), F.col(col)))
 
 
-def _plays(log: DataFrame) -> DataFrame:
-    return filter_plays(distinct_events(log))
+def _plays(log: DataFrame, *columns: str) -> DataFrame:
+    """These columns of every play, replays removed."""
+    return distinct_events(filter_plays(log), columns or LOG_EVENT_COLUMNS)
 
 
-# ---- transforms -------------------------------------------------------------
-
 def top_songs_from(log: DataFrame, k: int = 100) -> DataFrame:
     plays = _plays(log).where(F.col("song").isNotNull() & F.col("artist").isNotNull())
     per_song = plays.groupBy("song", "artist").agg(F.count(F.lit(1)).alias("plays"), _listeners().alias("listeners"))
@@ -311,7 +310,7 @@ def session_gaps_from(log: DataFrame, gap_minutes: int = 30) -> DataFrame:
     sessionId values inside it), for comparison with the service's own
     session numbering.
     """
-    rows = distinct_events(log, keep_first_delivery=True).where(nonempty_user() & F.col("ts").isNotNull()).select(
+    rows = distinct_events(log, ["userId", "ts", "page", "sessionId"], keep_first_delivery=True).where(nonempty_user() & F.col("ts").isNotNull()).select(
         inputs.user_number().alias("user_id"), "ts", "ingest_seq", "page", "sessionId"
     )
     with_gap = with_previous(rows, "user_id", "ts", "ingest_seq", ["ts"])

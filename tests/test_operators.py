@@ -276,3 +276,20 @@ def test_numbers_must_be_numbers_to_the_end(spark):
         one("1.5d").select(coerce(F.col("c"), "c", T.DoubleType())).collect()
     assert not one("123\n").select(is_whole_number(F.col("c"))).first()[0]
     assert one("ΟΔΟΣ İX").select(simple_lower(F.col("c"))).first()[0] == "οδοσ ix"
+
+
+def test_replays_are_told_apart_by_every_column_while_few_are_moved(spark):
+    from playmart.operators.filters import distinct_events
+    from playmart.schemas import LISTEN_LOG
+
+    # Made-up records: 0 and 1 are one event; in the others the same text stands in another column, or none does.
+    given = [{"song": "a"}, {"song": "a"}, {"artist": "a"}, {"song": "a", "artist": "a"}, {"song": ""}, {}]
+    rows = [tuple((row | {"ingest_seq": i, "source_file": f"f{i}", "userId": "7"}).get(c) for c in LISTEN_LOG.names) for i, row in enumerate(given)]
+    log = spark.createDataFrame(rows, LISTEN_LOG)
+    events = distinct_events(log, ["userId"])
+    assert [r.userId for r in events.collect()] == ["7"] * 5
+    first = distinct_events(log, ["userId"], keep_first_delivery=True)
+    assert sorted((r.ingest_seq, r.source_file) for r in first.collect()) == [(i, f"f{i}") for i in (0, 2, 3, 4, 5)]
+    plan = events._jdf.queryExecution().optimizedPlan().toString()
+    grouped = [line for line in plan.splitlines() if "Aggregate [" in line]
+    assert grouped and not any("userAgent" in line for line in grouped)
