@@ -11,11 +11,10 @@ from pyspark.sql import types as T
 from playmart.functions.text import simple_lower
 from playmart.functions.time import utc_date
 from playmart.operators.checks import load_counts as _load_counts
-from playmart.operators.filters import filter_plays, nonempty_user
+from playmart.operators.filters import event_hashes, filter_plays, nonempty_user
 from playmart.operators.graph import connected_components, group_edges
 from playmart.operators.matching import match_plays_left
 from playmart.plans import incremental, inputs, lake, warehouse
-from playmart.schemas import LOG_EVENT_COLUMNS
 
 
 def log_profile_from(log: DataFrame) -> DataFrame:
@@ -41,7 +40,7 @@ def log_profile_from(log: DataFrame) -> DataFrame:
 
 
 def replayed_events_from(log: DataFrame) -> DataFrame:
-    groups = log.groupBy(*LOG_EVENT_COLUMNS).agg(
+    groups = log.groupBy("sessionId", "itemInSession", "ts", *event_hashes()).agg(
         F.min("ingest_seq").alias("first_seq"),
         F.count(F.lit(1)).alias("copies"),
         F.count_distinct("source_file").alias("files"),
