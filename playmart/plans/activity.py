@@ -101,7 +101,7 @@ def level_transitions_from(log: DataFrame) -> DataFrame:
 
 
 def session_summary_from(log: DataFrame) -> DataFrame:
-    rows = distinct_events(log)
+    rows = distinct_events(log, ["sessionId", "userId", "ts", "page", "song", "artist"])
     play = F.col("page") == F.lit("NextSong")
     return rows.groupBy(F.col("sessionId").alias("session_id")).agg(
         F.min(F.when(nonempty_user(), inputs.user_number())).alias("user_id"),
