@@ -63,7 +63,7 @@ def plays_by_hour_from(log: DataFrame) -> DataFrame:
 
 
 def daily_activity_from(log: DataFrame) -> DataFrame:
-    rows = distinct_events(log).where(F.col("ts").isNotNull())
+    rows = distinct_events(log, ["ts", "page", "userId", "sessionId", "level"]).where(F.col("ts").isNotNull())
     play = F.col("page") == F.lit("NextSong")
     return rows.groupBy(utc_date("ts").alias("day")).agg(
         F.count(F.lit(1)).alias("events"),
