@@ -157,7 +157,7 @@ def unmatched_songs_from(log: DataFrame, records: DataFrame) -> DataFrame:
 
 
 def page_funnel_from(log: DataFrame) -> DataFrame:
-    rows = distinct_events(log).where(F.col("ts").isNotNull())
+    rows = distinct_events(log, ["ts", "page", "userId"]).where(F.col("ts").isNotNull())
     return rows.groupBy(utc_date("ts").alias("day"), "page").agg(
         F.count(F.lit(1)).alias("events"),
         _listeners().alias("users"),
