@@ -221,7 +221,7 @@ def registration_cohorts_from(log: DataFrame) -> DataFrame:
 
 
 def agent_share_from(log: DataFrame) -> DataFrame:
-    plays = _plays(log)
+    plays = _plays(log, "userAgent", "userId")
     return plays.groupBy(
         browser_family(F.col("userAgent")).alias("browser"), platform_family(F.col("userAgent")).alias("platform")
     ).agg(F.count(F.lit(1)).alias("plays"), _listeners().alias("users"))
