@@ -228,7 +228,7 @@ def agent_share_from(log: DataFrame) -> DataFrame:
 
 
 def plays_by_state_from(log: DataFrame) -> DataFrame:
-    plays = _plays(log)
+    plays = _plays(log, "location", "userId", "level")
     return plays.groupBy(region_code(F.col("location")).alias("region")).agg(
         F.count(F.lit(1)).alias("plays"),
         _listeners().alias("users"),
