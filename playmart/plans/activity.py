@@ -56,7 +56,7 @@ def top_artists_from(log: DataFrame, k: int = 50) -> DataFrame:
 
 
 def plays_by_hour_from(log: DataFrame) -> DataFrame:
-    plays = _plays(log).where(F.col("ts").isNotNull())
+    plays = _plays(log, "ts", "userId", "level").where(F.col("ts").isNotNull())
     return plays.groupBy(hour_of_day("ts").alias("hour"), "level").agg(
         F.count(F.lit(1)).alias("plays"), _listeners().alias("users")
     )
