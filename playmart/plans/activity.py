@@ -166,7 +166,7 @@ def page_funnel_from(log: DataFrame) -> DataFrame:
 
 
 def plays_by_weekday_from(log: DataFrame) -> DataFrame:
-    plays = _plays(log).where(F.col("ts").isNotNull()).withColumn("_d", utc_date("ts"))
+    plays = _plays(log, "ts", "userId").where(F.col("ts").isNotNull()).withColumn("_d", utc_date("ts"))
     return plays.groupBy(
         iso_week_year(F.col("_d")).alias("iso_year"),
         iso_week(F.col("_d")).alias("week"),
