@@ -22,12 +22,11 @@ from playmart.functions.time import (
     week_start,
     weekday_iso,
 )
-from playmart.operators.filters import distinct_events, filter_plays, nonempty_user
+from playmart.operators.filters import distinct_events, event_hashes, filter_plays, nonempty_user
 from playmart.operators.ranking import top_k_per_group, top_k_with_ties
 from playmart.operators.runs import run_starts
 from playmart.operators.sequence import carry_forward_start, with_next, with_previous
 from playmart.plans import inputs
-from playmart.schemas import LOG_EVENT_COLUMNS
 from playmart.session import ensure_checkpoint_dir
 
 
@@ -38,17 +37,19 @@ def _listeners(col: str = "userId"):
 
 def _plays(log: DataFrame, *columns: str) -> DataFrame:
     """These columns of every play, replays removed."""
-    return distinct_events(filter_plays(log), columns or LOG_EVENT_COLUMNS)
+    return distinct_events(filter_plays(log), columns)
 
 
+# ---- transforms -------------------------------------------------------------
+
 def top_songs_from(log: DataFrame, k: int = 100) -> DataFrame:
-    plays = _plays(log).where(F.col("song").isNotNull() & F.col("artist").isNotNull())
+    plays = _plays(log, "userId", "song", "artist").where(F.col("song").isNotNull() & F.col("artist").isNotNull())
     per_song = plays.groupBy("song", "artist").agg(F.count(F.lit(1)).alias("plays"), _listeners().alias("listeners"))
     return top_k_with_ties(per_song, k, "plays").select("rank", "song", "artist", "plays", "listeners")
 
 
 def top_artists_from(log: DataFrame, k: int = 50) -> DataFrame:
-    plays = _plays(log).where(F.col("artist").isNotNull())
+    plays = _plays(log, "userId", "song", "artist").where(F.col("artist").isNotNull())
     per_artist = plays.groupBy("artist").agg(
         F.count(F.lit(1)).alias("plays"), _listeners().alias("listeners"), F.count_distinct("song").alias("songs")
     )
@@ -117,7 +118,8 @@ def session_summary_from(log: DataFrame) -> DataFrame:
 
 def user_summary_from(log: DataFrame) -> DataFrame:
     # One row per event; a tie on ts is broken by the event's latest delivery.
-    rows = log.where(nonempty_user()).groupBy(*LOG_EVENT_COLUMNS).agg(F.max("ingest_seq").alias("ingest_seq"))
+    columns = ["userId", "sessionId", "page", "song", "artist", "length", "ts", "level"]
+    rows = log.where(nonempty_user()).groupBy(*columns, *event_hashes()).agg(F.max("ingest_seq").alias("ingest_seq"))
     play = F.col("page") == F.lit("NextSong")
     return rows.groupBy("userId").agg(
         F.count_if(play).alias("plays"),
@@ -136,7 +138,7 @@ def user_summary_from(log: DataFrame) -> DataFrame:
 
 
 def top_songs_per_location_from(log: DataFrame, k: int = 3) -> DataFrame:
-    plays = _plays(log).where(
+    plays = _plays(log, "location", "song", "artist").where(
         F.col("location").isNotNull() & F.col("song").isNotNull() & F.col("artist").isNotNull()
     )
     counted = plays.groupBy("location", "song", "artist").agg(F.count(F.lit(1)).alias("plays"))
@@ -281,7 +283,7 @@ def skipped_plays_from(log: DataFrame, fraction: float = 0.5, min_plays: int = 1
     Returns song, artist, plays, judged, skips and skip_rate (skips / judged,
     NULL when nothing was judged) for songs with at least ``min_plays``.
     """
-    plays = _plays(log).where(
+    plays = _plays(log, "sessionId", "itemInSession", "ts", "song", "artist", "length").where(
         F.col("ts").isNotNull() & F.col("song").isNotNull() & F.col("artist").isNotNull()
     ).select(
         "sessionId", "ts", "song", "artist", "length",
@@ -348,7 +350,7 @@ def artist_retention_from(log: DataFrame) -> DataFrame:
 def artist_payouts_from(log: DataFrame, fee: float = 1.0) -> DataFrame:
     """Per UTC month and artist: what the artist earns if each paying listener's
     ``fee`` is divided in proportion to the listener's own plays of the month."""
-    paid = _plays(log).where(
+    paid = _plays(log, "ts", "userId", "level", "artist").where(
         (F.col("level") == F.lit("paid")) & nonempty_user() & F.col("artist").isNotNull() & F.col("ts").isNotNull()
     )
     per_artist = paid.groupBy(F.date_format(utc_date("ts"), "yyyy-MM").alias("month"), "userId", "artist").agg(
