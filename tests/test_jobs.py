@@ -238,6 +238,15 @@ def test_lake_fact_equals_joins_without_ids(spark):
     assert _fact_rows(lake.lake_songplays_dedup(spark, folder), cols) == expected("DISTINCT")
 
 
+def test_distinct_lake_fact_is_not_stored_or_moved_before_its_write(spark):
+    from playmart.plans import inputs, lake
+
+    log, records = inputs.listen_log(spark, tables_dir("sf0.001")), inputs.song_records(spark, tables_dir("sf0.001"))
+    fact = lake.lake_songplays_from(log, lake.lake_songs_from(records), lake.lake_artists_from(records), lake.lake_time_from(log), dedupe=True)
+    plan = fact._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" in plan and "LogicalRDD" not in plan and "Repartition" not in plan
+
+
 def test_warehouse_fact_equals_distinct_matches(spark):
     folder = tables_dir("sf0.01")
     cols = ["start_time", "user_id", "level", "song_id", "artist_id", "session_id", "location", "user_agent"]
