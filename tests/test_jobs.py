@@ -247,6 +247,20 @@ def test_distinct_lake_fact_is_not_stored_or_moved_before_its_write(spark):
     assert "Join" in plan and "LogicalRDD" not in plan and "Repartition" not in plan
 
 
+def test_lake_fact_stores_its_ids_as_differences(spark, scratch):
+    from pathlib import Path
+
+    import pyarrow.parquet as pq
+
+    from playmart.plans import lake
+
+    rows = spark.range(0, 200_000, 1, 1).selectExpr("id AS songplay_id", "2018 AS year", "11 AS month")
+    files = list(Path(lake.write_lake_songplays(rows, scratch)).glob("year=2018/month=11/*.parquet"))
+    assert sum(f.stat().st_size for f in files) < 50_000
+    assert "DELTA_BINARY_PACKED" in pq.ParquetFile(files[0]).metadata.row_group(0).column(0).encodings
+    assert spark.read.parquet(scratch).selectExpr("sum(songplay_id)").first()[0] == 199_999 * 100_000
+
+
 def test_warehouse_fact_equals_distinct_matches(spark):
     folder = tables_dir("sf0.01")
     cols = ["start_time", "user_id", "level", "song_id", "artist_id", "session_id", "location", "user_agent"]
