@@ -10,7 +10,7 @@ from playmart.schemas import EVENT_EXTRACT, SONG_JSON, ddl
 from playmart.sources.files import scan_csv_dir, scan_json_glob, scan_json_tree, scan_parquet_partitions
 from playmart.sources.json_lines import bad_lines, field_report, load_json_auto, load_json_mapped, scan_lines
 from playmart.sources.store import TableSet
-from playmart.sources.writers import write_partitioned, write_quoted_csv
+from playmart.sources.writers import write_partitioned, write_quoted_csv, write_small_partitions
 
 
 def _write(path, text):
@@ -122,3 +122,28 @@ def test_extract_order_survives_many_files_per_task(spark, scratch):
     write_quoted_csv(df, f"{scratch}/extract", max_records_per_file=1)
     got = [r[0] for r in read_extract(spark, f"{scratch}/extract").orderBy("_order").select("artist").collect()]
     assert got == [r[0] for r in rows]
+
+
+SONGS = ddl("song_id STRING, duration DOUBLE, year BIGINT, artist_id STRING")
+
+
+def awkward_songs(spark):
+    """Made-up artist ids with characters that folder names escape, and missing ones."""
+    ids = ["007", "a+b c/d%25=\u00e9", "\"#%'*/:=?\\{[]^\x7f\x01 ~&;,.", None]
+    return spark.createDataFrame([(f"S{i}{y}", 1.5, y, a) for i, a in enumerate(ids * 2) for y in (0, 2007, None)], SONGS)
+
+
+def partition_folders(root):
+    return sorted(os.path.relpath(folder, root) for folder, _, files in os.walk(root) if any(f.endswith(".parquet") for f in files))
+
+
+def test_small_partitions_are_laid_out_as_spark_does(spark, scratch):
+    if not scratch.startswith("/"):
+        pytest.skip("needs a local scratch folder")
+    songs, by = awkward_songs(spark), ["year", "artist_id"]
+    write_partitioned(songs, f"{scratch}/spark", by)
+    write_small_partitions(songs, f"file://{scratch}/small", by)
+    assert partition_folders(f"{scratch}/small") == partition_folders(f"{scratch}/spark")
+    assert sorted(map(str, spark.read.schema(SONGS).parquet(f"{scratch}/small").collect())) == sorted(map(str, songs.collect()))
+    with pytest.raises(FileExistsError):
+        write_small_partitions(songs, f"{scratch}/small", by)
