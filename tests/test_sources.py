@@ -7,7 +7,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from playmart.schemas import EVENT_EXTRACT, SONG_JSON, ddl
-from playmart.sources.files import scan_csv_dir, scan_json_glob, scan_json_tree, scan_parquet_partitions
+from playmart.sources.files import scan_csv_dir, scan_json_glob, scan_json_tree, scan_parquet_partitions, scan_small_partitions
 from playmart.sources.json_lines import bad_lines, field_report, load_json_auto, load_json_mapped, scan_lines
 from playmart.sources.store import TableSet
 from playmart.sources.writers import write_partitioned, write_quoted_csv, write_small_partitions
@@ -147,3 +147,12 @@ def test_small_partitions_are_laid_out_as_spark_does(spark, scratch):
     assert sorted(map(str, spark.read.schema(SONGS).parquet(f"{scratch}/small").collect())) == sorted(map(str, songs.collect()))
     with pytest.raises(FileExistsError):
         write_small_partitions(songs, f"{scratch}/small", by)
+
+
+def test_small_partitions_are_read_without_listing_their_values(spark, scratch):
+    songs = awkward_songs(spark)
+    write_small_partitions(songs, scratch, ["year", "artist_id"])
+    read = scan_small_partitions(spark, scratch, SONGS, ["year", "artist_id"])
+    assert read.schema == SONGS and sorted(map(str, read.collect())) == sorted(map(str, songs.collect()))
+    year = scan_small_partitions(spark, f"{scratch}/year=2007", SONGS, ["year", "artist_id"])
+    assert sorted(map(str, year.collect())) == sorted(map(str, songs.where("year = 2007").collect()))
