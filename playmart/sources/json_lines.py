@@ -152,17 +152,21 @@ def field_report(lines: DataFrame) -> DataFrame:
     numbers of a field are whole; ``conflict``, whether the field also has values
     of another kind, missing ones aside.
     """
-    kinds = {"VOID": "null", "STRING": "text", "BOOLEAN": "boolean", "OBJECT": "object", "ARRAY": "list"}
-    name = F.regexp_extract(F.schema_of_variant("value"), "^[A-Z]+", 0)
-    kind = F.coalesce(*[F.when(name == k, F.lit(v)) for k, v in kinds.items()], F.lit("number"))
+    kinds = {"VOI": "null", "STR": "text", "BOO": "boolean", "OBJ": "object", "ARR": "list"}
+    names = F.create_map(*[F.lit(text) for pair in kinds.items() for text in pair])
+    # A lookup takes each value's type once, where a chain of conditions would take it for every one of them.
+    kind = F.coalesce(names[F.substring(F.schema_of_variant("value"), 1, 3)], F.lit("number"))
+    number = F.when(F.col("kind") == "number", F.try_variant_get("value", "$", "double"))
     spark = lines.sparkSession
+    # A line without a record has no fields to list. A filter for it would parse every line again.
     fields = (
-        parsed(lines).where("record is not null").select("file", "record")
+        parsed(lines).select("file", "record")
         .lateralJoin(spark.tvf.variant_explode(F.col("record").outer()))
-        .select("file", F.col("key").alias("field"), kind.alias("kind"), F.try_variant_get("value", "$", "double").alias("number"))
+        .select("file", F.col("key").alias("field"), "value", kind.alias("kind"))
+        .select("file", "field", "kind", number.alias("number"))
     )
     by_file = fields.groupBy("field", "kind", "file").agg(
-        F.count("*").alias("lines"), F.bool_and(F.when(F.col("kind") == "number", F.col("number") % 1 == 0)).alias("whole")
+        F.count("*").alias("lines"), F.bool_and(F.col("number") % 1 == 0).alias("whole")
     )
     report = by_file.groupBy("field", "kind").agg(
         F.sum("lines").alias("lines"), F.count("*").alias("files"), F.min("file").alias("first_file"),

@@ -77,6 +77,11 @@ def test_field_report(spark, scratch):
     }
 
 
+def test_field_report_parses_each_line_once(spark, scratch):
+    plan = field_report(lines(spark, scratch, "a", '{"a": 1}'))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parseJson") == plan.count("schemaOfVariant(") == 1
+
+
 def test_quoted_csv_round_trip(spark, scratch):
     # made-up field values with the characters CSV quoting must survive
     values = ['a,b', 'say "hi"', "two\nlines", "  edge  ", "", "plain", "ünï"]
