@@ -393,6 +393,15 @@ def test_json_lines_must_be_objects_whose_values_fit(spark, scratch):
             scan_json_objects(spark, f"{scratch}/{name}", LOG_JSON).collect()
 
 
+@pytest.mark.parametrize("codec", ["none", "gzip", "lz4"])
+def test_json_objects_are_read_from_compressed_files(spark, scratch, codec):
+    from playmart.schemas import LOG_JSON
+    from playmart.sources.files import scan_json_objects
+
+    spark.createDataFrame([(12, "É"), (13, None)], "ts long, song string").write.option("compression", codec).json(f"{scratch}/deep")
+    assert sorted(r.ts for r in scan_json_objects(spark, scratch, LOG_JSON).collect()) == [12, 13]
+
+
 @pytest.mark.parametrize("tables", ["sf0.001", "odd"])
 def test_warehouse_counts_rows_and_nulls_while_writing(spark, scratch, tables):
     root = tables_dir(tables)
