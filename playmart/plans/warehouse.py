@@ -116,11 +116,10 @@ def warehouse_time_from(staged_events: DataFrame) -> DataFrame:
 def matched_plays_from(staged_events: DataFrame, staged_songs: DataFrame) -> DataFrame:
     """The fact's rows before they are numbered."""
     plays = filter_plays(staged_events)
-    # Repeated records and plays add nothing to a distinct fact; joined as they
-    # are, they would multiply each other.
-    plays = plays.select(
-        "artist", "song", "length", "ts", "user_id", "level", "session_id", "location", "user_agent"
-    ).distinct()
+    # Repeated records and plays add nothing to a distinct fact; joined as they are, they
+    # would multiply each other. It is enough to make the records distinct: repeated plays
+    # meet in the join, whose tasks drop them before the rows move again.
+    plays = plays.select("artist", "song", "length", "ts", "user_id", "level", "session_id", "location", "user_agent")
     songs = staged_songs.select("artist_name", "title", "duration", "song_id", "artist_id").distinct()
     matched = match_plays_strict(plays, songs)
     return matched.select(

@@ -431,3 +431,10 @@ def test_warehouse_notes_what_was_appended_when_another_table_fails(spark, scrat
         warehouse.load_warehouse(log.withColumn("sessionId", F.lit(None).cast("long")), songs, folder)
     assert [(r.table_name, r.row_count) for r in folder.counts().collect()] == [("staging_songs", songs.count())]
     assert not folder.has("users")
+
+
+def test_plays_move_once_to_the_warehouse_match(spark):
+    root = tables_dir("sf0.001")
+    matched = warehouse.matched_plays_from(warehouse.staged_events(spark, root), warehouse.staged_songs(spark, root))
+    plan = matched._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Aggregate [") == 2  # the records before the join, the fact after it
